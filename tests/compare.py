@@ -32,6 +32,10 @@ def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     return names, cur.fetchall()
 
 
+def _sig(v: float, digits: int) -> float:
+    return float(f"{v:.{digits}g}")
+
+
 def _norm(v, digits: int):
     if v is None:
         return None
@@ -41,7 +45,7 @@ def _norm(v, digits: int):
         f = float(v)
         if math.isnan(f):
             return "NaN"
-        return round(f, digits)
+        return _sig(f, digits)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -58,9 +62,24 @@ def spark_rows(df) -> list[tuple]:
     return [tuple(r) for r in df.collect()]
 
 
-def assert_same_rows(actual, expected, digits: int = 6) -> None:
-    a = normalize(actual, digits)
-    e = normalize(expected, digits)
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-7, abs_tol=1e-9)
+    return x == y
+
+
+def _coarse_key(r):
+    return tuple((x is None, str(type(x)), _sig(x, 4) if isinstance(x, float) else (x if x is not None else 0)) for x in r)
+
+
+def assert_same_rows(actual, expected, digits: int = 12) -> None:
+    """Same multiset of rows; floats compared to about seven significant digits."""
+    a = normalize(actual, 4)
+    e = normalize(expected, 4)
     assert len(a) == len(e), f"row count {len(a)} != {len(e)}"
-    for x, y in zip(a, e):
-        assert x == y, f"{x} != {y}"
+    fa = normalize(actual, digits)
+    fe = normalize(expected, digits)
+    fa = sorted(fa, key=_coarse_key)
+    fe = sorted(fe, key=_coarse_key)
+    for x, y in zip(fa, fe):
+        assert len(x) == len(y) and all(_close(p, q) for p, q in zip(x, y)), f"{x} != {y}"

@@ -131,12 +131,12 @@ def _steps_between(lo: Column, hi: Column, step_us: int) -> Column:
 
 
 def _bucketed(samples: DataFrame, lookback_us: int, bucket_us: int) -> DataFrame:
-    """Each sample in its own bucket, plus a context copy in the next bucket when it
-    lies within ``lookback_us`` of that bucket's start."""
+    """Each sample in its own bucket, plus a context copy in every later bucket whose
+    start lies within ``lookback_us`` after it (one copy when the bucket is at
+    least as long as the lookback)."""
     own = _floor_to(F.col("tsu"), bucket_us)
-    nxt = own + F.lit(bucket_us)
-    buckets = F.when(F.col("tsu") > nxt - F.lit(lookback_us), F.array(own, nxt)).otherwise(F.array(own))
-    return samples.withColumn("bucket", F.explode(buckets))
+    last = _floor_to(F.col("tsu") + F.lit(lookback_us - 1), bucket_us)
+    return samples.withColumn("bucket", F.explode(F.sequence(own, last, F.lit(bucket_us))))
 
 
 def _metric_last_sample(samples: DataFrame) -> DataFrame:
@@ -244,15 +244,19 @@ def counter_rate(
 
 
 def extrapolated_rate(range_seconds: int) -> Column:
-    """The rate of one window from n, first and last samples, increase and the step t."""
-    first_t = F.col("first.tsu").cast("double") / MICROS
-    last_t = F.col("last.tsu").cast("double") / MICROS
-    t = F.col("t").cast("double") / MICROS
+    """The rate of one window from n, first and last samples, increase and the step t.
+
+    Time differences are taken in exact integer microseconds before they are
+    turned into seconds.
+    """
+    def seconds(us: Column) -> Column:
+        return us.cast("double") / F.lit(float(MICROS))
+
     inc = F.col("increase")
-    span = last_t - first_t
+    span = seconds(F.col("last.tsu") - F.col("first.tsu"))
     gap = span / (F.col("n") - 1)
-    head = first_t - (t - F.lit(float(range_seconds)))
-    tail = t - last_t
+    head = seconds(F.col("first.tsu") - (F.col("t") - F.lit(range_seconds * MICROS)))
+    tail = seconds(F.col("t") - F.col("last.tsu"))
     head = F.when(head >= gap * 1.1, gap / 2).otherwise(head)
     tail = F.when(tail >= gap * 1.1, gap / 2).otherwise(tail)
     first_v = F.col("first.value")
