@@ -237,6 +237,7 @@ def migrate(
     where: Column | str | None = None,
     limit: int = 0,
     drop: bool = False,
+    replace_outputs: bool = False,
 ) -> DataFrame:
     """Flatten, validate and insert documents (``_id``, ``body``) into the typed table.
 
@@ -247,6 +248,9 @@ def migrate(
     rejects, the insert and the counts all read one materialised result (no
     recomputation, and an executor loss does not change the counts).
 
+    With ``replace_outputs`` the staging and rejects folders are rewritten
+    (a replayed micro-batch); otherwise they must not exist yet.
+
     Returns one row: rows_read, rows_rejected, rows_skipped, rows_inserted.
     """
     if where is not None:
@@ -263,10 +267,11 @@ def migrate(
         )
         .drop("_known_id", "_known")
     )
+    mode = "overwrite" if replace_outputs else "errorifexists"
     staging = os.path.join(work_dir, "staging")
-    classified.write.mode("errorifexists").parquet(staging)
+    classified.write.mode(mode).parquet(staging)
     staged = spark.read.parquet(staging)
-    staged.where(F.col("status") == "rejected").select("id", "reason", "body").write.mode("append").parquet(
+    staged.where(F.col("status") == "rejected").select("id", "reason", "body").write.mode(mode).parquet(
         os.path.join(work_dir, "rejects")
     )
     new_rows = staged.where(F.col("status") == "new").dropDuplicates(["id"])
@@ -282,7 +287,7 @@ def migrate(
     )
 
 
-def _copy_positions(spark: SparkSession, tables_dir: str, target_dir: str) -> None:
+def copy_positions(spark: SparkSession, tables_dir: str, target_dir: str) -> None:
     L.conform(read_table(spark, tables_dir, "positions"), POSITIONS_SCHEMA).write.mode("errorifexists").parquet(target_dir)
 
 
@@ -302,7 +307,7 @@ def migrate_documents(
     """
     work = _out(spark, out_dir, "migrate")
     target = os.path.join(work, "positions")
-    _copy_positions(spark, tables_dir, target)
+    copy_positions(spark, tables_dir, target)
     docs = read_table(spark, tables_dir, "position_docs").select("_id", "body")
     return migrate(spark, docs, target, os.path.join(work, "run-1"), where=where, limit=limit, drop=drop)
 
@@ -311,7 +316,7 @@ def insert_ignore_positions(spark: SparkSession, tables_dir: str, out_dir: str |
     """The typed table after inserting every valid, not yet present document of the collection."""
     work = _out(spark, out_dir, "insert-ignore")
     target = os.path.join(work, "positions")
-    _copy_positions(spark, tables_dir, target)
+    copy_positions(spark, tables_dir, target)
     docs = read_table(spark, tables_dir, "position_docs").select("_id", "body")
     migrate(spark, docs, target, os.path.join(work, "run-1"))
     return spark.read.parquet(target)

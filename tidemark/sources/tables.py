@@ -27,6 +27,25 @@ def table_schema(spark: SparkSession, tables_dir: str, name: str) -> StructType:
     return read_table(spark, tables_dir, name).schema
 
 
+def table_stream(
+    spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Streaming read of one table, in file order.
+
+    A table stored as a folder of part files is streamed as that folder; a
+    table stored as a single file is streamed from its parent folder with a
+    file-name filter (the file source only watches folders).
+    """
+    path = table_path(tables_dir, name)
+    schema = spark.read.parquet(path).schema
+    if "://" not in path and os.path.isfile(path):
+        reader = spark.readStream.schema(schema).option("pathGlobFilter", os.path.basename(path))
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+        return reader.parquet(os.path.dirname(path))
+    return read_stream(spark, path, schema, max_files_per_trigger)
+
+
 def read_stream(
     spark: SparkSession,
     path: str,
