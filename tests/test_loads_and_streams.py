@@ -116,3 +116,73 @@ def test_stream_position_load_equals_batch_migration(spark, sf001, scratch):
     original = spark.read.parquet(os.path.join(sf001, "positions.parquet"))
     assert original.exceptAll(streamed).count() == 0
     assert streamed.count() == streamed.select("id").distinct().count()
+
+
+def _in_table_order(spark, tables, name, folder, files):
+    """Copy a table as ``files`` part files written one after another in row order."""
+    import time
+
+    from pyspark.sql import Window
+
+    df = spark.read.parquet(os.path.join(tables, f"{name}.parquet")).withColumn("_i", F.monotonically_increasing_id())
+    size = -(-df.count() // files)
+    chunks = df.withColumn("_k", F.floor((F.row_number().over(Window.orderBy("_i")) - 1) / size))
+    for k in range(files):
+        chunks.where(F.col("_k") == k).drop("_i", "_k").coalesce(1).write.mode("append").parquet(
+            os.path.join(folder, f"{name}.parquet")
+        )
+        time.sleep(0.02)
+
+
+def test_stream_metrics_equals_batch_dashboard(spark, scratch):
+    from tidemark.plans import monitoring as M
+    from tidemark.streaming import metrics as SM
+
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    copy = os.path.join(scratch, "tables")
+    _in_table_order(spark, tables, "scrape_samples", copy, 4)
+    _in_table_order(spark, tables, "statement_snapshots", copy, 3)
+    spark.read.parquet(os.path.join(tables, "scrape_targets.parquet")).write.parquet(os.path.join(copy, "scrape_targets.parquet"))
+    work = os.path.join(scratch, "stream")
+    got = SM.stream_metrics(spark, copy, max_files_per_trigger=1, out_dir=work)
+    expected = M.postgres_overview_dashboard(spark, tables, out_dir=os.path.join(scratch, "batch"))
+    assert_same_rows(spark_rows(got), spark_rows(expected))
+    assert len(os.listdir(os.path.join(work, "progress"))) >= 3  # several micro-batches
+    # a step is emitted once: no (panel, labels, step) twice across batches
+    assert got.count() == got.select("panel", "labels", "step").distinct().count()
+
+
+def test_stream_metrics_ignores_only_rows_later_than_delay(spark, scratch):
+    import datetime as dt
+
+    from tidemark.streaming import metrics as SM
+
+    base = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+
+    def frame(rows):
+        return spark.createDataFrame(
+            [("samples", "pg_stat_database_numbackends", 'instance="h",job="postgres"', base + dt.timedelta(seconds=s), float(v)) for s, v in rows],
+            "source string, metric string, labels string, ts timestamp, value double",
+        )
+
+    work = os.path.join(scratch, "w")
+    src = os.path.join(scratch, "src")
+    frame([(i * 15, 1) for i in range(200)]).coalesce(1).write.parquet(src + "/a")
+    snap = spark.createDataFrame(
+        [("snapshots", "pg_stat_statements_calls", "q", base + dt.timedelta(seconds=3000), 1.0)],
+        "source string, metric string, labels string, ts timestamp, value double",
+    )
+    snap.coalesce(1).write.mode("append").parquet(src + "/a")
+    schema = spark.read.parquet(src + "/a").schema
+    stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(src)
+    SM.start_dashboard_stream(stream, work, os.path.join(scratch, "ck"), delay_seconds=600).awaitTermination()
+    # a late sample far behind the delay, and one within it
+    frame([(15, 1000), (2990, 7)]).coalesce(1).write.parquet(src + "/b")
+    SM.start_dashboard_stream(stream, work, os.path.join(scratch, "ck"), delay_seconds=600).awaitTermination()
+    SM.flush(spark, work)
+    rows = SM.dashboard_results(spark, work).where(F.col("panel") == "active_connections")
+    early = rows.where(F.col("step") == F.lit(base + dt.timedelta(seconds=15))).collect()
+    assert [r.value for r in early] == [1.0]  # the far-late row did not count
+    landed = spark.read.parquet(os.path.join(work, "landed"))
+    assert landed.where(F.col("value") == 1000).count() == 0
+    assert landed.where(F.col("value") == 7).count() == 1

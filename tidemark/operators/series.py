@@ -55,7 +55,7 @@ def dedupe_samples(raw: DataFrame) -> DataFrame:
     return raw.dropDuplicates(SAMPLE_KEY)
 
 
-def ingest_samples(raw: DataFrame, targets: DataFrame) -> DataFrame:
+def ingest_samples(raw: DataFrame, targets: DataFrame, dedupe: bool = True) -> DataFrame:
     """Samples of the listed targets with ``job`` and ``instance`` labels added.
 
     ``instance`` is the target text and ``job`` the target's job; both replace
@@ -71,10 +71,10 @@ def ingest_samples(raw: DataFrame, targets: DataFrame) -> DataFrame:
         "ts",
         "value",
     )
-    return labelled.dropDuplicates(["metric", "labels", "ts"])
+    return labelled.dropDuplicates(["metric", "labels", "ts"]) if dedupe else labelled
 
 
-def statement_metrics(snapshots: DataFrame, job: str = "postgres") -> DataFrame:
+def statement_metrics(snapshots: DataFrame, job: str = "postgres", dedupe: bool = True) -> DataFrame:
     """Statement-statistics snapshots to five counter series per statement.
 
     Labels: ``queryid`` and ``dbid`` as decimal text, ``query_text`` the query
@@ -82,7 +82,7 @@ def statement_metrics(snapshots: DataFrame, job: str = "postgres") -> DataFrame:
     each snapshot row into five samples without a shuffle; copies are removed
     first on the snapshot key.
     """
-    snaps = snapshots.dropDuplicates(STATEMENT_KEY)
+    snaps = snapshots.dropDuplicates(STATEMENT_KEY) if dedupe else snapshots
     labels = LB.from_columns(
         dbid=F.col("dbid").cast("string"),
         instance=F.col("target"),
