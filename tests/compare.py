@@ -15,11 +15,6 @@ TABLES = [
 ]
 
 
-def data_root() -> str:
-    root = os.environ["TEST_DATA_DIR"]
-    return root
-
-
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

@@ -62,3 +62,20 @@ def test_dedupe_enrolments_keeps_first_row(spark, odd):
            GROUP BY 1, 2""" % odd,
     )
     assert_same_rows(spark_rows(Q.dedupe_enrolments(spark, odd)), first)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_student_sessions_match_sql(spark, request, which):
+    tables = request.getfixturevalue(which)
+    _, expected = duckdb_rows(tables, Q.STUDENT_SESSIONS_SQL)
+    assert_same_rows(spark_rows(Q.student_sessions(spark, tables)), expected)
+
+
+def test_sessions_across_bucket_edges(spark):
+    from tidemark.operators.counters import sessions
+
+    # made-up event times in seconds; breaks at gaps over 100 s, buckets of 60 s
+    times = [0, 50, 100, 130, 300, 301, 302, 500, 610, 1000]
+    df = spark.createDataFrame([("k", t * 1_000_000) for t in times], "k string, tsu long")
+    row = sessions(df, "k", 100, bucket_seconds=60).collect()[0]
+    assert (row.events, row.sessions) == (10, 5)

@@ -313,3 +313,10 @@ def test_quantiles_are_group_values_within_rank_error(spark, sf001):
         for q, got in ((0.5, r.p50_ms), (0.95, r.p95_ms), (0.99, r.p99_ms)):
             ranks = [i + 1 for i, x in enumerate(v) if x == got]
             assert ranks and any(abs(k - q * n) <= 0.01 * n + 1 for k in ranks)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_index_speedup_matches_sql(spark, request, which):
+    tables = request.getfixturevalue(which)
+    _, expected = duckdb_rows(tables, TQ.INDEX_SPEEDUP_SQL)
+    assert_same_rows(spark_rows(TQ.index_speedup(spark, tables)), expected)

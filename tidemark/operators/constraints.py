@@ -82,3 +82,19 @@ def flag_missing_parent(child: DataFrame, fk: str, parent: DataFrame, pk: str, f
     return joined.withColumn(
         flag, F.col(fk).isNotNull() & F.col(f"__{flag}_hit").isNull()
     ).drop(f"__{flag}_pk", f"__{flag}_hit")
+
+
+def check_columns(
+    df: DataFrame, not_null: Sequence[str] = (), max_length: dict[str, int] | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Split rows into (valid, rejected); rejected rows carry ``reasons``, an array of
+    ``null_<column>`` and ``too_long_<column>`` entries.  Lengths count characters."""
+    checks = [F.when(F.col(c).isNull(), F.lit(f"null_{c}")) for c in not_null]
+    checks += [
+        F.when(F.char_length(F.col(c)) > F.lit(n), F.lit(f"too_long_{c}")) for c, n in (max_length or {}).items()
+    ]
+    flagged = df.withColumn("reasons", F.array_compact(F.array(*checks)) if checks else F.array().cast("array<string>"))
+    return (
+        flagged.where(F.size("reasons") == 0).drop("reasons"),
+        flagged.where(F.size("reasons") > 0),
+    )

@@ -94,3 +94,31 @@ def scrape_gaps(scrapes: DataFrame, key: str, threshold_seconds: float, bucket_s
         (F.sum("_gaps") + F.count(F.when(F.col("_edge") > F.lit(limit_us), 1))).cast("bigint").alias("gaps"),
         (F.greatest(F.max("_max"), F.max("_edge")).cast("double") / MICROS).alias("max_gap_s"),
     )
+
+
+def sessions(events: DataFrame, key: str, gap_seconds: float, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Per key: events and sessions, a session ending when the next event is more than
+    ``gap_seconds`` later.  ``events`` has ``key`` and ``tsu``; equal times are separate events.
+
+    Breaks inside a time bucket come from a bounded window; a bucket's first
+    event starts a session when the previous non-empty bucket ended more than
+    the gap before it, found over one summary row per bucket.
+    """
+    b_us = bucket_seconds * MICROS
+    limit_us = int(gap_seconds * MICROS)
+    rows = events.select(key, "tsu", _bucket(F.col("tsu"), b_us).alias("_bucket"))
+    w = Window.partitionBy(key, "_bucket").orderBy("tsu")
+    gap = F.col("tsu") - F.lag("tsu").over(w)
+    per_bucket = rows.select(key, "_bucket", "tsu", gap.alias("_gap")).groupBy(key, "_bucket").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count(F.when(F.col("_gap") > F.lit(limit_us), 1)).alias("_breaks"),
+        F.min("tsu").alias("_lo"),
+        F.max("tsu").alias("_hi"),
+    )
+    w2 = Window.partitionBy(key).orderBy("_bucket")
+    prev_hi = F.lag("_hi").over(w2)
+    starts = F.when(prev_hi.isNull() | (F.col("_lo") - prev_hi > F.lit(limit_us)), 1).otherwise(0)
+    return per_bucket.select(key, "_n", "_breaks", starts.alias("_start")).groupBy(key).agg(
+        F.sum("_n").cast("bigint").alias("events"),
+        (F.sum("_breaks") + F.sum("_start")).cast("bigint").alias("sessions"),
+    )

@@ -27,42 +27,36 @@ def _elements(v: Column) -> Column:
     return F.try_variant_get(v, "$", "array<variant>")
 
 
-def response_outcome(status: Column, body: Column) -> Column:
-    """Outcome of one polled response.
+def distinct_responses(responses: DataFrame) -> DataFrame:
+    """Responses that landed twice (same request_id) count once."""
+    return responses.dropDuplicates(["request_id"])
 
-    http_error (status 400 or more), no_body, invalid_json, empty_array,
-    array (non-empty, every element an object), object, or other_json.
+
+def classify_responses(responses: DataFrame) -> DataFrame:
+    """Adds ``outcome`` and ``_docs``, the array of documents the response yields.
+
+    The body is parsed once per row (a separate projection), then classified.
     """
-    v = J.parse(body)
+    parsed = responses.withColumn("_v", J.parse("body"))
+    v = F.col("_v")
     t = J.json_type(v)
     arr = _elements(v)
     all_objects = F.forall(arr, lambda x: J.json_type(x) == "object")
-    return (
-        F.when(status >= 400, "http_error")
-        .when(body.isNull(), "no_body")
+    outcome = (
+        F.when(F.col("status") >= 400, "http_error")
+        .when(F.col("body").isNull(), "no_body")
         .when(v.isNull(), "invalid_json")
         .when((t == "array") & (F.size(arr) == 0), "empty_array")
         .when((t == "array") & all_objects, "array")
         .when(t == "object", "object")
         .otherwise("other_json")
     )
-
-
-def distinct_responses(responses: DataFrame) -> DataFrame:
-    """Responses that landed twice (same request_id) count once."""
-    return responses.dropDuplicates(["request_id"])
-
-
-def classify_responses(responses: DataFrame) -> DataFrame:
-    """Adds ``outcome`` and ``_docs``, the array of documents the response yields."""
-    v = J.parse("body")
-    outcome = response_outcome(F.col("status"), F.col("body"))
     docs = (
         F.when(F.col("outcome") == "object", F.array(v))
         .when(F.col("outcome") == "array", _elements(v))
         .otherwise(F.array().cast("array<variant>"))
     )
-    return responses.withColumn("outcome", outcome).withColumn("_docs", docs)
+    return parsed.withColumn("outcome", outcome).withColumn("_docs", docs).drop("_v")
 
 
 def ingest_payloads(responses: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -142,26 +136,36 @@ def flatten_positions(docs: DataFrame, id_col: str = "_id", body_col: str = "bod
 
     Columns named in ``keep`` are carried along unchanged.
     """
-    v = J.parse(body_col)
-    pos = J.get(v, "iss_position")
+    # Parse once and read each field once; the projections stay separate, so
+    # no JSON text is parsed twice for one row.
+    parsed = docs.select(F.col(id_col).alias("id"), J.parse(body_col).alias("_v"), *keep)
+    fields = parsed.select(
+        "id",
+        J.get(F.col("_v"), "message").alias("_message"),
+        J.get(F.col("_v"), "timestamp").alias("_timestamp"),
+        J.get(F.col("_v"), "iss_position").alias("_pos"),
+        J.get(F.col("_v"), "iss_position.latitude").alias("_lat"),
+        J.get(F.col("_v"), "iss_position.longitude").alias("_lon"),
+        *keep,
+    )
+    pos = F.col("_pos")
     pos_missing = pos.isNull()
     bad_position = pos.isNotNull() & (J.json_type(pos) != "object")
 
-    def coordinate(field: str) -> tuple[Column, Column]:
-        raw = J.get(v, f"iss_position.{field}")
+    def coordinate(raw: Column) -> tuple[Column, Column]:
         value = J.number_or_decimal_text(raw)
         bad = ~pos_missing & ~bad_position & raw.isNotNull() & value.isNull()
         return F.when(pos_missing | raw.isNull(), F.lit(0.0)).otherwise(value), bad
 
-    lat, bad_lat = coordinate("latitude")
-    lon, bad_lon = coordinate("longitude")
+    lat, bad_lat = coordinate(F.col("_lat"))
+    lon, bad_lon = coordinate(F.col("_lon"))
     error = (
         F.when(bad_position, "bad_position").when(bad_lat, "bad_latitude").when(bad_lon, "bad_longitude")
     )
-    return docs.select(
-        F.col(id_col).alias("id"),
-        J.as_string(J.get(v, "message")).alias("message"),
-        T.normalize_timestamp(J.get(v, "timestamp")).alias("timestamp"),
+    return fields.select(
+        "id",
+        J.as_string(F.col("_message")).alias("message"),
+        T.normalize_timestamp(F.col("_timestamp")).alias("timestamp"),
         F.when(error.isNull(), lat).alias("lattitude"),
         F.when(error.isNull(), lon).alias("longitude"),
         error.alias("error"),

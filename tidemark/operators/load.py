@@ -42,19 +42,43 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def new_keys_only(spark: SparkSession, df: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
-    """Rows of ``df`` whose key is not yet in the table at ``path``, one row per key."""
+def new_keys_only(
+    spark: SparkSession, df: DataFrame, path: str, key: Sequence[str], prune_on: str | None = None
+) -> DataFrame:
+    """Rows of ``df`` whose key is not yet in the table at ``path``, one row per key.
+
+    With ``prune_on`` (a key column), only stored rows inside the range of that
+    column in ``df`` are read: the range is two literals, so the filter reaches
+    the Parquet reader and files outside it are skipped.  For arrival-ordered
+    keys (time-prefixed ids, log times) a new batch then reads only the recent
+    end of a large table instead of all of it.
+    """
     existing = spark.read.parquet(path).select(*key)
+    if prune_on:
+        # the bounds travel as text and are cast back to the column's type, so
+        # no time zone of this process or the session can shift them
+        kind = df.schema[prune_on].dataType
+        lo, hi = df.agg(F.min(prune_on).cast("string"), F.max(prune_on).cast("string")).first()
+        if lo is None:
+            return df.limit(0)
+        existing = existing.where(F.col(prune_on).between(F.lit(lo).cast(kind), F.lit(hi).cast(kind)))
     return df.dropDuplicates(list(key)).join(existing, list(key), "left_anti")
 
 
-def insert_new_keys(spark: SparkSession, df: DataFrame, path: str, key: Sequence[str], schema: StructType) -> None:
+def insert_new_keys(
+    spark: SparkSession,
+    df: DataFrame,
+    path: str,
+    key: Sequence[str],
+    schema: StructType,
+    prune_on: str | None = None,
+) -> None:
     """Append the rows whose key is not in the table yet (each key once).
 
     Running it again with the same input appends nothing.
     """
     ensure_table(spark, path, schema)
-    conform(new_keys_only(spark, df, path, key), schema).write.mode("append").parquet(path)
+    conform(new_keys_only(spark, df, path, key, prune_on), schema).write.mode("append").parquet(path)
 
 
 def write_clustered(df: DataFrame, path: str, column: str, files: int) -> None:
@@ -82,3 +106,8 @@ def profile_stored_table(spark: SparkSession, path: str) -> DataFrame:
         F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("row_count"),
         F.coalesce(F.sum("size"), F.lit(0)).cast("bigint").alias("size_bytes"),
     ).withColumn("size_pretty", pretty_size(F.col("size_bytes")))
+
+
+def append_rows(df: DataFrame, path: str, schema: StructType | None = None) -> None:
+    """Append a query result to a table; with ``schema`` the columns are conformed first."""
+    (conform(df, schema) if schema is not None else df).write.mode("append").parquet(path)

@@ -84,3 +84,8 @@ def order_by_count(df: DataFrame, count: str, key: str | None = None) -> DataFra
 def limit_rows(df: DataFrame, n: int) -> DataFrame:
     """Cap the row count; ``0`` means no cap."""
     return df.limit(n) if n and n > 0 else df
+
+
+def count_non_null_by(df: DataFrame, keys: Sequence[str], column: str, name: str = "count") -> DataFrame:
+    """Per group, the number of non-NULL values of ``column`` (partial counts before the shuffle)."""
+    return df.groupBy(*keys).agg(F.count(column).alias(name))

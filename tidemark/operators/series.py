@@ -144,11 +144,24 @@ def _metric_last_sample(samples: DataFrame) -> DataFrame:
     return samples.groupBy("metric").agg(F.max("tsu").alias("_metric_hi"))
 
 
-def _prepare(samples: DataFrame, lookback_us: int, bucket_us: int, bounds_from: DataFrame | None = None) -> DataFrame:
+def _prepare(
+    samples: DataFrame,
+    lookback_us: int,
+    bucket_us: int,
+    bounds_from: DataFrame | None = None,
+) -> DataFrame:
+    """Samples with ``tsu``, placed in their buckets (plus context copies), with the metric's last time.
+
+    Landed copies of a sample are removed here, inside the (series, bucket)
+    partitioning the per-series window needs anyway, so deduplication costs
+    no shuffle of its own.
+    """
     s = samples.select(*SERIES, F.unix_micros("ts").alias("tsu"), "value")
     src = s if bounds_from is None else bounds_from.select("metric", F.unix_micros("ts").alias("tsu"))
     bounds = _metric_last_sample(src)
-    return _bucketed(s, lookback_us, bucket_us).join(F.broadcast(bounds), "metric")
+    placed = _bucketed(s, lookback_us, bucket_us).repartition(*SERIES, "bucket")
+    placed = placed.groupBy(*SERIES, "bucket", "tsu").agg(F.max("value").alias("value"))
+    return placed.join(F.broadcast(bounds), "metric")
 
 
 def _series_window() -> Window:
@@ -234,8 +247,9 @@ def counter_rate(
     in_window = F.col("prev_t") > F.col("t") - F.lit(range_us)
     agg = exploded.groupBy(*SERIES, "bucket", "t").agg(
         F.count(F.lit(1)).alias("n"),
-        F.min(F.struct("tsu", "value")).alias("first"),
-        F.max(F.struct("tsu", "value")).alias("last"),
+        F.min("tsu").alias("first_tsu"),
+        F.min_by("value", "tsu").alias("first_value"),
+        F.max("tsu").alias("last_tsu"),
         F.sum(F.when(in_window, F.col("delta")).otherwise(F.lit(0.0))).alias("increase"),
     )
     return agg.where(F.col("n") >= 2).select(
@@ -253,13 +267,13 @@ def extrapolated_rate(range_seconds: int) -> Column:
         return us.cast("double") / F.lit(float(MICROS))
 
     inc = F.col("increase")
-    span = seconds(F.col("last.tsu") - F.col("first.tsu"))
+    span = seconds(F.col("last_tsu") - F.col("first_tsu"))
     gap = span / (F.col("n") - 1)
-    head = seconds(F.col("first.tsu") - (F.col("t") - F.lit(range_seconds * MICROS)))
-    tail = seconds(F.col("t") - F.col("last.tsu"))
+    head = seconds(F.col("first_tsu") - (F.col("t") - F.lit(range_seconds * MICROS)))
+    tail = seconds(F.col("t") - F.col("last_tsu"))
     head = F.when(head >= gap * 1.1, gap / 2).otherwise(head)
     tail = F.when(tail >= gap * 1.1, gap / 2).otherwise(tail)
-    first_v = F.col("first.value")
+    first_v = F.col("first_value")
     head = F.when((inc > 0) & (first_v >= 0), F.least(head, span * first_v / inc)).otherwise(head)
     return inc * (span + head + tail) / span / F.lit(float(range_seconds))
 

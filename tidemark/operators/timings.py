@@ -56,3 +56,16 @@ def timing_quantiles(runs: DataFrame, accuracy: int = 10_000) -> DataFrame:
             F.col("_q")[0].alias("p50_ms"), F.col("_q")[1].alias("p95_ms"), F.col("_q")[2].alias("p99_ms"),
         )
     )
+
+
+def index_speedup(runs: DataFrame, without: str = "filter_no_index", with_index: str = "filter_with_index") -> DataFrame:
+    """Per system: mean time without an index, with one, and their ratio (NULL unless both exist and
+    the indexed mean is positive)."""
+    t = F.col("execution_time_ms")
+    means = distinct_runs(runs).groupBy("system").agg(
+        F.avg(F.when(F.col("test") == without, t)).alias("no_index_ms"),
+        F.avg(F.when(F.col("test") == with_index, t)).alias("with_index_ms"),
+    )
+    return means.where(F.col("no_index_ms").isNotNull() | F.col("with_index_ms").isNotNull()).withColumn(
+        "speedup", F.when(F.col("with_index_ms") > 0, F.col("no_index_ms") / F.col("with_index_ms"))
+    )

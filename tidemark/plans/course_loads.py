@@ -103,18 +103,18 @@ def _one_per_key(df: DataFrame, key: list[str], rest: list[str]) -> tuple[DataFr
     return kept, surplus
 
 
-def course_table_checks(spark: SparkSession, tables_dir: str) -> dict[str, tuple[DataFrame, DataFrame]]:
-    """(valid rows, rejected rows with reason) for each of the four tables."""
+def classified_course_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """Every row of each of the four tables with ``reason``: NULL to keep, else why it is rejected."""
     students, courses, enrolments, logs = (
         read_table(spark, tables_dir, n) for n in ("students", "courses", "enrolments", "connection_logs")
     )
     out = {}
-
-    s = students.withColumn("reason", _reason((F.col("id_etu").isNull(), "null_key"), (_too_long("prenom", "nom"), "too_long")))
-    out["students"] = (s.where(F.col("reason").isNull()).drop("reason"), _rejects(s.where(F.col("reason").isNotNull()), "students"))
-
-    c = courses.withColumn("reason", _reason((F.col("id_cours").isNull(), "null_key"), (_too_long("matiere"), "too_long")))
-    out["courses"] = (c.where(F.col("reason").isNull()).drop("reason"), _rejects(c.where(F.col("reason").isNotNull()), "courses"))
+    out["students"] = students.withColumn(
+        "reason", _reason((F.col("id_etu").isNull(), "null_key"), (_too_long("prenom", "nom"), "too_long"))
+    )
+    out["courses"] = courses.withColumn(
+        "reason", _reason((F.col("id_cours").isNull(), "null_key"), (_too_long("matiere"), "too_long"))
+    )
 
     e = C.flag_missing_parent(enrolments, "id_etu_fk", students, "id_etu", "_orphan")
     e = e.withColumn("reason", _reason(
@@ -122,12 +122,11 @@ def course_table_checks(spark: SparkSession, tables_dir: str) -> dict[str, tuple
         (F.col("status").isNull(), "null_status"),
         (F.col("_orphan"), "orphan_student"),
     )).drop("_orphan")
-    e_kept, e_dup = _one_per_key(e.where(F.col("reason").isNull()).drop("reason"), KEYS["enrolments"], ["status"])
+    kept, dup = _one_per_key(e.where(F.col("reason").isNull()).drop("reason"), KEYS["enrolments"], ["status"])
     out["enrolments"] = (
-        e_kept,
-        _rejects(e.where(F.col("reason").isNotNull()), "enrolments").unionByName(
-            _rejects(e_dup.withColumn("reason", F.lit("duplicate_key")), "enrolments")
-        ),
+        e.where(F.col("reason").isNotNull())
+        .unionByName(kept.withColumn("reason", F.lit(None).cast("string")))
+        .unionByName(dup.withColumn("reason", F.lit("duplicate_key")))
     )
 
     g = C.flag_missing_parent(logs, "id_etu_fk", students, "id_etu", "_orphan_s")
@@ -138,12 +137,11 @@ def course_table_checks(spark: SparkSession, tables_dir: str) -> dict[str, tuple
         (F.col("_orphan_s"), "orphan_student"),
         (F.col("_orphan_c"), "orphan_course"),
     )).drop("_orphan_s", "_orphan_c")
-    g_kept, g_dup = _one_per_key(g.where(F.col("reason").isNull()).drop("reason"), KEYS["connection_logs"], [])
+    kept, dup = _one_per_key(g.where(F.col("reason").isNull()).drop("reason"), KEYS["connection_logs"], [])
     out["connection_logs"] = (
-        g_kept,
-        _rejects(g.where(F.col("reason").isNotNull()), "connection_logs").unionByName(
-            _rejects(g_dup.withColumn("reason", F.lit("duplicate_key")), "connection_logs")
-        ),
+        g.where(F.col("reason").isNotNull())
+        .unionByName(kept.withColumn("reason", F.lit(None).cast("string")))
+        .unionByName(dup.withColumn("reason", F.lit("duplicate_key")))
     )
     return out
 
@@ -151,36 +149,47 @@ def course_table_checks(spark: SparkSession, tables_dir: str) -> dict[str, tuple
 def build_course_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None, drop: bool = False) -> DataFrame:
     """Load the four raw tables into typed tables under ``out_dir`` and report per table.
 
-    Creates each typed table if missing (replacing it first with ``drop``),
-    writes the valid rows (a rerun replaces them), and writes every rejected
-    row with its table and reason to ``<out_dir>/rejects``.  Returns rows
-    read, written and rejected per table, counted from the written tables.
+    Creates each typed table if missing (replacing it first with ``drop``).
+    Each table's checks run once: the classified rows are written to a staging
+    folder split by outcome, from which the typed table (a rerun replaces it)
+    and ``<out_dir>/rejects`` (table, reason and the row as JSON) are written
+    without recomputing any join.  Returns rows read, written and rejected per
+    table, counted from the written tables.
     """
     out_dir = out_dir or new_work_dir(spark, "course-tables")
-    checks = course_table_checks(spark, tables_dir)
-    rejects = None
-    for table, (valid, bad) in checks.items():
+    rejects_path = os.path.join(out_dir, "rejects")
+    reports = []
+    for i, (table, classified) in enumerate(classified_course_tables(spark, tables_dir).items()):
+        staging = os.path.join(out_dir, "_staging", table)
+        (
+            classified.withColumn("_outcome", F.when(F.col("reason").isNull(), "kept").otherwise("rejected"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .partitionBy("_outcome")
+            .parquet(staging)
+        )
+        staged_schema = StructType(classified.schema.fields + [StructField("_outcome", StringType(), True)])
+        staged = spark.read.schema(staged_schema).parquet(staging)
         path = os.path.join(out_dir, table)
         L.ensure_table(spark, path, SCHEMAS[table], drop=drop)
-        L.conform(valid, SCHEMAS[table]).write.mode("overwrite").parquet(path)
-        rejects = bad if rejects is None else rejects.unionByName(bad)
-    rejects_path = os.path.join(out_dir, "rejects")
-    rejects.write.mode("overwrite").parquet(rejects_path)
+        L.conform(staged.where(F.col("_outcome") == "kept"), SCHEMAS[table]).write.mode("overwrite").parquet(path)
+        bad = _rejects(staged.where(F.col("_outcome") == "rejected"), table)
+        bad.write.mode("overwrite" if i == 0 else "append").parquet(rejects_path)
+        reports.append(table)
 
     written = None
-    for table in checks:
+    for table in reports:
         part = spark.read.parquet(os.path.join(out_dir, table)).agg(F.count(F.lit(1)).alias("rows_written")).select(
             F.lit(table).alias("table_name"), "rows_written"
         )
         written = part if written is None else written.unionByName(part)
     rejected = spark.read.parquet(rejects_path).groupBy("table_name").agg(F.count(F.lit(1)).alias("rows_rejected"))
-    report = written.join(rejected, "table_name", "left").select(
+    return written.join(rejected, "table_name", "left").select(
         "table_name",
         (F.col("rows_written") + F.coalesce("rows_rejected", F.lit(0))).cast("bigint").alias("rows_read"),
         F.col("rows_written").cast("bigint"),
         F.coalesce("rows_rejected", F.lit(0)).cast("bigint").alias("rows_rejected"),
     )
-    return report
 
 
 CONNECTIONS_SCHEMA = SCHEMAS["connection_logs"]
@@ -202,7 +211,7 @@ def load_connections(spark: SparkSession, logs: DataFrame, target_dir: str, reje
             "reason", F.when(F.col("date_log").isNull(), "null_date_log").otherwise("null_key")
         )
         _rejects(bad, "connection_logs").write.mode("append").parquet(rejects_dir)
-    L.insert_new_keys(spark, logs.where(~C.any_null(key)), target_dir, key, CONNECTIONS_SCHEMA)
+    L.insert_new_keys(spark, logs.where(~C.any_null(key)), target_dir, key, CONNECTIONS_SCHEMA, prune_on="date_log")
 
 
 def incremental_connection_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import constraints as C
 from tidemark.operators import relational as R
+from tidemark.session import checkpoint_root
 from tidemark.sources import read_table
 
 NAME_MAX_LENGTH = 25  # VARCHAR(25) of the name and label columns
@@ -94,8 +95,8 @@ WHERE id_etu_fk IN (SELECT id_etu FROM students)
 def enrolments_per_course(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per course label: (courses with that label) x (enrolments of known students).
 
-    The source query left-joins courses to enrolments on a condition that
-    never mentions the course, so every course row pairs with every enrolment
+    The query left-joins courses to enrolments on a condition that never
+    mentions the course, so every course row pairs with every enrolment
     of a known student.  That product is computed in closed form: one count of
     enrolled rows (a scalar subquery) times a per-label course count; the
     joined rows are never built.
@@ -340,26 +341,39 @@ def dedupe_enrolments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ordered.groupBy("date_insc", "id_etu_fk").agg(F.min_by("status", "_pos").alias("status"))
 
 
-def assign_serial(spark: SparkSession, tables_dir: str, bucket_width: int = 1 << 20) -> DataFrame:
+def assign_serial(spark: SparkSession, tables_dir: str, partitions: int | None = None) -> DataFrame:
     """Dense serial numbers 1..n in ascending id order.
 
-    Ids are grouped into fixed-width id ranges.  A range holds at most
-    ``bucket_width`` students (ids are unique), so numbering inside a range is
-    a bounded window; each range's offset is the running total of the counts of
-    the ranges before it, computed over one row per range.  No single task ever
-    sees the whole table and the result is deterministic.
+    Ids are range-partitioned and sorted inside each partition, then
+    checkpointed to the shared checkpoint folder, which fixes which ids each
+    partition holds (range boundaries come from sampling) and cuts the
+    lineage.  A row's serial is the number of ids in earlier partitions plus
+    its position inside its own partition; the running totals are computed
+    over one row per partition.  No task ever holds more than one range of
+    ids, and the numbering is deterministic.
     """
-    ids = read_table(spark, tables_dir, "students").select("id_etu")
-    ids = ids.withColumn("_bucket", F.floor(F.col("id_etu") / F.lit(bucket_width)))
-    counts = ids.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    checkpoint_root(spark)
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ids = (
+        read_table(spark, tables_dir, "students")
+        .select("id_etu")
+        .repartitionByRange(n_parts, "id_etu")
+        .sortWithinPartitions("id_etu")
+        .select("id_etu", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mid"))
+        .checkpoint(eager=True)
+    )
+    counts = ids.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
-        "_bucket",
-        (F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))).alias("_before"),
+        "_part",
+        F.coalesce(
+            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_before"),
     )
-    local = F.row_number().over(Window.partitionBy("_bucket").orderBy("id_etu"))
-    numbered = ids.withColumn("_local", local).join(offsets, "_bucket")
-    return numbered.select(
-        "id_etu", (F.coalesce(F.col("_before"), F.lit(0)) + F.col("_local")).cast("bigint").alias("serial")
+    # monotonically_increasing_id puts the partition in the upper bits and the
+    # row's position inside the partition in the lower 33 bits
+    position = F.col("_mid") - F.shiftleft(F.col("_part").cast("bigint"), 33)
+    return ids.join(F.broadcast(offsets), "_part").select(
+        "id_etu", (F.col("_before") + position + 1).cast("bigint").alias("serial")
     )
 
 
@@ -528,3 +542,31 @@ UNION ALL SELECT 'connection_logs', 'orphan_student',
 UNION ALL SELECT 'connection_logs', 'orphan_course',
   (SELECT count(*) FROM connection_logs WHERE id_cours_fk IS NOT NULL AND id_cours_fk NOT IN (SELECT id_cours FROM courses))
 """
+
+
+SESSION_GAP_SECONDS = 30 * 60  # inactivity that ends a study session
+
+
+def student_sessions(spark: SparkSession, tables_dir: str, gap_seconds: float = SESSION_GAP_SECONDS) -> DataFrame:
+    """Per student with connections: connections and study sessions (a gap over 30 minutes ends one).
+
+    Rows with NULL time are left out; orphan students are included as they
+    appear in the logs.
+    """
+    from tidemark.functions.timestamps import micros_from_ntz
+    from tidemark.operators.counters import sessions
+
+    logs = read_table(spark, tables_dir, "connection_logs").where(F.col("date_log").isNotNull())
+    events = logs.select("id_etu_fk", micros_from_ntz(F.col("date_log")).alias("tsu"))
+    return sessions(events, "id_etu_fk", gap_seconds).withColumnRenamed("events", "connections")
+
+
+STUDENT_SESSIONS_SQL = """
+WITH l AS (
+  SELECT id_etu_fk, date_log,
+         lag(date_log) OVER (PARTITION BY id_etu_fk ORDER BY date_log) AS prev
+  FROM connection_logs WHERE date_log IS NOT NULL)
+SELECT id_etu_fk, CAST(count(*) AS BIGINT) AS connections,
+       CAST(count(*) FILTER (WHERE prev IS NULL OR epoch_us(date_log) - epoch_us(prev) > 1800000000) AS BIGINT) AS sessions
+FROM l GROUP BY id_etu_fk
+"""

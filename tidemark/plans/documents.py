@@ -80,7 +80,7 @@ def append_documents_to(spark: SparkSession, responses: DataFrame, collection_di
     again.  Returns the documents of ``responses`` as stored.
     """
     docs = D.with_document_ids(D.ingest_payloads(responses))
-    L.insert_new_keys(spark, docs, collection_dir, ["_id"], COLLECTION_SCHEMA)
+    L.insert_new_keys(spark, docs, collection_dir, ["_id"], COLLECTION_SCHEMA, prune_on="_id")
     stored = spark.read.parquet(collection_dir)
     return stored.join(docs.select("_id"), "_id", "left_semi")
 

@@ -47,13 +47,15 @@ def _raw(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, tables_dir, "scrape_samples"), read_table(spark, tables_dir, "scrape_targets")
 
 
-def samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+def samples(spark: SparkSession, tables_dir: str, dedupe: bool = True) -> DataFrame:
+    """Labelled samples.  ``dedupe=False`` leaves landed copies for a consumer that
+    removes them itself (the per-series operators do, without an extra shuffle)."""
     raw, targets = _raw(spark, tables_dir)
-    return S.ingest_samples(raw, targets)
+    return S.ingest_samples(raw, targets, dedupe=dedupe)
 
 
-def statements(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.statement_metrics(read_table(spark, tables_dir, "statement_snapshots"))
+def statements(spark: SparkSession, tables_dir: str, dedupe: bool = True) -> DataFrame:
+    return S.statement_metrics(read_table(spark, tables_dir, "statement_snapshots"), dedupe=dedupe)
 
 
 def _series_out(df: DataFrame) -> DataFrame:
@@ -197,19 +199,19 @@ def write_samples_table(df: DataFrame, out: str, files_per_partition: int = 4) -
 
 def counter_rate(spark: SparkSession, tables_dir: str, metric: str = CPU, range_seconds: int = 60) -> DataFrame:
     """Per-second rate of each series of a counter over a trailing window, at every step."""
-    return _series_out(S.counter_rate(S.select_series(samples(spark, tables_dir), metric), range_seconds))
+    return _series_out(S.counter_rate(S.select_series(samples(spark, tables_dir, False), metric), range_seconds))
 
 
 def sample_at_steps(spark: SparkSession, tables_dir: str, metric: str = BACKENDS) -> DataFrame:
     """Each series of a gauge as of every step (latest sample in the last five minutes)."""
-    return _series_out(S.sample_at_steps(S.select_series(samples(spark, tables_dir), metric)))
+    return _series_out(S.sample_at_steps(S.select_series(samples(spark, tables_dir, False), metric)))
 
 
 def combine_series(
     spark: SparkSession, tables_dir: str, left: str = MEM_TOTAL, right: str = MEM_AVAILABLE, op: str = "-"
 ) -> DataFrame:
     """``left op right`` per step between two gauges' series with identical labels."""
-    points = S.sample_at_steps(S.select_series(samples(spark, tables_dir), [left, right]))
+    points = S.sample_at_steps(S.select_series(samples(spark, tables_dir, False), [left, right]))
     return S.combine_series(points, left, right, op)
 
 
@@ -217,13 +219,13 @@ def aggregate_series(
     spark: SparkSession, tables_dir: str, metric: str = BACKENDS, fn: str = "sum", by: tuple[str, ...] = ()
 ) -> DataFrame:
     """Sum or mean of a gauge's series at each step, overall or by some labels."""
-    points = S.sample_at_steps(S.select_series(samples(spark, tables_dir), metric))
+    points = S.sample_at_steps(S.select_series(samples(spark, tables_dir, False), metric))
     return S.aggregate_series(points, fn, by)
 
 
 def topk_series(spark: SparkSession, tables_dir: str, metric: str = BACKENDS, k: int = 10) -> DataFrame:
     """The ``k`` series of a gauge with the largest values at each step."""
-    points = S.sample_at_steps(S.select_series(samples(spark, tables_dir), metric))
+    points = S.sample_at_steps(S.select_series(samples(spark, tables_dir, False), metric))
     return S.topk_series(points, k).select("labels", "step", "value", "rank")
 
 
@@ -247,12 +249,16 @@ def panel_cpu_usage_pct(smp: DataFrame) -> DataFrame:
 
 def panel_memory_usage_pct(smp: DataFrame) -> DataFrame:
     points = S.sample_at_steps(S.select_series(smp, [MEM_TOTAL, MEM_AVAILABLE]))
-    used = S.combine_series(points, MEM_TOTAL, MEM_AVAILABLE, "-").withColumnRenamed("value", "used")
-    total = points.where(F.col("metric") == MEM_TOTAL).select("labels", "step", F.col("value").alias("total"))
+    pair = points.groupBy("labels", "step").agg(
+        F.max(F.when(F.col("metric") == MEM_TOTAL, F.col("value"))).alias("_t"),
+        F.max(F.when(F.col("metric") == MEM_AVAILABLE, F.col("value"))).alias("_a"),
+        F.count(F.when(F.col("metric") == MEM_TOTAL, 1)).alias("_nt"),
+        F.count(F.when(F.col("metric") == MEM_AVAILABLE, 1)).alias("_na"),
+    ).where((F.col("_nt") > 0) & (F.col("_na") > 0))
     m = LB.parse(F.col("labels"))
-    return used.join(total, ["labels", "step"]).select(
+    return pair.select(
         m["job"].alias("job"), m["instance"].alias("instance"), "step",
-        (F.try_divide(F.col("used"), F.col("total")) * 100).alias("value"),
+        (F.try_divide(F.col("_t") - F.col("_a"), F.col("_t")) * 100).alias("value"),
     )
 
 
@@ -302,42 +308,42 @@ def panel_top_queries_by_time(stm: DataFrame, k: int = 10) -> DataFrame:
 
 def cpu_usage_pct(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per instance and step: 100 x (1 - mean one-minute rate of idle CPU seconds)."""
-    return panel_cpu_usage_pct(samples(spark, tables_dir))
+    return panel_cpu_usage_pct(samples(spark, tables_dir, False))
 
 
 def memory_usage_pct(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per node and step: used memory as a percentage of total."""
-    return panel_memory_usage_pct(samples(spark, tables_dir))
+    return panel_memory_usage_pct(samples(spark, tables_dir, False))
 
 
 def active_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per step: server backends summed over all databases and instances."""
-    return panel_active_connections(samples(spark, tables_dir))
+    return panel_active_connections(samples(spark, tables_dir, False))
 
 
 def cache_hit_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per step: buffer hits over hits plus reads, from summed five-minute rates."""
-    return panel_cache_hit_ratio(samples(spark, tables_dir))
+    return panel_cache_hit_ratio(samples(spark, tables_dir, False))
 
 
 def transactions_per_sec(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per step: commit plus rollback rates, added per series, then summed."""
-    return panel_transactions_per_sec(samples(spark, tables_dir))
+    return panel_transactions_per_sec(samples(spark, tables_dir, False))
 
 
 def avg_query_time_ms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per step: mean statement time, the ratio of summed five-minute rates of time and calls."""
-    return panel_avg_query_time_ms(statements(spark, tables_dir))
+    return panel_avg_query_time_ms(statements(spark, tables_dir, False))
 
 
 def disk_io_bytes_per_sec(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per disk and step: bytes read plus written per second over one minute."""
-    return panel_disk_io_bytes_per_sec(samples(spark, tables_dir))
+    return panel_disk_io_bytes_per_sec(samples(spark, tables_dir, False))
 
 
 def top_queries_by_time(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Per step: the ten statement texts with the most time spent per second."""
-    return panel_top_queries_by_time(statements(spark, tables_dir), k)
+    return panel_top_queries_by_time(statements(spark, tables_dir, False), k)
 
 
 def dashboard_rows(smp: DataFrame, stm: DataFrame) -> DataFrame:
@@ -375,7 +381,9 @@ def postgres_overview_dashboard(spark: SparkSession, tables_dir: str, out_dir: s
     work = out_dir or new_work_dir(spark, "dashboard")
     smp_path, stm_path, out = (os.path.join(work, n) for n in ("samples", "statements", "panels"))
     write_samples_table(samples_with_day(spark, tables_dir), smp_path)
-    statements(spark, tables_dir).write.mode("overwrite").partitionBy("metric").parquet(stm_path)
+    statements(spark, tables_dir).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+        "metric"
+    ).parquet(stm_path)
     rows = dashboard_rows(spark.read.parquet(smp_path).drop("day"), spark.read.parquet(stm_path))
-    rows.write.mode("overwrite").partitionBy("panel").parquet(out)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("panel").parquet(out)
     return spark.read.parquet(out).select("panel", "labels", "step", "rank", "value")

@@ -44,3 +44,21 @@ FROM m
 def approx_timing_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 95th and 99th percentile time per (test, system)."""
     return T.timing_quantiles(read_table(spark, tables_dir, "timing_runs"))
+
+
+def index_speedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per store: how much faster the filter runs with an index than without."""
+    return T.index_speedup(read_table(spark, tables_dir, "timing_runs"))
+
+
+INDEX_SPEEDUP_SQL = """
+WITH r AS (SELECT DISTINCT ON (session_id, test, system, run) * FROM timing_runs),
+m AS (
+  SELECT system,
+         avg(execution_time_ms) FILTER (WHERE test = 'filter_no_index') AS no_index_ms,
+         avg(execution_time_ms) FILTER (WHERE test = 'filter_with_index') AS with_index_ms
+  FROM r GROUP BY system)
+SELECT system, no_index_ms, with_index_ms,
+       CASE WHEN with_index_ms > 0 THEN no_index_ms / with_index_ms END AS speedup
+FROM m WHERE no_index_ms IS NOT NULL OR with_index_ms IS NOT NULL
+"""
