@@ -25,11 +25,13 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import labels as LB
 from tidemark.functions.timestamps import MICROS
+from tidemark.operators.relational import broadcast_if_small
 
 STEP_SECONDS = 15  # the scrape interval, and the default evaluation step
 LOOKBACK_SECONDS = 300  # how far back a gauge read as-of may look
 BUCKET_SECONDS = 7200  # span of time handled by one per-series task
 SERIES = ["metric", "labels"]
+MAX_BROADCAST_TARGETS = 100_000
 
 SAMPLE_KEY = ["target", "metric", "labels", "ts"]
 STATEMENT_KEY = ["ts", "target", "queryid", "dbid"]
@@ -60,11 +62,14 @@ def ingest_samples(raw: DataFrame, targets: DataFrame, dedupe: bool = True) -> D
 
     ``instance`` is the target text and ``job`` the target's job; both replace
     labels of the same name.  Samples of unlisted targets are dropped and
-    copies collapse to one row per (metric, labels, ts).  The target list is
-    one row per scrape target, a dimension small enough to broadcast.
+    copies collapse to one row per (metric, labels, ts).  The target list
+    (one row per scrape endpoint) is broadcast after a row-count check of at
+    most ``MAX_BROADCAST_TARGETS``; a longer list is shuffle-joined.
     """
-    t = targets.select(F.col("target").alias("_target"), F.col("job").alias("_job"))
-    joined = raw.join(F.broadcast(t), raw.target == t._target, "inner")
+    t = broadcast_if_small(
+        targets.select(F.col("target").alias("_target"), F.col("job").alias("_job")), MAX_BROADCAST_TARGETS
+    )
+    joined = raw.join(t, raw.target == t._target, "inner")
     labelled = joined.select(
         "metric",
         LB.render(LB.with_labels(LB.parse(F.col("labels")), job=F.col("_job"), instance=F.col("target"))).alias("labels"),

@@ -163,29 +163,34 @@ FROM d GROUP BY target, queryid, dbid
 """
 
 
-def load_samples_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None, files_per_partition: int = 4) -> DataFrame:
+def load_samples_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the labelled samples as a table partitioned by metric and UTC day.
 
-    Each (metric, day) is spread over ``files_per_partition`` writers by a hash
-    of the series, so a metric holding most samples is still written in
-    parallel; copies are removed inside that same shuffle.  Partitions are
-    overwritten dynamically, so a rerun leaves the table unchanged.  Returns
-    samples written per (metric, day).
+    Partitions are overwritten dynamically, so a rerun leaves the table
+    unchanged.  Returns samples written per (metric, day).
     """
     out = out_dir or os.path.join(new_work_dir(spark, "samples"), "samples")
-    write_samples_table(samples_with_day(spark, tables_dir), out, files_per_partition)
+    write_samples_table(samples_with_day(spark, tables_dir), out)
     return spark.read.parquet(out).groupBy("metric", "day").agg(F.count(F.lit(1)).cast("bigint").alias("samples"))
 
 
 def samples_with_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled samples with their UTC ``day``; landed copies are still in (see ``write_samples_table``)."""
     raw, targets = _raw(spark, tables_dir)
-    return S.ingest_samples(raw, targets).withColumn("day", TS.utc_date_of_micros(F.unix_micros("ts")))
+    return S.ingest_samples(raw, targets, dedupe=False).withColumn("day", TS.utc_date_of_micros(F.unix_micros("ts")))
 
 
-def write_samples_table(df: DataFrame, out: str, files_per_partition: int = 4) -> None:
-    spread = F.pmod(F.xxhash64("labels"), F.lit(files_per_partition))
+def write_samples_table(df: DataFrame, out: str) -> None:
+    """Range-partition by (metric, day, labels), drop copies, write partitioned by metric and day.
+
+    Range partitioning splits a (metric, day) holding most samples over as
+    many tasks as its size needs, keeps each task's rows to a narrow key range
+    (few output files per task, series stored contiguously), and already
+    clusters rows the way the copy removal needs, so both share one shuffle.
+    """
     (
-        df.repartition("metric", "day", spread)
+        df.repartitionByRange("metric", "day", "labels")
+        .dropDuplicates(["metric", "day", "labels", "ts"])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("metric", "day")
