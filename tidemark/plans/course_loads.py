@@ -81,26 +81,26 @@ def _rejects(df: DataFrame, table: str) -> DataFrame:
     return df.select(F.lit(table).alias("table_name"), "reason", F.to_json(F.struct(*cols)).alias("row"))
 
 
-def _one_per_key(df: DataFrame, key: list[str], rest: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Split rows into one kept row per key and the surplus copies.
+def _mark_duplicates(df: DataFrame, key: list[str], rest: list[str]) -> DataFrame:
+    """Every row of ``df`` with ``reason``: NULL for one kept row per key, 'duplicate_key' for the others.
 
-    Rows are first counted per distinct whole row; each key then holds only
-    its few distinct variants (a bounded list), of which the least is kept.
+    Rows are first counted per distinct whole row (partial counts before the
+    shuffle); each key then holds only its few distinct variants, a bounded
+    list of which the least is kept.  One pass expands the counts back into
+    rows, so kept rows and surplus copies come from the same aggregation.
     """
     cols = key + rest
     distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    if not rest:
-        kept = distinct.select(*cols)
-        surplus = distinct.where(F.col("_n") > 1).select(*cols, F.explode(F.sequence(F.lit(2), F.col("_n"))).alias("_copy"))
-        return kept, surplus.drop("_copy")
-    per_key = distinct.groupBy(*key).agg(F.array_sort(F.collect_list(F.struct(*rest, "_n"))).alias("_variants"))
-    rows = per_key.select(*key, F.posexplode("_variants").alias("_pos", "_v")).select(
-        *key, *[F.col(f"_v.{c}").alias(c) for c in rest], F.col("_v._n").alias("_n"), "_pos"
-    )
-    kept = rows.where(F.col("_pos") == 0).select(*cols)
-    extra = F.col("_n") - F.when(F.col("_pos") == 0, 1).otherwise(0)
-    surplus = rows.where(extra > 0).select(*cols, F.explode(F.sequence(F.lit(1), extra)).alias("_copy")).drop("_copy")
-    return kept, surplus
+    if rest:
+        per_key = distinct.groupBy(*key).agg(F.array_sort(F.collect_list(F.struct(*rest, "_n"))).alias("_variants"))
+        rows = per_key.select(*key, F.posexplode("_variants").alias("_pos", "_v")).select(
+            *key, *[F.col(f"_v.{c}").alias(c) for c in rest], F.col("_v._n").alias("_n"), "_pos"
+        )
+    else:
+        rows = distinct.withColumn("_pos", F.lit(0))
+    copies = rows.select(*cols, "_pos", F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_copy"))
+    kept = (F.col("_pos") == 0) & (F.col("_copy") == 1)
+    return copies.select(*cols, F.when(kept, F.lit(None).cast("string")).otherwise(F.lit("duplicate_key")).alias("reason"))
 
 
 def classified_course_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
@@ -122,11 +122,8 @@ def classified_course_tables(spark: SparkSession, tables_dir: str) -> dict[str,
         (F.col("status").isNull(), "null_status"),
         (F.col("_orphan"), "orphan_student"),
     )).drop("_orphan")
-    kept, dup = _one_per_key(e.where(F.col("reason").isNull()).drop("reason"), KEYS["enrolments"], ["status"])
-    out["enrolments"] = (
-        e.where(F.col("reason").isNotNull())
-        .unionByName(kept.withColumn("reason", F.lit(None).cast("string")))
-        .unionByName(dup.withColumn("reason", F.lit("duplicate_key")))
+    out["enrolments"] = e.where(F.col("reason").isNotNull()).unionByName(
+        _mark_duplicates(e.where(F.col("reason").isNull()).drop("reason"), KEYS["enrolments"], ["status"])
     )
 
     g = C.flag_missing_parent(logs, "id_etu_fk", students, "id_etu", "_orphan_s")
@@ -137,11 +134,8 @@ def classified_course_tables(spark: SparkSession, tables_dir: str) -> dict[str,
         (F.col("_orphan_s"), "orphan_student"),
         (F.col("_orphan_c"), "orphan_course"),
     )).drop("_orphan_s", "_orphan_c")
-    kept, dup = _one_per_key(g.where(F.col("reason").isNull()).drop("reason"), KEYS["connection_logs"], [])
-    out["connection_logs"] = (
-        g.where(F.col("reason").isNotNull())
-        .unionByName(kept.withColumn("reason", F.lit(None).cast("string")))
-        .unionByName(dup.withColumn("reason", F.lit("duplicate_key")))
+    out["connection_logs"] = g.where(F.col("reason").isNotNull()).unionByName(
+        _mark_duplicates(g.where(F.col("reason").isNull()).drop("reason"), KEYS["connection_logs"], [])
     )
     return out
 
@@ -149,8 +143,8 @@ def classified_course_tables(spark: SparkSession, tables_dir: str) -> dict[str,
 def build_course_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None, drop: bool = False) -> DataFrame:
     """Load the four raw tables into typed tables under ``out_dir`` and report per table.
 
-    Creates each typed table if missing (replacing it first with ``drop``).
-    Each table's checks run once: the classified rows are written to a staging
+    Each typed table is created when missing and replaced on a rerun (with
+    ``drop`` it is first replaced by an empty table).  Each table's checks run once: the classified rows are written to a staging
     folder split by outcome, from which the typed table (a rerun replaces it)
     and ``<out_dir>/rejects`` (table, reason and the row as JSON) are written
     without recomputing any join.  Returns rows read, written and rejected per
@@ -171,7 +165,9 @@ def build_course_tables(spark: SparkSession, tables_dir: str, out_dir: str | Non
         staged_schema = StructType(classified.schema.fields + [StructField("_outcome", StringType(), True)])
         staged = spark.read.schema(staged_schema).parquet(staging)
         path = os.path.join(out_dir, table)
-        L.ensure_table(spark, path, SCHEMAS[table], drop=drop)
+        if drop:
+            L.ensure_table(spark, path, SCHEMAS[table], drop=True)
+        # the overwrite creates the typed table when missing and replaces it on a rerun
         L.conform(staged.where(F.col("_outcome") == "kept"), SCHEMAS[table]).write.mode("overwrite").parquet(path)
         bad = _rejects(staged.where(F.col("_outcome") == "rejected"), table)
         bad.write.mode("overwrite" if i == 0 else "append").parquet(rejects_path)

@@ -38,14 +38,17 @@ def builder(app_name: str = "tidemark", master: str | None = None) -> SparkSessi
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set to a folder every executor can reach.
-    When it is unset (a local run or a test) a fresh folder is created and
-    registered, so later ``checkpoint()`` calls work too.
+    On a cluster this must be set to a folder every executor can reach, and
+    an unset value is an error.  In local mode (a laptop run or a test) an
+    unset value is replaced by a fresh folder, registered so later
+    ``checkpoint()`` calls work too.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="tidemark-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
