@@ -27,6 +27,9 @@ WITH_SQL = [
     ("disk_io_bytes_per_sec", M.DISK_IO_BYTES_PER_SEC_SQL),
     ("top_queries_by_time", M.TOP_QUERIES_BY_TIME_SQL),
     ("dedupe_samples", Q.DEDUPE_SAMPLES_SQL),
+    ("select_series", M.SELECT_SERIES_SQL),
+    ("series_cardinality", M.SERIES_CARDINALITY_SQL),
+    ("load_samples_table", M.LOAD_SAMPLES_TABLE_SQL),
     ("scrape_gaps", Q.SCRAPE_GAPS_SQL),
     ("statement_latency_report", Q.STATEMENT_LATENCY_REPORT_SQL),
 ]

@@ -181,3 +181,21 @@ SELECT make_timestamp(t) AS step, CAST(rank AS INTEGER) AS rank,
        replace(replace(replace(qt, '\n', chr(10)), '\"', '"'), '\\', '\') AS query_text, value
 FROM ranked WHERE rank <= 10
 """
+
+SELECT_SERIES_SQL = rf"""
+WITH {LABELLED_SAMPLES_CTE}
+SELECT metric, labels, make_timestamp(tu) AS ts, value FROM samples
+WHERE metric = 'node_cpu_seconds_total' AND list_contains(regexp_extract_all(labels, '[a-zA-Z_][a-zA-Z0-9_]*="(?:[^"\\]|\\.)*"'), 'mode="idle"')
+"""
+
+SERIES_CARDINALITY_SQL = rf"""
+WITH {LABELLED_SAMPLES_CTE}
+SELECT metric, CAST(count(DISTINCT labels) AS BIGINT) AS series, CAST(count(*) AS BIGINT) AS samples,
+       make_timestamp(min(tu)) AS first_ts, make_timestamp(max(tu)) AS last_ts
+FROM samples GROUP BY metric
+"""
+
+LOAD_SAMPLES_TABLE_SQL = rf"""
+WITH {LABELLED_SAMPLES_CTE}
+SELECT metric, CAST(make_timestamp(tu) AS DATE) AS day, CAST(count(*) AS BIGINT) AS samples FROM samples GROUP BY 1, 2
+"""
