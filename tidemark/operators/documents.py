@@ -27,11 +27,6 @@ def _elements(v: Column) -> Column:
     return F.try_variant_get(v, "$", "array<variant>")
 
 
-def distinct_responses(responses: DataFrame) -> DataFrame:
-    """Responses that landed twice (same request_id) count once."""
-    return responses.dropDuplicates(["request_id"])
-
-
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Adds ``outcome`` and ``_docs``, the array of documents the response yields.
 
@@ -65,23 +60,32 @@ def ingest_payloads(responses: DataFrame, dedupe: bool = True) -> DataFrame:
     An object gives one document at position 0; an array of objects one per
     element at its 0-based index; errors, invalid JSON, empty arrays and other
     JSON values give none.  ``doc`` is compact JSON text.
+
+    Responses landed twice are identical rows, so copies are removed on the
+    documents' key after parsing: error pages and bodies that yield nothing
+    are never shuffled.
     """
-    if dedupe:
-        responses = distinct_responses(responses)
     classified = classify_responses(responses.where(F.col("status") < 400))
-    return classified.select(
+    docs = classified.select(
         "request_id", "fetched_at", F.posexplode("_docs").alias("position", "_doc")
     ).select(
         "request_id", "fetched_at", F.col("position").cast("int"), F.to_json("_doc").alias("doc")
     )
+    return docs.dropDuplicates(["request_id", "position"]) if dedupe else docs
 
 
 def response_outcomes(responses: DataFrame) -> DataFrame:
-    """Responses per outcome and the number of documents each outcome yields."""
-    classified = classify_responses(distinct_responses(responses))
+    """Responses per outcome and the number of documents each outcome yields.
+
+    Each response is classified where it lies; only (request_id, outcome,
+    document count) rows are shuffled to drop landed copies.
+    """
+    classified = classify_responses(responses).select(
+        "request_id", "outcome", F.size("_docs").alias("_n")
+    ).dropDuplicates(["request_id"])
     return classified.groupBy("outcome").agg(
         F.count(F.lit(1)).cast("bigint").alias("responses"),
-        F.sum(F.size("_docs")).cast("bigint").alias("documents"),
+        F.sum("_n").cast("bigint").alias("documents"),
     )
 
 
