@@ -51,20 +51,20 @@ def counter_increase(
     )
     per_bucket = inner.groupBy(*key, "_bucket").agg(
         *[F.sum(f"_d_{c}").alias(f"_in_{c}") for c in counters],
-        F.min_by(F.struct(*counters), "tsu").alias("_first"),
-        F.max_by(F.struct(*counters, *carry), "tsu").alias("_last"),
+        *[F.min_by(c, "tsu").alias(f"_first_{c}") for c in counters],
+        *[F.max_by(c, "tsu").alias(f"_last_{c}") for c in counters + list(carry)],
     )
     w2 = Window.partitionBy(*key).orderBy("_bucket")
     crossed = per_bucket.select(
-        *key, "_bucket", "_last",
+        *key, "_bucket", *[f"_last_{c}" for c in carry],
         *[
-            (F.col(f"_in_{c}") + reset_delta(F.col(f"_first.{c}"), F.lag(F.col(f"_last.{c}")).over(w2))).alias(f"_inc_{c}")
+            (F.col(f"_in_{c}") + reset_delta(F.col(f"_first_{c}"), F.lag(f"_last_{c}").over(w2))).alias(f"_inc_{c}")
             for c in counters
         ],
     )
     return crossed.groupBy(*key).agg(
         *[F.sum(f"_inc_{c}").alias(c) for c in counters],
-        *[F.max_by(F.col(f"_last.{c}"), "_bucket").alias(c) for c in carry],
+        *[F.max_by(f"_last_{c}", "_bucket").alias(c) for c in carry],
     )
 
 

@@ -71,7 +71,7 @@ def ingest_payloads(responses: DataFrame, dedupe: bool = True) -> DataFrame:
     ).select(
         "request_id", "fetched_at", F.col("position").cast("int"), F.to_json("_doc").alias("doc")
     )
-    return docs.dropDuplicates(["request_id", "position"]) if dedupe else docs
+    return docs.distinct() if dedupe else docs
 
 
 def response_outcomes(responses: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def response_outcomes(responses: DataFrame) -> DataFrame:
     """
     classified = classify_responses(responses).select(
         "request_id", "outcome", F.size("_docs").alias("_n")
-    ).dropDuplicates(["request_id"])
+    ).distinct()
     return classified.groupBy("outcome").agg(
         F.count(F.lit(1)).cast("bigint").alias("responses"),
         F.sum("_n").cast("bigint").alias("documents"),

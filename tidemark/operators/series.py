@@ -87,7 +87,9 @@ def statement_metrics(snapshots: DataFrame, job: str = "postgres", dedupe: bool
     each snapshot row into five samples without a shuffle; copies are removed
     first on the snapshot key.
     """
-    snaps = snapshots.dropDuplicates(STATEMENT_KEY) if dedupe else snapshots
+    # rows equal on the snapshot key are identical copies, so a plain distinct
+    # removes them (a hash aggregate on the columns, no per-row buffers)
+    snaps = snapshots.distinct() if dedupe else snapshots
     labels = LB.from_columns(
         dbid=F.col("dbid").cast("string"),
         instance=F.col("target"),

@@ -136,7 +136,7 @@ FROM scrape_targets t
 
 def statement_latency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per statement: calls, time spent and mean time per call over the whole history."""
-    snaps = read_table(spark, tables_dir, "statement_snapshots").dropDuplicates(S.STATEMENT_KEY)
+    snaps = read_table(spark, tables_dir, "statement_snapshots").distinct()
     rows = snaps.select("target", "queryid", "dbid", "query", F.unix_micros("ts").alias("tsu"), "calls", "total_time")
     inc = CT.counter_increase(rows, ["target", "queryid", "dbid"], ["calls", "total_time"], carry=["query"])
     return inc.select(
