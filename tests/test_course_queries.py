@@ -25,6 +25,7 @@ WITH_SQL = [
     ("orphan_enrolments", Q.ORPHAN_ENROLMENTS_SQL),
     ("orphan_connections", Q.ORPHAN_CONNECTIONS_SQL),
     ("constraint_audit", Q.CONSTRAINT_AUDIT_SQL),
+    ("course_label_variants", Q.COURSE_LABEL_VARIANTS_SQL),
 ]
 
 

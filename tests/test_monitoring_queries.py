@@ -30,6 +30,7 @@ WITH_SQL = [
     ("select_series", M.SELECT_SERIES_SQL),
     ("series_cardinality", M.SERIES_CARDINALITY_SQL),
     ("load_samples_table", M.LOAD_SAMPLES_TABLE_SQL),
+    ("counter_resets", M.COUNTER_RESETS_SQL),
     ("scrape_gaps", Q.SCRAPE_GAPS_SQL),
     ("statement_latency_report", Q.STATEMENT_LATENCY_REPORT_SQL),
 ]

@@ -122,3 +122,31 @@ def sessions(events: DataFrame, key: str, gap_seconds: float, bucket_seconds: in
         F.sum("_n").cast("bigint").alias("events"),
         (F.sum("_breaks") + F.sum("_start")).cast("bigint").alias("sessions"),
     )
+
+
+def counter_resets(rows: DataFrame, key: Sequence[str], bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Every point where a counter fell below its previous reading, per key.
+
+    ``rows`` has the ``key`` columns, ``tsu`` (one row per key and time) and
+    ``value``.  Returns the key, ``tsu`` of the lower reading, ``before`` and
+    ``after``.  Pairs inside a time bucket come from a bounded window; the
+    pair spanning two buckets compares a bucket's first reading with the
+    previous non-empty bucket's last, over one summary row per bucket.
+    """
+    key = list(key)
+    b_us = bucket_seconds * MICROS
+    rows = rows.withColumn("_bucket", _bucket(F.col("tsu"), b_us))
+    w = Window.partitionBy(*key, "_bucket").orderBy("tsu")
+    inner = (
+        rows.select(*key, "tsu", F.lag("value").over(w).alias("before"), F.col("value").alias("after"))
+        .where(F.col("after") < F.col("before"))
+    )
+    ends = rows.groupBy(*key, "_bucket").agg(
+        F.min("tsu").alias("_first_t"), F.min_by("value", "tsu").alias("_first_v"), F.max_by("value", "tsu").alias("_last_v")
+    )
+    w2 = Window.partitionBy(*key).orderBy("_bucket")
+    edges = (
+        ends.select(*key, F.col("_first_t").alias("tsu"), F.lag("_last_v").over(w2).alias("before"), F.col("_first_v").alias("after"))
+        .where(F.col("after") < F.col("before"))
+    )
+    return inner.unionByName(edges)

@@ -75,10 +75,21 @@ def insert_new_keys(
 ) -> None:
     """Append the rows whose key is not in the table yet (each key once).
 
-    Running it again with the same input appends nothing.
+    Running it again with the same input appends nothing.  A table that does
+    not exist yet is created by the append itself (nothing to compare with).
+    With ``prune_on`` the input is read twice (its key range, then the
+    insert), so it is persisted for the call.
     """
-    ensure_table(spark, path, schema)
-    conform(new_keys_only(spark, df, path, key, prune_on), schema).write.mode("append").parquet(path)
+    if not table_exists(spark, path):
+        conform(df.dropDuplicates(list(key)), schema).write.mode("append").parquet(path)
+        return
+    if prune_on:
+        df = df.persist()
+    try:
+        conform(new_keys_only(spark, df, path, key, prune_on), schema).write.mode("append").parquet(path)
+    finally:
+        if prune_on:
+            df.unpersist()
 
 
 def write_clustered(df: DataFrame, path: str, column: str, files: int) -> None:

@@ -201,7 +201,6 @@ def load_connections(spark: SparkSession, logs: DataFrame, target_dir: str, reje
     gives the same table.
     """
     key = KEYS["connection_logs"]
-    L.ensure_table(spark, target_dir, CONNECTIONS_SCHEMA)
     if rejects_dir:
         bad = logs.where(C.any_null(key)).withColumn(
             "reason", F.when(F.col("date_log").isNull(), "null_date_log").otherwise("null_key")

@@ -570,3 +570,27 @@ SELECT id_etu_fk, CAST(count(*) AS BIGINT) AS connections,
        CAST(count(*) FILTER (WHERE prev IS NULL OR epoch_us(date_log) - epoch_us(prev) > 1800000000) AS BIGINT) AS sessions
 FROM l GROUP BY id_etu_fk
 """
+
+
+def course_label_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Course labels that differ only in case or surrounding spaces: likely duplicated catalogue entries.
+
+    One row per course whose normalised label (trimmed, lower case) is shared
+    with a course spelled differently; ``variants`` counts the distinct
+    spellings of that normalised label.
+    """
+    courses = read_table(spark, tables_dir, "courses").where(F.col("matiere").isNotNull())
+    norm = courses.withColumn("normalised", F.lower(F.trim("matiere")))
+    spellings = norm.groupBy("normalised").agg(F.count_distinct("matiere").alias("variants"))
+    return (
+        norm.join(spellings.where(F.col("variants") > 1), "normalised")
+        .select("id_cours", "matiere", "normalised", F.col("variants").cast("bigint"))
+    )
+
+
+COURSE_LABEL_VARIANTS_SQL = """
+WITH n AS (SELECT id_cours, matiere, lower(trim(matiere)) AS normalised FROM courses WHERE matiere IS NOT NULL),
+v AS (SELECT normalised, count(DISTINCT matiere) AS variants FROM n GROUP BY 1)
+SELECT n.id_cours, n.matiere, n.normalised, CAST(v.variants AS BIGINT) AS variants
+FROM n JOIN v USING (normalised) WHERE v.variants > 1
+"""

@@ -72,23 +72,26 @@ def response_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.response_outcomes(read_table(spark, tables_dir, "responses"))
 
 
-def append_documents_to(spark: SparkSession, responses: DataFrame, collection_dir: str) -> DataFrame:
+def land_documents(spark: SparkSession, responses: DataFrame, collection_dir: str) -> None:
     """Ingest ``responses`` and append their documents to the collection at ``collection_dir``.
 
     Ids are deterministic, so documents already stored (a rerun, a replayed
     batch, a request landed twice) are recognised by id and not appended
-    again.  Returns the documents of ``responses`` as stored.
+    again; only stored ids inside the new documents' id range are read.
     """
     docs = D.with_document_ids(D.ingest_payloads(responses))
     L.insert_new_keys(spark, docs, collection_dir, ["_id"], COLLECTION_SCHEMA, prune_on="_id")
-    stored = spark.read.parquet(collection_dir)
-    return stored.join(docs.select("_id"), "_id", "left_semi")
 
 
 def append_documents(spark: SparkSession, tables_dir: str, collection_dir: str | None = None) -> DataFrame:
-    """Append the documents of all responses to a collection folder, with arrival-ordered ids."""
+    """Append the documents of all responses to a collection folder, with arrival-ordered ids.
+
+    Returns the collection after the append (for a new folder: one row per
+    appended document).
+    """
     collection_dir = _out(spark, collection_dir, "collection")
-    return append_documents_to(spark, read_table(spark, tables_dir, "responses"), collection_dir)
+    land_documents(spark, read_table(spark, tables_dir, "responses"), collection_dir)
+    return spark.read.parquet(collection_dir)
 
 
 # ---------------------------------------------------------------------------

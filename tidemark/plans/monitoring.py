@@ -36,6 +36,7 @@ DISK_READ = "node_disk_read_bytes_total"
 DISK_WRITTEN = "node_disk_written_bytes_total"
 STMT_TIME = "pg_stat_statements_total_time"
 STMT_CALLS = "pg_stat_statements_calls"
+COUNTERS = [CPU, BLKS_HIT, BLKS_READ, XACT_COMMIT, XACT_ROLLBACK, DISK_READ, DISK_WRITTEN, "prometheus_http_requests_total"]
 
 PANELS = [
     "cpu_usage_pct", "memory_usage_pct", "active_connections", "cache_hit_ratio",
@@ -163,6 +164,18 @@ FROM d GROUP BY target, queryid, dbid
 """
 
 
+def counter_resets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every fall of a counter series below its previous sample: host restarts and counter resets.
+
+    Covers the metrics whose names end in ``_total`` and the database counters
+    (blocks and transactions), that is every counter the dashboard rates.
+    """
+    smp = samples(spark, tables_dir).where(F.col("metric").isin(COUNTERS))
+    rows = smp.select("metric", "labels", F.unix_micros("ts").alias("tsu"), "value")
+    out = CT.counter_resets(rows, ["metric", "labels"])
+    return out.select("metric", "labels", F.timestamp_micros("tsu").alias("ts"), "before", "after")
+
+
 def load_samples_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the labelled samples as a table partitioned by metric and UTC day.
 
@@ -180,17 +193,23 @@ def samples_with_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.ingest_samples(raw, targets, dedupe=False).withColumn("day", TS.utc_date_of_micros(F.unix_micros("ts")))
 
 
-def write_samples_table(df: DataFrame, out: str) -> None:
-    """Range-partition by (metric, day, labels), drop copies, write partitioned by metric and day.
+SAMPLE_TABLE_SPREAD = 64  # most writers one (metric, day) partition is split over
 
-    Range partitioning splits a (metric, day) holding most samples over as
-    many tasks as its size needs, keeps each task's rows to a narrow key range
-    (few output files per task, series stored contiguously), and already
-    clusters rows the way the copy removal needs, so both share one shuffle.
+
+def write_samples_table(df: DataFrame, out: str, spread: int = SAMPLE_TABLE_SPREAD) -> None:
+    """Shuffle by (metric, day, hash of the series), drop copies, write partitioned by metric and day.
+
+    The series hash splits a (metric, day) holding most samples over up to
+    ``spread`` tasks, while all copies of a sample still meet in one task, so
+    copy removal needs no shuffle of its own.  Without a fixed partition count,
+    adaptive execution merges small tasks, so small inputs still give few files.
     """
+    part = F.pmod(F.xxhash64("labels"), F.lit(spread)).alias("_spread")
     (
-        df.repartitionByRange("metric", "day", "labels")
-        .dropDuplicates(["metric", "day", "labels", "ts"])
+        df.withColumn("_spread", part)
+        .repartition("metric", "day", "_spread")
+        .dropDuplicates(["metric", "day", "_spread", "labels", "ts"])
+        .drop("_spread")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("metric", "day")
@@ -272,20 +291,19 @@ def panel_active_connections(smp: DataFrame) -> DataFrame:
     return points.groupBy("step").agg(F.sum("value").alias("value"))
 
 
-def _ratio_of_sums(rates: DataFrame, num: str, den_extra: str | None, den: str | None = None) -> DataFrame:
-    sums = rates.groupBy("step").agg(
-        F.sum(F.when(F.col("metric") == num, F.col("value"))).alias("_a"),
-        F.sum(F.when(F.col("metric") == (den_extra or den), F.col("value"))).alias("_b"),
-        F.count(F.when(F.col("metric") == num, 1)).alias("_na"),
-        F.count(F.when(F.col("metric") == (den_extra or den), 1)).alias("_nb"),
+def _sums_per_step(rates: DataFrame, a: str, b: str) -> DataFrame:
+    """Per step: the summed rates of metric ``a`` and of metric ``b``, where both have a series."""
+    return rates.groupBy("step").agg(
+        F.sum(F.when(F.col("metric") == a, F.col("value"))).alias("_a"),
+        F.sum(F.when(F.col("metric") == b, F.col("value"))).alias("_b"),
+        F.count(F.when(F.col("metric") == a, 1)).alias("_na"),
+        F.count(F.when(F.col("metric") == b, 1)).alias("_nb"),
     ).where((F.col("_na") > 0) & (F.col("_nb") > 0))
-    if den_extra:
-        return sums.select("step", F.try_divide(F.col("_a"), F.col("_a") + F.col("_b")).alias("value"))
-    return sums.select("step", F.try_divide(F.col("_a"), F.col("_b")).alias("value"))
 
 
 def panel_cache_hit_ratio(smp: DataFrame) -> DataFrame:
-    return _ratio_of_sums(_rates(smp, [BLKS_HIT, BLKS_READ], 300), BLKS_HIT, BLKS_READ)
+    sums = _sums_per_step(_rates(smp, [BLKS_HIT, BLKS_READ], 300), BLKS_HIT, BLKS_READ)
+    return sums.select("step", F.try_divide(F.col("_a"), F.col("_a") + F.col("_b")).alias("value"))
 
 
 def panel_transactions_per_sec(smp: DataFrame) -> DataFrame:
@@ -294,7 +312,8 @@ def panel_transactions_per_sec(smp: DataFrame) -> DataFrame:
 
 
 def panel_avg_query_time_ms(stm: DataFrame) -> DataFrame:
-    return _ratio_of_sums(_rates(stm, [STMT_TIME, STMT_CALLS], 300), STMT_TIME, None, STMT_CALLS)
+    sums = _sums_per_step(_rates(stm, [STMT_TIME, STMT_CALLS], 300), STMT_TIME, STMT_CALLS)
+    return sums.select("step", F.try_divide(F.col("_a"), F.col("_b")).alias("value"))
 
 
 def panel_disk_io_bytes_per_sec(smp: DataFrame) -> DataFrame:

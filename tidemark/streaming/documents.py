@@ -26,7 +26,7 @@ def start_document_landing(
     """
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        P.append_documents_to(batch.sparkSession, batch, collection_dir)
+        P.land_documents(batch.sparkSession, batch, collection_dir)
 
     writer = responses.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint_dir)
     return with_trigger(writer, interval).start()
