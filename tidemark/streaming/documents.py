@@ -36,12 +36,19 @@ def _collection(spark: SparkSession, collection_dir: str) -> DataFrame:
     return spark.read.parquet(collection_dir).select("_id", "request_id", "position", "doc")
 
 
-def stream_documents(spark: SparkSession, tables_dir: str, out_dir: str | None = None, interval: str | None = None) -> DataFrame:
-    """Land all polled responses as documents through a stream; returns the collection."""
+def stream_documents(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, interval: str = "1 second"
+) -> DataFrame:
+    """Land all polled responses as documents through a stream on a fixed trigger interval.
+
+    The query runs until the table is drained, then stops; returns the collection.
+    """
     work = out_dir or new_work_dir(spark, "document-stream")
     collection, checkpoint = os.path.join(work, "collection"), os.path.join(work, "checkpoint")
     responses = table_stream(spark, tables_dir, "responses")
-    run_until_drained(lambda: start_document_landing(responses, collection, checkpoint, interval))
+    run_until_drained(
+        lambda: start_document_landing(responses, collection, checkpoint, interval), stop_when_drained=bool(interval)
+    )
     return _collection(spark, collection)
 
 

@@ -18,15 +18,21 @@ def with_trigger(writer: DataStreamWriter, interval: str | None) -> DataStreamWr
     return writer.trigger(availableNow=True)
 
 
-def run_until_drained(start: Callable[[], StreamingQuery], retries: int = 3) -> None:
-    """Run a drain-and-stop query to the end, restarting it from its checkpoint after a failure.
-
-    A failed micro-batch is not lost: the restarted query replays it from the
-    checkpoint, and the sinks ignore what the failed attempt already wrote.
+def run_until_drained(start: Callable[[], StreamingQuery], retries: int = 3, stop_when_drained: bool = False) -> None:
+    """Run a query until its source is drained, restarting it from its checkpoint after a failure.
+
+    Drain-and-stop queries (``availableNow``) end by themselves; a query on a
+    fixed interval is stopped by ``stop_when_drained`` once everything
+    available has been processed.  A failed micro-batch is not lost: the
+    restarted query replays it from the checkpoint, and the sinks ignore what
+    the failed attempt already wrote.
     """
     for attempt in range(retries + 1):
         query = start()
         try:
+            if stop_when_drained:
+                query.processAllAvailable()
+                query.stop()
             query.awaitTermination()
             return
         except StreamingQueryException:
