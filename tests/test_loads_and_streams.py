@@ -186,3 +186,55 @@ def test_stream_metrics_ignores_only_rows_later_than_delay(spark, scratch):
     landed = spark.read.parquet(os.path.join(work, "landed"))
     assert landed.where(F.col("value") == 1000).count() == 0
     assert landed.where(F.col("value") == 7).count() == 1
+
+
+def test_position_load_restart_adds_nothing_twice(spark, sf001, scratch):
+    responses = spark.read.parquet(os.path.join(sf001, "responses.parquet"))
+    src = os.path.join(scratch, "src")
+    first, second = responses.randomSplit([0.5, 0.5], seed=11)
+    first.repartition(2).write.parquet(src + "/a")
+    stream = spark.readStream.schema(responses.schema).option("recursiveFileLookup", "true").parquet(src)
+    target, work, ck = (os.path.join(scratch, n) for n in ("positions", "batches", "ck"))
+    PD.copy_positions(spark, sf001, target)
+    SD.start_position_load(stream, target, work, ck).awaitTermination()
+    second.repartition(3).write.parquet(src + "/b")
+    responses.limit(40).write.parquet(src + "/c")  # requests landed again later
+    SD.start_position_load(stream, target, work, ck).awaitTermination()  # restart from the checkpoint
+    expected = SD.stream_position_load(spark, sf001, out_dir=os.path.join(scratch, "one-go"))
+    assert_same_rows(spark_rows(spark.read.parquet(target)), spark_rows(expected))
+
+
+def test_dashboard_stream_restart_equals_batch(spark, scratch):
+    from tidemark.plans import monitoring as M
+    from tidemark.streaming import metrics as SM
+
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    copy = os.path.join(scratch, "tables")
+    _in_table_order(spark, tables, "scrape_samples", copy, 4)
+    _in_table_order(spark, tables, "statement_snapshots", copy, 2)
+    targets = spark.read.parquet(os.path.join(tables, "scrape_targets.parquet"))
+    samples_dir, snaps_dir = os.path.join(copy, "scrape_samples.parquet"), os.path.join(copy, "statement_snapshots.parquet")
+    files = sorted(f for f in os.listdir(samples_dir) if f.endswith(".parquet"))
+    live = os.path.join(scratch, "live")
+    os.makedirs(live)
+
+    def link(name):  # expose one more sample file to the running source
+        os.symlink(os.path.join(samples_dir, name), os.path.join(live, name))
+
+    for name in files[:2]:
+        link(name)
+    schema = spark.read.parquet(samples_dir).schema
+    snaps = spark.readStream.schema(spark.read.parquet(snaps_dir).schema).parquet(snaps_dir)
+    work, ck = os.path.join(scratch, "work"), os.path.join(scratch, "ck")
+
+    def run():
+        series = SM.series_stream(spark.readStream.schema(schema).parquet(live), targets, snaps)
+        SM.start_dashboard_stream(series, work, ck).awaitTermination()
+
+    run()
+    for name in files[2:]:
+        link(name)
+    run()  # restart from the checkpoint with the rest of the samples
+    SM.flush(spark, work)
+    expected = M.postgres_overview_dashboard(spark, tables, out_dir=os.path.join(scratch, "batch"))
+    assert_same_rows(spark_rows(SM.dashboard_results(spark, work)), spark_rows(expected))
