@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import json as J
 from tidemark.functions import timestamps as T
 from tidemark.functions.formatting import pretty_size
+from tidemark.session import checkpoint_root
 
 MESSAGE_MAX_LENGTH = 255  # VARCHAR(255) of the typed table's message column
 LONG_MIN = -(1 << 63)
@@ -241,20 +242,30 @@ def field_profile(docs: DataFrame, body_col: str = "body") -> DataFrame:
     holds a (path, type) pair at most once and a plain count is a document count.
     """
     level = docs.select(F.explode(_as_map(J.parse(body_col))).alias("path", "value"))
-    levels = []
-    while True:
-        typed = level.select("path", "value", J.json_type(F.col("value")).alias("json_type"))
-        levels.append(typed.select("path", "json_type"))
-        objects = typed.where(F.col("json_type") == "object")
-        if objects.isEmpty():
-            break
-        level = objects.select(
-            F.col("path").alias("parent"), F.explode(_as_map(F.col("value"))).alias("key", "value")
-        ).select(F.concat_ws(".", "parent", "key").alias("path"), "value")
-    out = levels[0]
-    for more in levels[1:]:
-        out = out.unionByName(more)
-    return out.groupBy("path", "json_type").agg(F.count(F.lit(1)).cast("bigint").alias("documents"))
+    kept = []
+    try:
+        while True:
+            # each level is kept (memory, spilling to disk) so the next level and
+            # the final count read it instead of parsing the documents again
+            typed = level.select("path", "value", J.json_type(F.col("value")).alias("json_type")).persist()
+            kept.append(typed)
+            objects = typed.where(F.col("json_type") == "object")
+            if objects.isEmpty():
+                break
+            level = objects.select(
+                F.col("path").alias("parent"), F.explode(_as_map(F.col("value"))).alias("key", "value")
+            ).select(F.concat_ws(".", "parent", "key").alias("path"), "value")
+        out = kept[0].select("path", "json_type")
+        for more in kept[1:]:
+            out = out.unionByName(more.select("path", "json_type"))
+        counted = out.groupBy("path", "json_type").agg(F.count(F.lit(1)).cast("bigint").alias("documents"))
+        # one row per (path, type): written to the shared checkpoint folder so
+        # the cached levels can be released before the caller reads it
+        checkpoint_root(docs.sparkSession)
+        return counted.checkpoint(eager=True)
+    finally:
+        for df in kept:
+            df.unpersist()
 
 
 def profile_collection(docs: DataFrame, body_col: str = "body") -> DataFrame:
