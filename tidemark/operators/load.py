@@ -37,6 +37,25 @@ def ensure_table(spark: SparkSession, path: str, schema: StructType, drop: bool
     return spark.read.parquet(path)
 
 
+def write_once(df: DataFrame, path: str) -> bool:
+    """Write ``df`` to ``path`` unless a table is already there; True when written.
+
+    For outputs that are a pure function of their input (a replayed stream
+    batch), an existing result is the same result, so it is kept as it is:
+    nothing is ever overwritten or deleted.
+    """
+    if table_exists(spark_of(df), path):
+        return False
+    # append: a folder left without committed files by a crashed attempt is
+    # written into, not replaced
+    df.write.mode("append").parquet(path)
+    return True
+
+
+def spark_of(df: DataFrame) -> SparkSession:
+    return df.sparkSession
+
+
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Columns of ``schema``, in its order and types."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -10,6 +10,7 @@ a key with very many copies costs one counter, not one task.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -144,21 +145,24 @@ def build_course_tables(spark: SparkSession, tables_dir: str, out_dir: str | Non
     """Load the four raw tables into typed tables under ``out_dir`` and report per table.
 
     Each typed table is created when missing and replaced on a rerun (with
-    ``drop`` it is first replaced by an empty table).  Each table's checks run once: the classified rows are written to a staging
-    folder split by outcome, from which the typed table (a rerun replaces it)
+    ``drop`` it is first replaced by an empty table): these two replacements,
+    of the typed tables and of ``<out_dir>/rejects``, are the only writes that
+    overwrite.  Each table's checks run once: the classified rows are written
+    to a staging folder of this run (``<out_dir>/_staging/<run>``) split by
+    outcome, from which the typed table (a rerun replaces it)
     and ``<out_dir>/rejects`` (table, reason and the row as JSON) are written
     without recomputing any join.  Returns rows read, written and rejected per
     table, counted from the written tables.
     """
     out_dir = out_dir or new_work_dir(spark, "course-tables")
     rejects_path = os.path.join(out_dir, "rejects")
+    run_staging = os.path.join(out_dir, "_staging", uuid.uuid4().hex[:12])
     reports = []
     for i, (table, classified) in enumerate(classified_course_tables(spark, tables_dir).items()):
-        staging = os.path.join(out_dir, "_staging", table)
+        staging = os.path.join(run_staging, table)
         (
             classified.withColumn("_outcome", F.when(F.col("reason").isNull(), "kept").otherwise("rejected"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
+            .write.mode("errorifexists")
             .partitionBy("_outcome")
             .parquet(staging)
         )

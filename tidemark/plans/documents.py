@@ -240,7 +240,7 @@ def migrate(
     where: Column | str | None = None,
     limit: int = 0,
     drop: bool = False,
-    replace_outputs: bool = False,
+    reuse_outputs: bool = False,
 ) -> DataFrame:
     """Flatten, validate and insert documents (``_id``, ``body``) into the typed table.
 
@@ -251,8 +251,10 @@ def migrate(
     rejects, the insert and the counts all read one materialised result (no
     recomputation, and an executor loss does not change the counts).
 
-    With ``replace_outputs`` the staging and rejects folders are rewritten
-    (a replayed micro-batch); otherwise they must not exist yet.
+    With ``reuse_outputs`` (a replayed micro-batch) staging and rejects left
+    by an earlier attempt are kept and used as they are; otherwise they must
+    not exist yet.  The insert itself skips ids already in the table, so a
+    replay never inserts twice.
 
     Returns one row: rows_read, rows_rejected, rows_skipped, rows_inserted.
     """
@@ -270,15 +272,18 @@ def migrate(
         )
         .drop("_known_id", "_known")
     )
-    mode = "overwrite" if replace_outputs else "errorifexists"
-    staging = os.path.join(work_dir, "staging")
-    classified.write.mode(mode).parquet(staging)
+    staging, rejects = os.path.join(work_dir, "staging"), os.path.join(work_dir, "rejects")
+    if reuse_outputs:
+        L.write_once(classified, staging)
+    else:
+        classified.write.mode("errorifexists").parquet(staging)
     staged = spark.read.parquet(staging)
-    staged.where(F.col("status") == "rejected").select("id", "reason", "body").write.mode(mode).parquet(
-        os.path.join(work_dir, "rejects")
-    )
-    new_rows = staged.where(F.col("status") == "new").dropDuplicates(["id"])
-    L.conform(new_rows, POSITIONS_SCHEMA).write.mode("append").parquet(target_dir)
+    bad = staged.where(F.col("status") == "rejected").select("id", "reason", "body")
+    if reuse_outputs:
+        L.write_once(bad, rejects)
+    else:
+        bad.write.mode("errorifexists").parquet(rejects)
+    L.insert_new_keys(spark, staged.where(F.col("status") == "new"), target_dir, ["id"], POSITIONS_SCHEMA)
     return staged.agg(
         F.count(F.lit(1)).cast("bigint").alias("rows_read"),
         F.count(F.when(F.col("status") == "rejected", 1)).cast("bigint").alias("rows_rejected"),

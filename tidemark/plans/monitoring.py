@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import labels as LB
 from tidemark.functions import timestamps as TS
 from tidemark.operators import counters as CT
+from tidemark.operators import load as L
 from tidemark.operators import series as S
 from tidemark.session import new_work_dir
 from tidemark.sources import read_table
@@ -177,10 +178,11 @@ def counter_resets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_samples_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the labelled samples as a table partitioned by metric and UTC day.
+    """Add the labelled samples to a table partitioned by metric and UTC day.
 
-    Partitions are overwritten dynamically, so a rerun leaves the table
-    unchanged.  Returns samples written per (metric, day).
+    Samples already in the table are skipped, so a rerun over the same input
+    leaves the table and the counts unchanged.  Returns samples stored per
+    (metric, day).
     """
     out = out_dir or os.path.join(new_work_dir(spark, "samples"), "samples")
     write_samples_table(samples_with_day(spark, tables_dir), out)
@@ -197,24 +199,34 @@ SAMPLE_TABLE_SPREAD = 64  # most writers one (metric, day) partition is split ov
 
 
 def write_samples_table(df: DataFrame, out: str, spread: int = SAMPLE_TABLE_SPREAD) -> None:
-    """Shuffle by (metric, day, hash of the series), drop copies, write partitioned by metric and day.
+    """Shuffle by (metric, day, hash of the series), drop copies, append partitioned by metric and day.
 
     The series hash splits a (metric, day) holding most samples over up to
     ``spread`` tasks, while all copies of a sample still meet in one task, so
     copy removal needs no shuffle of its own.  Without a fixed partition count,
     adaptive execution merges small tasks, so small inputs still give few files.
+    When the table exists, samples already stored (read only for the days
+    being loaded) are left out, so nothing is written twice and nothing is
+    overwritten.
     """
     part = F.pmod(F.xxhash64("labels"), F.lit(spread)).alias("_spread")
-    (
+    rows = (
         df.withColumn("_spread", part)
         .repartition("metric", "day", "_spread")
         .dropDuplicates(["metric", "day", "_spread", "labels", "ts"])
         .drop("_spread")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("metric", "day")
-        .parquet(out)
     )
+    if L.table_exists(df.sparkSession, out):
+        lo, hi = df.agg(F.min("day").cast("string"), F.max("day").cast("string")).first()
+        if lo is None:
+            return
+        stored = (
+            df.sparkSession.read.parquet(out)
+            .where(F.col("day").between(F.lit(lo).cast("date"), F.lit(hi).cast("date")))
+            .select("metric", "day", "labels", "ts")
+        )
+        rows = rows.join(stored, ["metric", "day", "labels", "ts"], "left_anti")
+    rows.write.mode("append").partitionBy("metric", "day").parquet(out)
 
 
 # ---------------------------------------------------------------------------
@@ -400,14 +412,13 @@ def postgres_overview_dashboard(spark: SparkSession, tables_dir: str, out_dir: s
 
     Samples and statement series are landed once (partitioned by metric, so
     each panel reads only its metrics' partitions), then every panel is
-    evaluated in a single job whose result is written by panel.
+    evaluated in a single job whose result is written by panel.  ``out_dir``
+    must be a new folder: nothing is overwritten.
     """
     work = out_dir or new_work_dir(spark, "dashboard")
     smp_path, stm_path, out = (os.path.join(work, n) for n in ("samples", "statements", "panels"))
     write_samples_table(samples_with_day(spark, tables_dir), smp_path)
-    statements(spark, tables_dir).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
-        "metric"
-    ).parquet(stm_path)
+    statements(spark, tables_dir).write.mode("errorifexists").partitionBy("metric").parquet(stm_path)
     rows = dashboard_rows(spark.read.parquet(smp_path).drop("day"), spark.read.parquet(stm_path))
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("panel").parquet(out)
+    rows.write.mode("errorifexists").partitionBy("panel").parquet(out)
     return spark.read.parquet(out).select("panel", "labels", "step", "rank", "value")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions import timestamps as T
+from tidemark.operators.load import write_once
 from tidemark.session import new_work_dir
 from tidemark.sources import read_table, table_stream
 from tidemark.streaming.runner import run_until_drained, with_trigger
@@ -33,18 +34,13 @@ def hourly_counts(logs: DataFrame) -> DataFrame:
 def start_hourly_counts(logs: DataFrame, result_dir: str, checkpoint_dir: str, interval: str | None = None) -> StreamingQuery:
     """Start the counting query; each micro-batch's changed counts go to their own partition.
 
-    The partition ``batch_id=N`` is overwritten when batch N is replayed, so
-    the change log is written exactly once per batch.
+    The partition ``batch_id=N`` is written once: a replay of batch N after a
+    restart finds it in place (the same counts) and leaves it, so the change
+    log holds every batch exactly once.
     """
 
     def write_changes(changed: DataFrame, batch_id: int) -> None:
-        (
-            changed.withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(result_dir)
-        )
+        write_once(changed, os.path.join(result_dir, f"batch_id={batch_id}"))
 
     writer = hourly_counts(logs).writeStream.outputMode("update").foreachBatch(write_changes)
     return with_trigger(writer.option("checkpointLocation", checkpoint_dir), interval).start()

@@ -78,13 +78,14 @@ def start_position_load(
     """Load each micro-batch of responses into the typed table: ingest, flatten, validate, insert new ids.
 
     Rejected documents of batch N go to ``<work_dir>/batch=N/rejects``; a
-    replayed batch rewrites its own folder and skips the ids it inserted.
+    replayed batch reuses what its earlier attempt wrote and skips the ids it
+    inserted.
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         docs = D.with_document_ids(D.ingest_payloads(batch)).select("_id", F.col("doc").alias("body"))
-        P.migrate(spark, docs, target_dir, os.path.join(work_dir, f"batch={batch_id}"), replace_outputs=True)
+        P.migrate(spark, docs, target_dir, os.path.join(work_dir, f"batch={batch_id}"), reuse_outputs=True)
 
     writer = responses.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint_dir)
     return with_trigger(writer, interval).start()

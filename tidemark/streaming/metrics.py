@@ -8,8 +8,10 @@ tables have read a row more than ``delay`` later than t: any row still to come
 with a time at or before t would be later than ``delay`` and is ignored.
 Each batch then evaluates the panels for the steps that became final, from
 the landed rows of the last few minutes, and writes them to its own
-partition.  A replayed batch rewrites exactly its own partitions, so nothing
-is lost or counted twice; ``flush`` emits the remaining steps at the end.
+partition.  Every partition is written once and is a function of the batch
+and the progress before it, so a batch replayed after a restart finds its
+partitions in place and leaves them: nothing is lost, counted twice or
+overwritten.  ``flush`` emits the remaining steps at the end.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tidemark.functions.timestamps import MICROS
 from tidemark.operators import series as S
+from tidemark.operators.load import write_once
 from tidemark.plans import monitoring as M
 from tidemark.session import new_work_dir
 from tidemark.sources import read_table, table_stream
@@ -85,13 +88,7 @@ def _emit(spark: SparkSession, landed_dir: str, result_dir: str, part: str, afte
         rows = rows.where(us > F.lit(after))
     if upto is not None:
         rows = rows.where(us <= F.lit(upto))
-    (
-        rows.withColumn("part", F.lit(part))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("part")
-        .parquet(result_dir)
-    )
+    write_once(rows, os.path.join(result_dir, f"part={part}"))
 
 
 def start_dashboard_stream(
@@ -115,13 +112,7 @@ def start_dashboard_stream(
         batch = batch.persist()
         seen = {r.source: r.m for r in batch.groupBy("source").agg(F.max(F.unix_micros("ts")).alias("m")).collect()}
         if seen:
-            (
-                batch.withColumn("part", F.lit(part))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("part")
-                .parquet(landed_dir)
-            )
+            write_once(batch, os.path.join(landed_dir, f"part={part}"))
         batch.unpersist()
         s_max, t_max = _later(s_max, seen.get(SAMPLES)), _later(t_max, seen.get(SNAPSHOTS))
         new_emitted = emitted
@@ -132,7 +123,7 @@ def start_dashboard_stream(
                 _emit(spark, landed_dir, result_dir, part, emitted, upto)
                 new_emitted = upto
         progress = spark.createDataFrame([(batch_id, s_max, t_max, new_emitted)], PROGRESS_SCHEMA)
-        progress.write.mode("overwrite").parquet(os.path.join(progress_dir, f"part={part}"))
+        write_once(progress, os.path.join(progress_dir, f"part={part}"))
 
     writer = series.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
     return with_trigger(writer, interval).start()
