@@ -53,3 +53,18 @@ def test_epoch_seconds_to_wall_clock(spark, seconds):
             assert row.ts == dt.datetime(1970, 1, 1) + dt.timedelta(seconds=s)
         else:
             assert row.ts is None  # outside years 1-9999
+
+
+def test_single_label_lookup(spark):
+    # made-up label sets, including an escaped value that contains another pair's text
+    rows = [
+        ('cpu="0",instance="h:1",mode="idle"',),
+        ('a="x,mode=\\"idle\\"",mode="user"',),
+        ('a="1"',),
+        ("",),
+    ]
+    df = spark.createDataFrame(rows, "t string")
+    got = [r[0] for r in df.select(LB.label(F.col("t"), "mode")).collect()]
+    assert got == ["idle", "user", None, None]
+    text = df.select(LB.from_columns(b=F.lit('q"1'), a=F.lit(None).cast("string"))).first()[0]
+    assert text == 'a="",b="q\\"1"'

@@ -64,8 +64,14 @@ def _not_named(name: str):
 
 
 def label(text: Column, name: str) -> Column:
-    """One label's value from label text; NULL when the label is missing."""
-    return parse(text)[name]
+    """One label's value from label text; NULL when the label is missing.
+
+    A single anchored pattern: the pair must start the text or follow a
+    comma, and its value starts right after an unescaped quote, so text inside
+    another label's escaped value never matches.
+    """
+    pattern = rf'(^|,){name}="((?:[^"\\]|\\.)*)"'
+    return F.when(text.rlike(pattern), unescape_value(F.regexp_extract(text, pattern, 2)))
 
 
 def project(text: Column, names: list[str] | tuple[str, ...]) -> Column:
@@ -79,9 +85,16 @@ def project(text: Column, names: list[str] | tuple[str, ...]) -> Column:
 
 
 def from_columns(**cols: Column) -> Column:
-    """Label text from named columns (NULL values become empty text)."""
+    """Label text from named columns (NULL values become empty text).
+
+    The names are known here, so they are sorted once in Python and the text
+    is a plain concatenation: no map is built per row.
+    """
     if not cols:
         return F.lit("")
-    names = sorted(cols)
-    m = F.map_from_arrays(F.array(*[F.lit(n) for n in names]), F.array(*[F.coalesce(cols[n].cast("string"), F.lit("")) for n in names]))
-    return render(m)
+    names = sorted(cols, key=lambda n: n.encode())
+    pairs = [
+        F.concat(F.lit(f'{n}="'), escape_value(F.coalesce(cols[n].cast("string"), F.lit(""))), F.lit('"'))
+        for n in names
+    ]
+    return F.concat_ws(",", *pairs)

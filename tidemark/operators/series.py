@@ -111,10 +111,8 @@ def select_series(samples: DataFrame, metric: str | Sequence[str], **labels: str
     """Samples of one metric (or several) whose labels hold every given name=value."""
     metrics = [metric] if isinstance(metric, str) else list(metric)
     out = samples.where(F.col("metric").isin(metrics))
-    if labels:
-        m = LB.parse(F.col("labels"))
-        for name, value in labels.items():
-            out = out.where(m[name] == F.lit(value))
+    for name, value in labels.items():
+        out = out.where(LB.label(F.col("labels"), name) == F.lit(value))
     return out
 
 

@@ -269,43 +269,61 @@ def topk_series(spark: SparkSession, tables_dir: str, metric: str = BACKENDS, k:
 # Dashboard panels (functions of prepared samples and statement series)
 # ---------------------------------------------------------------------------
 
-def _rates(series: DataFrame, metrics: list[str], range_seconds: int) -> DataFrame:
-    return S.counter_rate(S.select_series(series, metrics), range_seconds)
+def rates_1m(smp: DataFrame) -> DataFrame:
+    """One-minute rates of the counters the CPU, transaction and disk panels read.
 
-
-def panel_cpu_usage_pct(smp: DataFrame) -> DataFrame:
+    Only the idle CPU series are rated (the CPU panel reads nothing else),
+    but the CPU steps still end at the latest sample of any CPU series.
+    """
+    others = [XACT_COMMIT, XACT_ROLLBACK, DISK_READ, DISK_WRITTEN]
     cpu = S.select_series(smp, CPU)
-    idle = cpu.where(LB.parse(F.col("labels"))["mode"] == "idle")
-    rates = S.counter_rate(idle, 60, bounds_from=cpu)
+    idle = cpu.where(LB.label(F.col("labels"), "mode") == "idle")
+    return S.counter_rate(
+        S.select_series(smp, others).unionByName(idle), 60, bounds_from=S.select_series(smp, [CPU, *others])
+    )
+
+
+def rates_5m(smp: DataFrame, stm: DataFrame) -> DataFrame:
+    """Five-minute rates of the buffer and statement counters."""
+    return S.counter_rate(
+        S.select_series(smp, [BLKS_HIT, BLKS_READ]).unionByName(S.select_series(stm, [STMT_TIME, STMT_CALLS])), 300
+    )
+
+
+def gauges_at_steps(smp: DataFrame) -> DataFrame:
+    """The memory and backend gauges as of every step."""
+    return S.sample_at_steps(S.select_series(smp, [MEM_TOTAL, MEM_AVAILABLE, BACKENDS]))
+
+
+def panel_cpu_usage_pct(r1m: DataFrame) -> DataFrame:
+    idle = r1m.where(F.col("metric") == CPU)
     return (
-        rates.groupBy(LB.parse(F.col("labels"))["instance"].alias("instance"), "step")
+        idle.groupBy(LB.label(F.col("labels"), "instance").alias("instance"), "step")
         .agg(((F.lit(1.0) - F.avg("value")) * 100).alias("value"))
     )
 
 
-def panel_memory_usage_pct(smp: DataFrame) -> DataFrame:
-    points = S.sample_at_steps(S.select_series(smp, [MEM_TOTAL, MEM_AVAILABLE]))
-    pair = points.groupBy("labels", "step").agg(
+def panel_memory_usage_pct(gauges: DataFrame) -> DataFrame:
+    pair = gauges.where(F.col("metric").isin(MEM_TOTAL, MEM_AVAILABLE)).groupBy("labels", "step").agg(
         F.max(F.when(F.col("metric") == MEM_TOTAL, F.col("value"))).alias("_t"),
         F.max(F.when(F.col("metric") == MEM_AVAILABLE, F.col("value"))).alias("_a"),
         F.count(F.when(F.col("metric") == MEM_TOTAL, 1)).alias("_nt"),
         F.count(F.when(F.col("metric") == MEM_AVAILABLE, 1)).alias("_na"),
     ).where((F.col("_nt") > 0) & (F.col("_na") > 0))
-    m = LB.parse(F.col("labels"))
+    lab = F.col("labels")
     return pair.select(
-        m["job"].alias("job"), m["instance"].alias("instance"), "step",
+        LB.label(lab, "job").alias("job"), LB.label(lab, "instance").alias("instance"), "step",
         (F.try_divide(F.col("_t") - F.col("_a"), F.col("_t")) * 100).alias("value"),
     )
 
 
-def panel_active_connections(smp: DataFrame) -> DataFrame:
-    points = S.sample_at_steps(S.select_series(smp, BACKENDS))
-    return points.groupBy("step").agg(F.sum("value").alias("value"))
+def panel_active_connections(gauges: DataFrame) -> DataFrame:
+    return gauges.where(F.col("metric") == BACKENDS).groupBy("step").agg(F.sum("value").alias("value"))
 
 
 def _sums_per_step(rates: DataFrame, a: str, b: str) -> DataFrame:
     """Per step: the summed rates of metric ``a`` and of metric ``b``, where both have a series."""
-    return rates.groupBy("step").agg(
+    return rates.where(F.col("metric").isin(a, b)).groupBy("step").agg(
         F.sum(F.when(F.col("metric") == a, F.col("value"))).alias("_a"),
         F.sum(F.when(F.col("metric") == b, F.col("value"))).alias("_b"),
         F.count(F.when(F.col("metric") == a, 1)).alias("_na"),
@@ -313,77 +331,98 @@ def _sums_per_step(rates: DataFrame, a: str, b: str) -> DataFrame:
     ).where((F.col("_na") > 0) & (F.col("_nb") > 0))
 
 
-def panel_cache_hit_ratio(smp: DataFrame) -> DataFrame:
-    sums = _sums_per_step(_rates(smp, [BLKS_HIT, BLKS_READ], 300), BLKS_HIT, BLKS_READ)
+def panel_cache_hit_ratio(r5m: DataFrame) -> DataFrame:
+    sums = _sums_per_step(r5m, BLKS_HIT, BLKS_READ)
     return sums.select("step", F.try_divide(F.col("_a"), F.col("_a") + F.col("_b")).alias("value"))
 
 
-def panel_transactions_per_sec(smp: DataFrame) -> DataFrame:
-    pairs = S.combine_series(_rates(smp, [XACT_COMMIT, XACT_ROLLBACK], 60), XACT_COMMIT, XACT_ROLLBACK, "+")
+def panel_transactions_per_sec(r1m: DataFrame) -> DataFrame:
+    pairs = S.combine_series(r1m, XACT_COMMIT, XACT_ROLLBACK, "+")
     return pairs.groupBy("step").agg(F.sum("value").alias("value"))
 
 
-def panel_avg_query_time_ms(stm: DataFrame) -> DataFrame:
-    sums = _sums_per_step(_rates(stm, [STMT_TIME, STMT_CALLS], 300), STMT_TIME, STMT_CALLS)
+def panel_avg_query_time_ms(r5m: DataFrame) -> DataFrame:
+    sums = _sums_per_step(r5m, STMT_TIME, STMT_CALLS)
     return sums.select("step", F.try_divide(F.col("_a"), F.col("_b")).alias("value"))
 
 
-def panel_disk_io_bytes_per_sec(smp: DataFrame) -> DataFrame:
-    pairs = S.combine_series(_rates(smp, [DISK_READ, DISK_WRITTEN], 60), DISK_READ, DISK_WRITTEN, "+")
-    m = LB.parse(F.col("labels"))
-    return pairs.select(m["job"].alias("job"), m["instance"].alias("instance"), m["device"].alias("device"), "step", "value")
+def panel_disk_io_bytes_per_sec(r1m: DataFrame) -> DataFrame:
+    pairs = S.combine_series(r1m, DISK_READ, DISK_WRITTEN, "+")
+    lab = F.col("labels")
+    return pairs.select(
+        LB.label(lab, "job").alias("job"), LB.label(lab, "instance").alias("instance"),
+        LB.label(lab, "device").alias("device"), "step", "value",
+    )
 
 
-def panel_top_queries_by_time(stm: DataFrame, k: int = 10) -> DataFrame:
-    rates = _rates(stm, [STMT_TIME], 300)
-    per_text = rates.groupBy(LB.parse(F.col("labels"))["query_text"].alias("query_text"), "step").agg(
-        F.sum("value").alias("value")
-    )
+def panel_top_queries_by_time(r5m: DataFrame, k: int = 10) -> DataFrame:
+    per_text = r5m.where(F.col("metric") == STMT_TIME).groupBy(
+        LB.label(F.col("labels"), "query_text").alias("query_text"), "step"
+    ).agg(F.sum("value").alias("value"))
     return S.topk_series(per_text, k, key="query_text").select("step", "rank", "query_text", "value")
 
 
 def cpu_usage_pct(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per instance and step: 100 x (1 - mean one-minute rate of idle CPU seconds)."""
-    return panel_cpu_usage_pct(samples(spark, tables_dir, False))
+    smp = samples(spark, tables_dir, False)
+    cpu = S.select_series(smp, CPU)
+    idle = cpu.where(LB.label(F.col("labels"), "mode") == "idle")
+    return panel_cpu_usage_pct(S.counter_rate(idle, 60, bounds_from=cpu))
 
 
 def memory_usage_pct(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per node and step: used memory as a percentage of total."""
-    return panel_memory_usage_pct(samples(spark, tables_dir, False))
+    smp = samples(spark, tables_dir, False)
+    return panel_memory_usage_pct(S.sample_at_steps(S.select_series(smp, [MEM_TOTAL, MEM_AVAILABLE])))
 
 
 def active_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per step: server backends summed over all databases and instances."""
-    return panel_active_connections(samples(spark, tables_dir, False))
+    smp = samples(spark, tables_dir, False)
+    return panel_active_connections(S.sample_at_steps(S.select_series(smp, BACKENDS)))
 
 
 def cache_hit_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per step: buffer hits over hits plus reads, from summed five-minute rates."""
-    return panel_cache_hit_ratio(samples(spark, tables_dir, False))
+    smp = samples(spark, tables_dir, False)
+    return panel_cache_hit_ratio(S.counter_rate(S.select_series(smp, [BLKS_HIT, BLKS_READ]), 300))
 
 
 def transactions_per_sec(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per step: commit plus rollback rates, added per series, then summed."""
-    return panel_transactions_per_sec(samples(spark, tables_dir, False))
+    smp = samples(spark, tables_dir, False)
+    return panel_transactions_per_sec(S.counter_rate(S.select_series(smp, [XACT_COMMIT, XACT_ROLLBACK]), 60))
 
 
 def avg_query_time_ms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per step: mean statement time, the ratio of summed five-minute rates of time and calls."""
-    return panel_avg_query_time_ms(statements(spark, tables_dir, False))
+    stm = statements(spark, tables_dir, False)
+    return panel_avg_query_time_ms(S.counter_rate(S.select_series(stm, [STMT_TIME, STMT_CALLS]), 300))
 
 
 def disk_io_bytes_per_sec(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per disk and step: bytes read plus written per second over one minute."""
-    return panel_disk_io_bytes_per_sec(samples(spark, tables_dir, False))
+    smp = samples(spark, tables_dir, False)
+    return panel_disk_io_bytes_per_sec(S.counter_rate(S.select_series(smp, [DISK_READ, DISK_WRITTEN]), 60))
 
 
 def top_queries_by_time(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Per step: the ten statement texts with the most time spent per second."""
-    return panel_top_queries_by_time(statements(spark, tables_dir, False), k)
+    stm = statements(spark, tables_dir, False)
+    return panel_top_queries_by_time(S.counter_rate(S.select_series(stm, STMT_TIME), 300), k)
 
 
 def dashboard_rows(smp: DataFrame, stm: DataFrame) -> DataFrame:
-    """All eight panels as (panel, labels, step, rank, value)."""
+    """All eight panels as (panel, labels, step, rank, value).
+
+    Three series evaluations serve every panel: one-minute rates, five-minute
+    rates and the gauges as of each step.
+    """
+    return panel_rows(rates_1m(smp), rates_5m(smp, stm), gauges_at_steps(smp))
+
+
+def panel_rows(r1m: DataFrame, r5m: DataFrame, gauges: DataFrame) -> DataFrame:
+    """All eight panels from the three series evaluations."""
     null_rank = F.lit(None).cast("int")
 
     def rows(name: str, df: DataFrame, label_cols: list[str], rank=None) -> DataFrame:
@@ -392,14 +431,14 @@ def dashboard_rows(smp: DataFrame, stm: DataFrame) -> DataFrame:
                          (rank if rank is not None else null_rank).alias("rank"), F.col("value").cast("double"))
 
     parts = [
-        rows("cpu_usage_pct", panel_cpu_usage_pct(smp), ["instance"]),
-        rows("memory_usage_pct", panel_memory_usage_pct(smp), ["job", "instance"]),
-        rows("active_connections", panel_active_connections(smp), []),
-        rows("cache_hit_ratio", panel_cache_hit_ratio(smp), []),
-        rows("transactions_per_sec", panel_transactions_per_sec(smp), []),
-        rows("avg_query_time_ms", panel_avg_query_time_ms(stm), []),
-        rows("disk_io_bytes_per_sec", panel_disk_io_bytes_per_sec(smp), ["job", "instance", "device"]),
-        rows("top_queries_by_time", panel_top_queries_by_time(stm), ["query_text"], F.col("rank")),
+        rows("cpu_usage_pct", panel_cpu_usage_pct(r1m), ["instance"]),
+        rows("memory_usage_pct", panel_memory_usage_pct(gauges), ["job", "instance"]),
+        rows("active_connections", panel_active_connections(gauges), []),
+        rows("cache_hit_ratio", panel_cache_hit_ratio(r5m), []),
+        rows("transactions_per_sec", panel_transactions_per_sec(r1m), []),
+        rows("avg_query_time_ms", panel_avg_query_time_ms(r5m), []),
+        rows("disk_io_bytes_per_sec", panel_disk_io_bytes_per_sec(r1m), ["job", "instance", "device"]),
+        rows("top_queries_by_time", panel_top_queries_by_time(r5m), ["query_text"], F.col("rank")),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -411,14 +450,21 @@ def postgres_overview_dashboard(spark: SparkSession, tables_dir: str, out_dir: s
     """Evaluate all eight panels over the whole history into one table partitioned by panel.
 
     Samples and statement series are landed once (partitioned by metric, so
-    each panel reads only its metrics' partitions), then every panel is
-    evaluated in a single job whose result is written by panel.  ``out_dir``
-    must be a new folder: nothing is overwritten.
+    each evaluation reads only its metrics' partitions); the three series
+    evaluations every panel derives from (one-minute rates, five-minute rates,
+    gauges at steps) are computed once each and stored; the panels are then
+    cheap aggregations of those, written by panel.  Each stored step also cuts
+    the lineage, so a lost executor recomputes one step.  ``out_dir`` must be
+    a new folder: nothing is overwritten.
     """
     work = out_dir or new_work_dir(spark, "dashboard")
-    smp_path, stm_path, out = (os.path.join(work, n) for n in ("samples", "statements", "panels"))
-    write_samples_table(samples_with_day(spark, tables_dir), smp_path)
-    statements(spark, tables_dir).write.mode("errorifexists").partitionBy("metric").parquet(stm_path)
-    rows = dashboard_rows(spark.read.parquet(smp_path).drop("day"), spark.read.parquet(stm_path))
-    rows.write.mode("errorifexists").partitionBy("panel").parquet(out)
-    return spark.read.parquet(out).select("panel", "labels", "step", "rank", "value")
+    path = {n: os.path.join(work, n) for n in ("samples", "statements", "rates_1m", "rates_5m", "gauges", "panels")}
+    write_samples_table(samples_with_day(spark, tables_dir), path["samples"])
+    statements(spark, tables_dir).write.mode("errorifexists").partitionBy("metric").parquet(path["statements"])
+    smp = spark.read.parquet(path["samples"]).drop("day")
+    stm = spark.read.parquet(path["statements"])
+    for name, df in (("rates_1m", rates_1m(smp)), ("rates_5m", rates_5m(smp, stm)), ("gauges", gauges_at_steps(smp))):
+        df.write.mode("errorifexists").partitionBy("metric").parquet(path[name])
+    r1m, r5m, gauges = (spark.read.parquet(path[n]) for n in ("rates_1m", "rates_5m", "gauges"))
+    panel_rows(r1m, r5m, gauges).write.mode("errorifexists").partitionBy("panel").parquet(path["panels"])
+    return spark.read.parquet(path["panels"]).select("panel", "labels", "step", "rank", "value")
