@@ -581,10 +581,13 @@ def course_label_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     courses = read_table(spark, tables_dir, "courses").where(F.col("matiere").isNotNull())
     norm = courses.withColumn("normalised", F.lower(F.trim("matiere")))
-    spellings = norm.groupBy("normalised").agg(F.count_distinct("matiere").alias("variants"))
+    # the catalogue is a small fixed table: one window per normalised label,
+    # holding that label's few spellings, replaces a count and a join
+    spellings = F.size(F.collect_set("matiere").over(Window.partitionBy("normalised")))
     return (
-        norm.join(spellings.where(F.col("variants") > 1), "normalised")
-        .select("id_cours", "matiere", "normalised", F.col("variants").cast("bigint"))
+        norm.withColumn("variants", spellings.cast("bigint"))
+        .where(F.col("variants") > 1)
+        .select("id_cours", "matiere", "normalised", "variants")
     )
 
 
