@@ -80,3 +80,10 @@ def test_sessions_across_bucket_edges(spark):
     df = spark.createDataFrame([("k", t * 1_000_000) for t in times], "k string, tsu long")
     row = sessions(df, "k", 100, bucket_seconds=60).collect()[0]
     assert (row.events, row.sessions) == (10, 5)
+
+
+def test_assign_serial_ignores_partitioning(spark, sf001):
+    one = spark_rows(Q.assign_serial(spark, sf001, partitions=1))
+    many = spark_rows(Q.assign_serial(spark, sf001, partitions=7))
+    assert sorted(one) == sorted(many)
+    assert sorted(s for _, s in one) == list(range(1, len(one) + 1))

@@ -106,3 +106,18 @@ def test_dashboard_is_union_of_panels(spark, sf001, scratch):
     counts = {r.panel: r["count"] for r in dash.groupBy("panel").count().collect()}
     for panel in Q.PANELS:
         assert counts.get(panel, 0) == getattr(Q, panel)(spark, sf001).count()
+
+
+def test_sample_table_rerun_keeps_every_file(spark, sf001, scratch):
+    import os
+
+    out = scratch + "/samples"
+    Q.load_samples_table(spark, sf001, out_dir=out)
+
+    def files():
+        return {os.path.join(r, f) for r, _, fs in os.walk(out) for f in fs if f.endswith(".parquet")}
+
+    before = files()
+    Q.load_samples_table(spark, sf001, out_dir=out)
+    assert before <= files()  # nothing removed or replaced
+    assert spark.read.parquet(out).count() == Q.ingest_samples(spark, sf001).count()
