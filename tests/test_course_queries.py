@@ -87,3 +87,15 @@ def test_assign_serial_ignores_partitioning(spark, sf001):
     many = spark_rows(Q.assign_serial(spark, sf001, partitions=7))
     assert sorted(one) == sorted(many)
     assert sorted(s for _, s in one) == list(range(1, len(one) + 1))
+
+
+def test_command_line_runs_a_query(spark, sf001, scratch):
+    from tidemark.__main__ import find_query, main
+
+    assert find_query("connections_per_course") is Q.connections_per_course
+    assert find_query("no_such_query") is None
+    assert find_query("read_table") is None  # a helper, not a query
+    out = scratch + "/result"
+    assert main(["connections_per_course", sf001, "--out", out]) == 0
+    _, expected = duckdb_rows(sf001, Q.CONNECTIONS_PER_COURSE_SQL)
+    assert_same_rows(spark_rows(spark.read.parquet(out)), expected)
