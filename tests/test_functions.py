@@ -68,3 +68,16 @@ def test_single_label_lookup(spark):
     assert got == ["idle", "user", None, None]
     text = df.select(LB.from_columns(b=F.lit('q"1'), a=F.lit(None).cast("string"))).first()[0]
     assert text == 'a="",b="q\\"1"'
+
+
+def test_wall_clock_conversions_ignore_the_session_zone(spark):
+    # a wall-clock time inside a daylight-saving gap of the session's zone
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        df = spark.createDataFrame([("2025-03-09 02:30:15.5",)], "s string").select(F.col("s").cast("timestamp_ntz").alias("ts"))
+        row = df.select(T.micros_from_ntz(F.col("ts")).alias("us"), T.ntz_from_micros(T.micros_from_ntz(F.col("ts"))).alias("back")).first()
+        assert row.us == 1741487415500000
+        assert row.back == dt.datetime(2025, 3, 9, 2, 30, 15, 500000)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -31,13 +31,28 @@ DIGITS_TEXT = r"^[+-]?[0-9]+$"
 
 
 def ntz_from_micros(us: Column) -> Column:
-    """Epoch microseconds to a UTC wall-clock TIMESTAMP_NTZ."""
-    return F.timestamp_add("MICROSECOND", us, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    """Epoch microseconds to a UTC wall-clock TIMESTAMP_NTZ.
+
+    Built from calendar fields (date, hour, minute, seconds with fraction), so
+    no session time zone, and no daylight-saving gap in one, can shift it.
+    """
+    day_start = us - F.pmod(us, F.lit(DAY_US))
+    tod = us - day_start
+    date = F.date_from_unix_date((day_start / F.lit(DAY_US)).cast("int"))
+    hours = (tod / F.lit(3_600 * MICROS)).cast("int")
+    minutes = F.pmod((tod / F.lit(60 * MICROS)).cast("bigint"), F.lit(60)).cast("int")
+    seconds = (F.pmod(tod, F.lit(60 * MICROS)).cast("decimal(20,0)") / F.lit(MICROS)).cast("decimal(8,6)")
+    return F.make_timestamp_ntz(F.year(date), F.month(date), F.dayofmonth(date), hours, minutes, seconds)
 
 
 def micros_from_ntz(ts: Column) -> Column:
-    """UTC wall-clock TIMESTAMP_NTZ to epoch microseconds."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+    """UTC wall-clock TIMESTAMP_NTZ to epoch microseconds, from its calendar fields (zone-free)."""
+    seconds = F.date_part(F.lit("SECOND"), ts)  # seconds of the minute with their fraction
+    return (
+        F.unix_date(F.to_date(ts)).cast("bigint") * F.lit(DAY_US)
+        + (F.hour(ts).cast("bigint") * 60 + F.minute(ts)) * F.lit(60 * MICROS)
+        + (seconds * F.lit(MICROS)).cast("bigint")
+    )
 
 
 def micros(ts: Column) -> Column:
