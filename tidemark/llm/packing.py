@@ -15,6 +15,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tidemark.llm.common import stored, tokenizer_file
 from tidemark.llm.tokens import word_encoder
@@ -105,7 +106,7 @@ def pack_pieces(
     """
     capacities = (max_tokens, max_documents or max_tokens, max_cost or float(max_tokens) ** 2)
     tasks = max(1, round(pieces.count() / PIECES_PER_TASK))
-    schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
+    schema = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
 
     def place(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["length", "doc_id", "piece"], ascending=[False, True, True], kind="stable")
