@@ -15,19 +15,18 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pyarrow as pa
+import pandas as pd
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from tidemark.llm.common import stored
 from tidemark.sources.tables import read_table
 
+TOXIC = 0.7  # texts that score at least this much are toxic
 MAX_LABELLED = 20_000  # labelled texts the model is fitted on at most, picked by a hash of their id
 MAX_CANDIDATES = 2_000
 LONGEST_STEM = 12
@@ -87,19 +86,15 @@ def clause_counter(stems: tuple[str, ...]):
     return count
 
 
-def _clauses(docs: DataFrame, stems: tuple[str, ...]) -> DataFrame:
-    """``docs`` (``doc_id``, ``text``, others) with the text replaced by ``clauses``, its counts by kind."""
-    kept = [f for f in docs.schema.fields if f.name != "text"]
+def clause_counts(text: Column, stems: tuple[str, ...]) -> Column:
+    """The text's number of clauses of each kind."""
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.pandas_udf("array<double>")
+    def counted(texts: pd.Series) -> pd.Series:
         count = clause_counter(stems)
-        for batch in batches:
-            counts = pa.array([count(t.as_py() or "") for t in batch.column("text")], pa.list_(pa.float64()))
-            columns = [batch.column(f.name) for f in kept]
-            yield pa.RecordBatch.from_arrays([*columns, counts], names=[*(f.name for f in kept), "clauses"])
+        return texts.map(lambda t: count(t or ""))
 
-    schema = StructType([*kept, StructField("clauses", ArrayType(DoubleType()))])
-    return docs.mapInArrow(counted, schema)
+    return counted(text)
 
 
 def _stems(labelled: DataFrame) -> tuple[str, ...]:
@@ -142,7 +137,7 @@ def _stems(labelled: DataFrame) -> tuple[str, ...]:
 def fit_grammar(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> Grammar:
     """Learn from ``labels`` (``doc_id``, ``toxic`` 0 or 1; other values are ignored) of ``docs``.
 
-    Without texts of both labels there are no stems and every text scores one half.
+    Without texts of both labels nothing can be learned: there are no stems and every text scores one half.
     """
     labels = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
     share = min(1.0, max_labelled / max(1, labels.count()))
@@ -152,24 +147,23 @@ def fit_grammar(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABE
     stems = _stems(labelled)
     if not stems:
         return Grammar(())
-    rows = _clauses(labelled, stems).select(array_to_vector(_scaled("clauses")).alias("features"), F.col("toxic").cast("double").alias("label"))
+    rows = labelled.select(
+        array_to_vector(_scaled(clause_counts(F.col("text"), stems))).alias("features"), F.col("toxic").cast("double").alias("label")
+    )
     fitted = LogisticRegression(regParam=1e-4, standardization=False, maxIter=100).fit(rows)
     return Grammar(stems, tuple(map(float, fitted.coefficients)), float(fitted.intercept))
 
 
-def _scaled(clauses: str) -> Column:
+def _scaled(clauses: Column) -> Column:
     """Counts on a scale where the first clause matters most."""
     return F.transform(clauses, lambda n: n / (n + 0.25))
 
 
-def score_toxicity(docs: DataFrame, grammar: Grammar) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1, higher is more toxic) of every row; null and empty texts hold no clause."""
-    scaled = _scaled("clauses")
-    total = F.lit(grammar.bias)
-    for kind, weight in enumerate(grammar.weights):
-        total = total + F.get(scaled, F.lit(kind)) * weight
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return _clauses(texts, grammar.stems).select("doc_id", (1 / (1 + F.exp(-total))).alias("score"))
+def toxicity(text: Column, grammar: Grammar) -> Column:
+    """A text's score, 0 to 1, higher for more toxic; null and empty texts hold no clause."""
+    weights = F.array(*map(F.lit, grammar.weights))
+    weighted = F.zip_with(_scaled(clause_counts(text, grammar.stems)), weights, lambda n, w: n * w)
+    return 1 / (1 + F.exp(-F.aggregate(weighted, F.lit(grammar.bias), lambda total, x: total + x)))
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -181,5 +175,5 @@ def toxicity_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document; labels of held-out documents are not used."""
     docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
     grammar = fit_grammar(docs, labels.where(~held_out()))
-    scores = score_toxicity(docs, grammar)
-    return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+    scores = docs.select("doc_id", held_out().alias("held_out"), toxicity(F.col("text"), grammar).alias("score"))
+    return scores.withColumn("predicted", (F.col("score") >= TOXIC).cast("int"))
