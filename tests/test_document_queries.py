@@ -134,7 +134,7 @@ def test_document_ids_sort_like_arrival(spark):
     by_key = sorted(out, key=lambda r: (r.fetched_at, r.request_id, r.position))
     assert by_id == by_key
     assert len({r._id for r in out}) == len(out)
-    assert all(len(r._id) == 37 for r in out)
+    assert all(len(r._id) == 40 for r in out)
 
 
 def test_append_documents_rerun_adds_nothing(spark, sf001, scratch):
@@ -320,3 +320,21 @@ def test_index_speedup_matches_sql(spark, request, which):
     tables = request.getfixturevalue(which)
     _, expected = duckdb_rows(tables, TQ.INDEX_SPEEDUP_SQL)
     assert_same_rows(spark_rows(TQ.index_speedup(spark, tables)), expected)
+
+
+def test_documents_keep_their_numbers_and_keys(spark):
+    # made-up responses; times before 1970 and after 2106
+    bodies = ['{"a": 1.0, "b": 123456789012345678901234567890123456789012345}', '[{"a":1,"a":2},{"x":"é{"}]', "[1]", '{"a":1} x', "{", '"{"']
+    times = [-(10**16), 5 * 10**15, 0, 1, 2, 3]
+    rows = spark.createDataFrame([(i, t, 200, b) for i, (t, b) in enumerate(zip(times, bodies))], "request_id long, us long, status int, body string")
+    rows = rows.withColumn("fetched_at", F.timestamp_micros("us"))
+    docs = D.with_document_ids(D.ingest_payloads(rows)).orderBy("_id").collect()
+    texts = [r.doc.replace(" ", "") for r in docs]
+    assert texts == [bodies[0].replace(" ", ""), '{"a":1,"a":2}', '{"x":"é{"}']
+
+
+def test_equal_values_have_equal_types(spark):
+    docs = spark.createDataFrame([(str(i), b) for i, b in enumerate(['{"t":7}', '{"t":7.0}', '{"t":"7"}', '{"t":true}', '{"t":null}', "{}", '{"t":"a "}'])], "_id string, body string")
+    found = {v: [r._id for r in D.filter_path_equal(docs, "t", v).orderBy("_id").collect()] for v in (7, "7", "a", "a ")}
+    assert found == {7: ["0", "1"], "7": ["2"], "a": [], "a ": ["6"]}
+    assert [r._id for r in D.filter_path_equal(docs, "t", True).collect()] == ["3"]

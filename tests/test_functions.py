@@ -46,8 +46,9 @@ def test_json_types_and_decimal_text(spark):
 @settings(max_examples=3, deadline=None)
 @given(st.lists(st.integers(min_value=-10**11, max_value=10**12), min_size=1, max_size=50))
 def test_epoch_seconds_to_wall_clock(spark, seconds):
-    df = spark.createDataFrame([(s,) for s in seconds], "s long")
-    got = df.select(T.normalize_timestamp(F.parse_json(F.col("s").cast("string"))).alias("ts")).collect()
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(seconds)], "i int, s long")
+    values = df.select("i", F.parse_json(F.col("s").cast("string")).alias("v"))
+    got = T.with_timestamp(values, "v", "ts").orderBy("i").collect()
     for s, row in zip(seconds, got):
         if -62_135_596_800 <= s <= 253_402_300_799:
             assert row.ts == dt.datetime(1970, 1, 1) + dt.timedelta(seconds=s)
@@ -55,6 +56,32 @@ def test_epoch_seconds_to_wall_clock(spark, seconds):
             assert row.ts is None  # outside years 1-9999
 
 
+def test_odd_timestamps_never_stop_a_job(spark):
+    # made-up values: out of range, very long, unusual but valid ISO 8601
+    day = dt.datetime(2025, 8, 26)
+    cases = {
+        "1e30": None, "1" * 31: None, f'"{"1" * 31}"': None, f'"{"9" * 36}"': None, "-1e30": None,
+        '"0001-01-01T00:00:00+05:00"': None, '"9999-12-31T23:30:00-05:00"': None,
+        '"2025-08-26T10:00"': day.replace(hour=10), '"2025-08-26T10:00:00+19:00"': dt.datetime(2025, 8, 25, 15),
+        '"2025-08-26 10:00:01.5Z"': day.replace(hour=10, second=1, microsecond=500000), '"2025-08-26"': day,
+        '"2025-08-26T10:00:00+24:00"': None, '"2025-13-26"': None, "true": dt.datetime(1970, 1, 1, 0, 0, 1), '"soon"': None,
+        "1754910576123": dt.datetime(2025, 8, 11, 11, 9, 36, 123000), "null": None, "[]": None,
+    }
+    df = spark.createDataFrame([(k,) for k in cases], "s string").withColumn("v", F.parse_json("s"))
+    assert {r.s: r.ts for r in T.with_timestamp(df, "v", "ts").collect()} == cases
+
+
+def test_labels_of_any_length_and_name(spark):
+    # made-up label sets
+    long = "x\\\"" * 50_000
+    rows = [(f'http.status="1",text="{long}"',), ('a=",mode=",b="x"',)]
+    df = spark.createDataFrame(rows, "t string").select("t", LB.label(F.col("t"), "text").alias("text"), LB.label(F.col("t"), "mode").alias("mode"), LB.parse(F.col("t")).alias("all"))
+    first, second = df.collect()
+    assert first.text == 'x\\"'.replace("\\\\", "\\") * 50_000 or len(first.text) == 100_000
+    assert first["all"]["http.status"] == "1" and first.mode is None
+    assert second.mode is None and second["all"] == {"a": ",mode=", "b": "x"}
+
+
 def test_single_label_lookup(spark):
     # made-up label sets, including an escaped value that contains another pair's text
     rows = [

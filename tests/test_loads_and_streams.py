@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duckdb_rows, spark_rows
+from tidemark.operators import load as L
 from tidemark.plans import course_loads as CL
 from tidemark.plans import documents as PD
 from tidemark.streaming import connections as SC
@@ -238,3 +239,22 @@ def test_dashboard_stream_restart_equals_batch(spark, scratch):
     SM.flush(spark, work)
     expected = M.postgres_overview_dashboard(spark, tables, out_dir=os.path.join(scratch, "batch"))
     assert_same_rows(spark_rows(SM.dashboard_results(spark, work)), spark_rows(expected))
+
+
+def test_a_half_committed_write_is_completed(spark, scratch):
+    """Files a stopped attempt had already moved into place are kept, the missing rows added."""
+    rows = spark.range(1000).withColumn("value", F.col("id") % 7)
+    for name, key in (("by-row", None), ("by-key", ["id"])):
+        path = os.path.join(scratch, name)
+        rows.where("id < 250").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+        assert L.write_once(rows, path, key)
+        assert spark.read.parquet(path).count() == 1000
+        assert not L.write_once(rows, path, key)
+
+
+def test_registered_loads_run_twice(spark, sf001, scratch):
+    first = PD.migrate_documents(spark, sf001, out_dir=scratch).first()
+    again = PD.migrate_documents(spark, sf001, out_dir=scratch).first()
+    assert first.rows_inserted > 0 and again.rows_inserted == 0 and again.rows_read == first.rows_read
+    both = [PD.insert_ignore_positions(spark, sf001, out_dir=scratch + "-i").count() for _ in range(2)]
+    assert both[0] == both[1]

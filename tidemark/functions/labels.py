@@ -10,12 +10,16 @@ single labels.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One pair of the text form: a label name, then a double-quoted value in which
-# a backslash escapes the next character.
-_PAIR = r'([a-zA-Z_][a-zA-Z0-9_]*)="((?:[^"\\]|\\.)*)"'
+# A quoted value: a backslash escapes the next character.  Nothing in it is ever
+# tried twice, so values of any length match without deep recursion.
+_VALUE = r'"((?s:[^"\\]*+(?:\\.[^"\\]*+)*+))"'
+# One pair, right after the one before it: any name up to the equals sign, then a value.
+_PAIR = rf'\G,?([^="]+)={_VALUE}'
 
 
 def escape_value(v: Column) -> Column:
@@ -66,11 +70,11 @@ def _not_named(name: str):
 def label(text: Column, name: str) -> Column:
     """One label's value from label text; NULL when the label is missing.
 
-    A single anchored pattern: the pair must start the text or follow a
-    comma, and its value starts right after an unescaped quote, so text inside
-    another label's escaped value never matches.
+    The pattern steps over whole pairs from the start of the text, so text
+    inside another label's value never matches.
     """
-    pattern = rf'(^|,){name}="((?:[^"\\]|\\.)*)"'
+    name = re.sub(r"([^\w])", r"\\\1", name)
+    pattern = rf'^(?:(?!{name}=)[^="]+={_VALUE},)*+{name}={_VALUE}'
     return F.when(text.rlike(pattern), unescape_value(F.regexp_extract(text, pattern, 2)))
 
 

@@ -8,7 +8,7 @@ epoch, which no session time zone can shift.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import json as J
@@ -25,24 +25,15 @@ MAX_US = 253_402_300_799_999_999
 # seconds and fraction, optional Z or +HH:MM offset after a time.
 ISO_TEXT = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
+    r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-]([01][0-9]|2[0-3]):[0-5][0-9])?)?$"
 )
 DIGITS_TEXT = r"^[+-]?[0-9]+$"
 
 
 def ntz_from_micros(us: Column) -> Column:
-    """Epoch microseconds to a UTC wall-clock TIMESTAMP_NTZ.
-
-    Built from calendar fields (date, hour, minute, seconds with fraction), so
-    no session time zone, and no daylight-saving gap in one, can shift it.
-    """
-    day_start = us - F.pmod(us, F.lit(DAY_US))
-    tod = us - day_start
-    date = F.date_from_unix_date((day_start / F.lit(DAY_US)).cast("int"))
-    hours = (tod / F.lit(3_600 * MICROS)).cast("int")
-    minutes = F.pmod((tod / F.lit(60 * MICROS)).cast("bigint"), F.lit(60)).cast("int")
-    seconds = (F.pmod(tod, F.lit(60 * MICROS)).cast("decimal(20,0)") / F.lit(MICROS)).cast("decimal(8,6)")
-    return F.make_timestamp_ntz(F.year(date), F.month(date), F.dayofmonth(date), hours, minutes, seconds)
+    """Epoch microseconds to a UTC wall-clock TIMESTAMP_NTZ: the epoch plus an interval, which no time zone can shift."""
+    seconds = (us.cast("decimal(20,0)") / F.lit(MICROS)).cast("decimal(18,6)")
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
 
 
 def micros_from_ntz(ts: Column) -> Column:
@@ -70,46 +61,53 @@ def utc_date_of_micros(us: Column) -> Column:
     return F.date_from_unix_date(F.floor(us / F.lit(DAY_US)).cast("int"))
 
 
+def _in_years_1_to_9999(us: Column) -> Column:
+    return F.when((us >= F.lit(MIN_US)) & (us <= F.lit(MAX_US)), us)
+
+
 def epoch_number_to_micros(n: Column) -> Column:
     """A number of epoch seconds, or epoch milliseconds when above 1e12, to microseconds.
 
-    ``n`` is DECIMAL(38, 6) so fractions are kept exactly to the microsecond.
-    Values outside years 1-9999 give NULL.
+    ``n`` is DECIMAL(38, 6), so fractions are kept exactly to the microsecond.  It is
+    known to be small enough before it is multiplied, so no number can overflow.
     """
-    us = F.when(n > F.lit(10**12), n * F.lit(1000)).otherwise(n * F.lit(MICROS))
-    us = F.round(us, 0)
-    ok = (us >= F.lit(MIN_US)) & (us <= F.lit(MAX_US))
-    return F.when(ok, us.cast("bigint"))
+    small = F.when(F.abs(n) < F.lit(10**15), n).try_cast("decimal(22,6)")
+    return F.round(F.when(small > F.lit(10**12), small * F.lit(1000)).otherwise(small * F.lit(MICROS)), 0).cast("bigint")
 
 
 def iso_text_to_micros(text: Column) -> Column:
     """ISO 8601 text to epoch microseconds; an offset is applied, no offset means UTC."""
-    s = F.regexp_replace(text, "T", " ")
-    s = F.when(F.length(s) == 10, F.concat(s, F.lit(" 00:00:00"))).otherwise(s)
-    has_offset = text.rlike(r"(Z|[+-][0-9]{2}:[0-9]{2})$")
-    with_zone = F.when(has_offset, F.regexp_replace(s, "Z$", "+00:00")).otherwise(F.concat(s, F.lit("+00:00")))
-    ts = with_zone.try_cast("timestamp")
-    return F.when(text.rlike(ISO_TEXT), F.unix_micros(ts))
+    offset = r"([+-])([0-9]{2}):([0-9]{2})$"
+    clock = F.regexp_replace(F.regexp_replace(F.substr(text, F.lit(12)), "(Z|[+-].*)$", ""), "^([0-9]{2}:[0-9]{2})$", "$1:00")
+    local = F.concat_ws(" ", F.substr(text, F.lit(1), F.lit(10)), F.when(clock != "", clock)).try_cast("timestamp_ntz")
+    minutes = F.regexp_extract(text, offset, 2).try_cast("int") * 60 + F.regexp_extract(text, offset, 3).try_cast("int")
+    minutes = F.when(F.regexp_extract(text, offset, 1) == "-", -minutes).otherwise(minutes)
+    has_offset = (F.length(text) > 10) & text.rlike(offset)
+    shift = F.when(has_offset, minutes.cast("bigint") * F.lit(60 * MICROS)).otherwise(F.lit(0))
+    return F.when(text.rlike(ISO_TEXT), micros_from_ntz(local) - shift)
 
 
-def normalize_timestamp(v: Column) -> Column:
-    """A document's ``timestamp`` value (VARIANT) to a UTC TIMESTAMP_NTZ.
+def with_timestamp(rows: DataFrame, value: str, name: str = "timestamp") -> DataFrame:
+    """``rows`` with a document's ``timestamp`` value (VARIANT) as a UTC TIMESTAMP_NTZ called ``name``.
 
     * a JSON number above 1e12 is epoch milliseconds, any other number epoch
       seconds, fractions kept to the microsecond; true is 1 and false 0;
     * a string of an optional sign and digits follows the number rule;
     * any other string is read as ISO 8601 or gives NULL;
     * results outside years 1-9999 and every other value give NULL.
+
+    Each step is a projection of its own, so no value is worked out twice.
     """
-    t = J.json_type(v)
-    text = F.try_variant_get(v, "$", "string")
-    number = F.try_variant_get(v, "$", "decimal(38,6)")
-    boolean = F.try_variant_get(v, "$", "boolean").cast("int").cast("decimal(38,6)")
-    digits = text.try_cast("decimal(38,0)").cast("decimal(38,6)")
-    us = (
-        F.when(t == "number", epoch_number_to_micros(number))
-        .when(t == "boolean", epoch_number_to_micros(boolean))
-        .when((t == "string") & text.rlike(DIGITS_TEXT), epoch_number_to_micros(digits))
-        .when(t == "string", iso_text_to_micros(text))
+    v, text = F.col(value), F.col("_ts_text")
+    kind = rows.select("*", J.json_type(v).alias("_ts_type"), F.try_variant_get(v, "$", "string").alias("_ts_text"))
+    number = (
+        F.when(F.col("_ts_type") == "number", F.try_variant_get(v, "$", "decimal(38,6)"))
+        .when(F.col("_ts_type") == "boolean", F.try_variant_get(v, "$", "boolean").cast("int").cast("decimal(38,6)"))
+        .when((F.col("_ts_type") == "string") & text.rlike(DIGITS_TEXT), text.try_cast("decimal(38,6)"))
     )
-    return F.when(us.isNotNull(), ntz_from_micros(us))
+    numbers = kind.select("*", number.alias("_ts_number"))
+    iso = F.when((F.col("_ts_type") == "string") & ~text.rlike(DIGITS_TEXT), iso_text_to_micros(text))
+    micro = numbers.select("*", F.coalesce(epoch_number_to_micros(F.col("_ts_number")), iso).alias("_ts_us"))
+    valid = micro.select("*", _in_years_1_to_9999(F.col("_ts_us")).alias("_ts_valid"))
+    stamped = valid.withColumn(name, ntz_from_micros(F.col("_ts_valid")))
+    return stamped.drop("_ts_type", "_ts_text", "_ts_number", "_ts_us", "_ts_valid")

@@ -31,28 +31,37 @@ def _elements(v: Column) -> Column:
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Adds ``outcome`` and ``_docs``, the array of documents the response yields.
 
-    The body is parsed once per row (a separate projection), then classified.
+    Documents are taken from the body as they are written there, so numbers
+    keep their digits and form and repeated keys stay.  The parser for types
+    refuses an object with a repeated key; such a body is judged by its text.
     """
-    parsed = responses.withColumn("_v", J.parse("body"))
-    v = F.col("_v")
-    t = J.json_type(v)
-    arr = _elements(v)
-    all_objects = F.forall(arr, lambda x: J.json_type(x) == "object")
+    wrapped = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), "array<string>")
+    parsed = responses.withColumn("_v", J.parse("body")).withColumn("_values", wrapped)
+    valid = F.size("_values") == 1  # one value and nothing after it
+    parsed = parsed.withColumn("_whole", F.when(valid, F.get("_values", F.lit(0))))
+    is_array = F.col("_whole").startswith("[")
+    parsed = parsed.withColumn("_parts", F.when(is_array, F.from_json("_whole", "array<string>")))
+    start = F.when(is_array, "array").when(F.col("_whole").startswith("{"), "object")
+    parsed = parsed.withColumn("_type", F.when(valid, F.coalesce(J.json_type(F.col("_v")), start)))
+    v, t, arr = F.col("_v"), F.col("_type"), F.col("_parts")
+    all_objects = F.when(v.isNotNull(), F.forall(_elements(v), lambda x: J.json_type(x) == "object")).otherwise(
+        F.forall(arr, lambda x: x.startswith("{"))
+    )
     outcome = (
         F.when(F.col("status") >= 400, "http_error")
         .when(F.col("body").isNull(), "no_body")
-        .when(v.isNull(), "invalid_json")
+        .when(t.isNull(), "invalid_json")
         .when((t == "array") & (F.size(arr) == 0), "empty_array")
         .when((t == "array") & all_objects, "array")
         .when(t == "object", "object")
         .otherwise("other_json")
     )
     docs = (
-        F.when(F.col("outcome") == "object", F.array(v))
-        .when(F.col("outcome") == "array", _elements(v))
-        .otherwise(F.array().cast("array<variant>"))
+        F.when(F.col("outcome") == "object", F.array("_whole"))
+        .when(F.col("outcome") == "array", arr)
+        .otherwise(F.array().cast("array<string>"))
     )
-    return parsed.withColumn("outcome", outcome).withColumn("_docs", docs).drop("_v")
+    return parsed.withColumn("outcome", outcome).withColumn("_docs", docs).drop("_v", "_values", "_whole", "_parts", "_type")
 
 
 def ingest_payloads(responses: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -70,7 +79,7 @@ def ingest_payloads(responses: DataFrame, dedupe: bool = True) -> DataFrame:
     docs = classified.select(
         "request_id", "fetched_at", F.posexplode("_docs").alias("position", "_doc")
     ).select(
-        "request_id", "fetched_at", F.col("position").cast("int"), F.to_json("_doc").alias("doc")
+        "request_id", "fetched_at", F.col("position").cast("int"), F.col("_doc").alias("doc")
     )
     return docs.distinct() if dedupe else docs
 
@@ -93,22 +102,19 @@ def response_outcomes(responses: DataFrame) -> DataFrame:
 def document_id(fetched_at: Column, request_id: Column, position: Column) -> Column:
     """A deterministic, arrival-ordered id for a document.
 
-    Hex fields, fixed width, lower case: 8 digits of epoch seconds (as the
-    collection's own 24-digit ids begin), 5 of the microseconds within the
-    second, 16 of the request id (sign bit flipped so negative ids sort first)
-    and 8 of the position.  Code-point order of the 37-digit text is the order
-    of (fetched_at, request_id, position); its length keeps it apart from the
-    collection's 24-digit ids.  Times must lie in 1970-2106, the range of the
-    8-digit seconds field.
+    Hex fields, fixed width, lower case: 16 digits of epoch microseconds and 16
+    of the request id (sign bits flipped, so negative values sort first) and 8
+    of the position.  Code-point order of the 40-digit text is the order of
+    (fetched_at, request_id, position) for any time; its length keeps it apart
+    from the collection's 24-digit ids.
     """
-    us = F.unix_micros(fetched_at)
-    secs = F.floor(us / F.lit(T.MICROS))
-    frac = us - secs * F.lit(T.MICROS)
+    def ordered(value: Column) -> Column:
+        return F.lpad(F.hex(value.bitwiseXOR(F.lit(LONG_MIN))), 16, "0")
+
     return F.lower(
         F.concat(
-            F.lpad(F.hex(secs), 8, "0"),
-            F.lpad(F.hex(frac), 5, "0"),
-            F.lpad(F.hex(request_id.cast("bigint").bitwiseXOR(F.lit(LONG_MIN))), 16, "0"),
+            ordered(F.unix_micros(fetched_at)),
+            ordered(request_id.cast("bigint")),
             F.lpad(F.hex(position.cast("bigint")), 8, "0"),
         )
     )
@@ -132,7 +138,7 @@ def flatten_positions(docs: DataFrame, id_col: str = "_id", body_col: str = "bod
     """Position documents to (id, message, timestamp, lattitude, longitude, error).
 
     * message: the string at ``message``, else NULL;
-    * timestamp: ``normalize_timestamp`` of the ``timestamp`` field;
+    * timestamp: the ``timestamp`` field by the rules of ``with_timestamp``;
     * coordinates from ``iss_position.latitude`` / ``.longitude``: a missing
       object or field gives 0.0, a number or decimal text its value;
     * error: ``bad_position`` when ``iss_position`` is null or not an object,
@@ -153,6 +159,7 @@ def flatten_positions(docs: DataFrame, id_col: str = "_id", body_col: str = "bod
         J.get(F.col("_v"), "iss_position.longitude").alias("_lon"),
         *keep,
     )
+    fields = T.with_timestamp(fields, "_timestamp", "_time")
     pos = F.col("_pos")
     pos_missing = pos.isNull()
     bad_position = pos.isNotNull() & (J.json_type(pos) != "object")
@@ -170,7 +177,7 @@ def flatten_positions(docs: DataFrame, id_col: str = "_id", body_col: str = "bod
     return fields.select(
         "id",
         J.as_string(F.col("_message")).alias("message"),
-        T.normalize_timestamp(F.col("_timestamp")).alias("timestamp"),
+        F.col("_time").alias("timestamp"),
         F.when(error.isNull(), lat).alias("lattitude"),
         F.when(error.isNull(), lon).alias("longitude"),
         error.alias("error"),
@@ -202,6 +209,21 @@ def filter_path(docs: DataFrame, path: str, threshold: float = 0, body_col: str
     return docs.where(value > F.lit(threshold))
 
 
+def filter_path_equal(docs: DataFrame, path: str, value: str | bool | float, body_col: str = "body") -> DataFrame:
+    """Documents whose value at ``path`` has the JSON type of ``value`` and equals it.
+
+    Text is compared character by character, numbers by value.  Missing, null, object and array values never match.
+    """
+    raw = J.get(J.parse(body_col), path)
+    if isinstance(value, bool):
+        kind, same = "boolean", F.try_variant_get(raw, "$", "boolean") == F.lit(value)
+    elif isinstance(value, str):
+        kind, same = "string", F.encode(J.as_string(raw), "UTF-8") == F.encode(F.lit(value), "UTF-8")
+    else:
+        kind, same = "number", J.as_double(raw) == F.lit(float(value))
+    return docs.where((J.json_type(raw) == kind) & same)
+
+
 def count_and_avg_path(docs: DataFrame, path: str, body_col: str = "body", avg_name: str = "avg_lattitude") -> DataFrame:
     """Document count (all documents) and mean of the JSON numbers at ``path``."""
     value = J.as_double(J.get(J.parse(body_col), path))

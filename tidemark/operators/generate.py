@@ -97,14 +97,11 @@ def generate_students(
     )
 
 
-def generate_courses(spark: SparkSession, subjects: list[str] | None = None, levels: int = 20, limit: int = 1000) -> DataFrame:
-    """One course per (level, subject): id ``(level - 1) * subjects + position``, label ``<subject> <level>``.
-
-    ``limit`` caps the catalogue size (it never binds for 45 x 20 courses).
-    """
+def generate_courses(spark: SparkSession, subjects: list[str] | None = None, levels: int = 20) -> DataFrame:
+    """One course per (level, subject): id ``(level - 1) * subjects + position``, label ``<subject> <level>``."""
     subjects = subjects or SUBJECTS
     k = len(subjects)
-    ids = generate_series(spark, 1, min(k * levels, limit), 1)
+    ids = generate_series(spark, 1, k * levels, 1)
     position = F.pmod(F.col("id") - 1, F.lit(k)) + 1
     level = F.floor((F.col("id") - 1) / F.lit(k)) + 1
     return ids.select(

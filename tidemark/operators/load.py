@@ -1,15 +1,16 @@
 """Typed tables on Parquet folders: create, insert new keys, lay out for range filters.
 
 Parquet has no MERGE, so an idempotent load is an anti join against the keys
-already stored followed by an append.  Spark's file commit protocol makes each
-append all-or-nothing, so a job that dies mid-write leaves the table as it was
-and a rerun inserts exactly the keys still missing.  A single writer per
-table is assumed.
+already stored followed by an append.  Spark moves finished files into place one by
+one, so a job that dies while it commits can leave some of its rows; a rerun
+inserts exactly those still missing.  A single writer per table is assumed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -20,11 +21,20 @@ from tidemark.functions.formatting import pretty_size
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a table; only a missing path or a folder without data files counts as none."""
     try:
         spark.read.parquet(path).schema
         return True
-    except AnalysisException:
-        return False
+    except AnalysisException as error:
+        if (error.getCondition() or "").split(".")[0] in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+
+
+def write_finished(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` has come to its end: Spark then leaves a ``_SUCCESS`` file."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
 
 
 def ensure_table(spark: SparkSession, path: str, schema: StructType, drop: bool = False) -> DataFrame:
@@ -37,25 +47,28 @@ def ensure_table(spark: SparkSession, path: str, schema: StructType, drop: bool
     return spark.read.parquet(path)
 
 
-def write_once(df: DataFrame, path: str) -> bool:
-    """Write ``df`` to ``path`` unless a table is already there; True when written.
+def write_once(df: DataFrame, path: str, key: Sequence[str] | None = None) -> bool:
+    """Write ``df`` to ``path`` unless that was done before; True when written.
 
     For outputs that are a pure function of their input (a replayed stream
-    batch), an existing result is the same result, so it is kept as it is:
-    nothing is ever overwritten or deleted.
+    batch).  If an earlier attempt stopped while its files were moved into
+    place, the rows it left are kept and the others added: those whose ``key`` is
+    missing, or without a key those that differ in any column.
     """
-    if table_exists(spark_of(df), path):
+    spark = df.sparkSession
+    if write_finished(spark, path):
         return False
-    # append: a folder left without committed files by a crashed attempt is
-    # written into, not replaced
+    if table_exists(spark, path):
+        left = conform(spark.read.parquet(path), df.schema)
+        if key:
+            same = [df[k].eqNullSafe(left[k]) for k in key]
+            df = df.join(left, reduce(and_, same), "left_anti")
+        else:
+            df = df.exceptAll(left)
     df.write.mode("append").parquet(path)
     return True
 
 
-def spark_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession
-
-
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Columns of ``schema``, in its order and types."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
@@ -111,16 +124,18 @@ def insert_new_keys(
             df.unpersist()
 
 
-def write_clustered(df: DataFrame, path: str, column: str, files: int) -> None:
-    """Write ``df`` range-partitioned and sorted on ``column``.
+def write_clustered(df: DataFrame, path: str, *columns: str, files: int | None = None) -> None:
+    """Write ``df`` range-partitioned and sorted on ``columns``.
 
-    Each output file then covers a narrow, non-overlapping range of
-    ``column``, so Parquet min/max statistics let a range filter skip whole
-    files and row groups.  Rows and values are unchanged.
+    Each output file then covers a narrow range of the first column, so
+    Parquet min/max statistics let a range filter skip whole files and row
+    groups.  Further columns split a frequent value of the first over several
+    files; how many files there are follows from the size unless ``files`` says it.  Rows and values are unchanged.
     """
+    order = [F.col(c).asc_nulls_first() for c in columns]
     (
-        df.repartitionByRange(files, F.col(column).asc_nulls_first())
-        .sortWithinPartitions(F.col(column).asc_nulls_first())
+        (df.repartitionByRange(files, *order) if files else df.repartitionByRange(*order))
+        .sortWithinPartitions(*order)
         .write.mode("errorifexists")
         .parquet(path)
     )
@@ -136,8 +151,3 @@ def profile_stored_table(spark: SparkSession, path: str) -> DataFrame:
         F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("row_count"),
         F.coalesce(F.sum("size"), F.lit(0)).cast("bigint").alias("size_bytes"),
     ).withColumn("size_pretty", pretty_size(F.col("size_bytes")))
-
-
-def append_rows(df: DataFrame, path: str, schema: StructType | None = None) -> None:
-    """Append a query result to a table; with ``schema`` the columns are conformed first."""
-    (conform(df, schema) if schema is not None else df).write.mode("append").parquet(path)

@@ -82,6 +82,9 @@ def _rejects(df: DataFrame, table: str) -> DataFrame:
     return df.select(F.lit(table).alias("table_name"), "reason", F.to_json(F.struct(*cols)).alias("row"))
 
 
+COPIES_AT_ONCE = 10_000  # longest array made when a row's copies are written out again
+
+
 def _mark_duplicates(df: DataFrame, key: list[str], rest: list[str]) -> DataFrame:
     """Every row of ``df`` with ``reason``: NULL for one kept row per key, 'duplicate_key' for the others.
 
@@ -99,7 +102,9 @@ def _mark_duplicates(df: DataFrame, key: list[str], rest: list[str]) -> DataFram
         )
     else:
         rows = distinct.withColumn("_pos", F.lit(0))
-    copies = rows.select(*cols, "_pos", F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_copy"))
+    copies = rows.select(*cols, "_pos", "_n", F.explode(F.sequence(F.lit(0), F.col("_n") - 1, F.lit(COPIES_AT_ONCE))).alias("_from"))
+    last = F.least(F.col("_from") + COPIES_AT_ONCE, F.col("_n"))
+    copies = copies.select(*cols, "_pos", F.explode(F.sequence(F.col("_from") + 1, last)).alias("_copy"))
     kept = (F.col("_pos") == 0) & (F.col("_copy") == 1)
     return copies.select(*cols, F.when(kept, F.lit(None).cast("string")).otherwise(F.lit("duplicate_key")).alias("reason"))
 

@@ -9,6 +9,7 @@ functions; nothing is parsed in Python.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -94,6 +95,16 @@ def append_documents(spark: SparkSession, tables_dir: str, collection_dir: str |
     return spark.read.parquet(collection_dir)
 
 
+def document_ids_lookup(spark: SparkSession, tables_dir: str, ids: list[str] | None = None) -> DataFrame:
+    """Landed document ids with the request, fetch time and position they came from; only ``ids`` if given."""
+    docs = D.ingest_payloads(read_table(spark, tables_dir, "responses"))
+    found = docs.select(
+        D.document_id(F.col("fetched_at"), F.col("request_id"), F.col("position")).alias("_id"),
+        "request_id", "fetched_at", "position",
+    )
+    return found if ids is None else found.where(F.col("_id").isin(list(ids)))
+
+
 # ---------------------------------------------------------------------------
 # The stored collection
 # ---------------------------------------------------------------------------
@@ -149,6 +160,11 @@ def filter_docs_latitude(spark: SparkSession, tables_dir: str, path: str = BENCH
     return D.filter_path(docs, path, threshold)
 
 
+def filter_docs_equal(spark: SparkSession, tables_dir: str, path: str = "type", value: str | bool | float = "position") -> DataFrame:
+    """Documents whose value at ``path`` equals ``value``, type included."""
+    return D.filter_path_equal(read_table(spark, tables_dir, "position_docs").select("_id", "body"), path, value)
+
+
 def count_and_avg_docs(spark: SparkSession, tables_dir: str, path: str = BENCHMARK_PATH) -> DataFrame:
     """Document count and mean of the JSON numbers at ``path``."""
     return D.count_and_avg_path(read_table(spark, tables_dir, "position_docs"), path)
@@ -214,7 +230,7 @@ def profile_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cluster_positions_by_latitude(
-    spark: SparkSession, tables_dir: str, threshold: float = 0, out_dir: str | None = None, files: int = 8
+    spark: SparkSession, tables_dir: str, threshold: float = 0, out_dir: str | None = None, files: int | None = None
 ) -> DataFrame:
     """Rewrite the typed table clustered on lattitude, then run the benchmark filter on the copy.
 
@@ -223,7 +239,7 @@ def cluster_positions_by_latitude(
     the threshold.  The result equals the filter on the original table.
     """
     out = os.path.join(_out(spark, out_dir, "positions-clustered"), "positions")
-    L.write_clustered(read_table(spark, tables_dir, "positions"), out, "lattitude", files)
+    L.write_clustered(read_table(spark, tables_dir, "positions"), out, "lattitude", "id", files=files)
     clustered = spark.read.parquet(out).select("lattitude", "longitude", "timestamp")
     return R.filter_greater(clustered, "lattitude", threshold)
 
@@ -296,7 +312,13 @@ def migrate(
 
 
 def copy_positions(spark: SparkSession, tables_dir: str, target_dir: str) -> None:
-    L.conform(read_table(spark, tables_dir, "positions"), POSITIONS_SCHEMA).write.mode("errorifexists").parquet(target_dir)
+    """Start a working copy of the typed table; a copy made before is left as it is."""
+    L.write_once(L.conform(read_table(spark, tables_dir, "positions"), POSITIONS_SCHEMA), target_dir, key=["id"])
+
+
+def _run_dir(work: str) -> str:
+    """A folder for one run's staging and rejects."""
+    return os.path.join(work, f"run-{uuid.uuid4().hex[:12]}")
 
 
 def migrate_documents(
@@ -317,7 +339,7 @@ def migrate_documents(
     target = os.path.join(work, "positions")
     copy_positions(spark, tables_dir, target)
     docs = read_table(spark, tables_dir, "position_docs").select("_id", "body")
-    return migrate(spark, docs, target, os.path.join(work, "run-1"), where=where, limit=limit, drop=drop)
+    return migrate(spark, docs, target, _run_dir(work), where=where, limit=limit, drop=drop)
 
 
 def insert_ignore_positions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -326,5 +348,5 @@ def insert_ignore_positions(spark: SparkSession, tables_dir: str, out_dir: str |
     target = os.path.join(work, "positions")
     copy_positions(spark, tables_dir, target)
     docs = read_table(spark, tables_dir, "position_docs").select("_id", "body")
-    migrate(spark, docs, target, os.path.join(work, "run-1"))
+    migrate(spark, docs, target, _run_dir(work))
     return spark.read.parquet(target)

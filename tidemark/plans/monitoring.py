@@ -37,7 +37,7 @@ DISK_READ = "node_disk_read_bytes_total"
 DISK_WRITTEN = "node_disk_written_bytes_total"
 STMT_TIME = "pg_stat_statements_total_time"
 STMT_CALLS = "pg_stat_statements_calls"
-COUNTERS = [CPU, BLKS_HIT, BLKS_READ, XACT_COMMIT, XACT_ROLLBACK, DISK_READ, DISK_WRITTEN, "prometheus_http_requests_total"]
+DATABASE_COUNTERS = [BLKS_HIT, BLKS_READ, XACT_COMMIT, XACT_ROLLBACK]  # counters whose names do not end in _total
 
 PANELS = [
     "cpu_usage_pct", "memory_usage_pct", "active_connections", "cache_hit_ratio",
@@ -165,13 +165,15 @@ FROM d GROUP BY target, queryid, dbid
 """
 
 
-def counter_resets(spark: SparkSession, tables_dir: str) -> DataFrame:
+def counter_resets(spark: SparkSession, tables_dir: str, others: list[str] | None = None) -> DataFrame:
     """Every fall of a counter series below its previous sample: host restarts and counter resets.
 
-    Covers the metrics whose names end in ``_total`` and the database counters
-    (blocks and transactions), that is every counter the dashboard rates.
+    Covers all metrics whose names end in ``_total``, the database counters
+    (blocks and transactions), and any ``others`` named.
     """
-    smp = samples(spark, tables_dir).where(F.col("metric").isin(COUNTERS))
+    smp = samples(spark, tables_dir).where(
+        F.col("metric").endswith("_total") | F.col("metric").isin(DATABASE_COUNTERS + (others or []))
+    )
     rows = smp.select("metric", "labels", F.unix_micros("ts").alias("tsu"), "value")
     out = CT.counter_resets(rows, ["metric", "labels"])
     return out.select("metric", "labels", F.timestamp_micros("tsu").alias("ts"), "before", "after")
@@ -195,20 +197,18 @@ def samples_with_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.ingest_samples(raw, targets, dedupe=False).withColumn("day", TS.utc_date_of_micros(F.unix_micros("ts")))
 
 
-SAMPLE_TABLE_SPREAD = 64  # most writers one (metric, day) partition is split over
-
-
-def write_samples_table(df: DataFrame, out: str, spread: int = SAMPLE_TABLE_SPREAD) -> None:
+def write_samples_table(df: DataFrame, out: str, spread: int | None = None) -> None:
     """Shuffle by (metric, day, hash of the series), drop copies, append partitioned by metric and day.
 
     The series hash splits a (metric, day) holding most samples over up to
-    ``spread`` tasks, while all copies of a sample still meet in one task, so
+    ``spread`` tasks (default: the session's shuffle partitions), while all copies of a sample still meet in one task, so
     copy removal needs no shuffle of its own.  Without a fixed partition count,
     adaptive execution merges small tasks, so small inputs still give few files.
     When the table exists, samples already stored (read only for the days
     being loaded) are left out, so nothing is written twice and nothing is
     overwritten.
     """
+    spread = spread or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     part = F.pmod(F.xxhash64("labels"), F.lit(spread)).alias("_spread")
     rows = (
         df.withColumn("_spread", part)

@@ -205,8 +205,7 @@ WITH {LABELLED_SAMPLES_CTE},
 d AS (
   SELECT metric, labels, tu, value, lag(value) OVER (PARTITION BY metric, labels ORDER BY tu) AS before
   FROM samples
-  WHERE metric IN ('node_cpu_seconds_total', 'pg_stat_database_blks_hit', 'pg_stat_database_blks_read',
-                   'pg_stat_database_xact_commit', 'pg_stat_database_xact_rollback', 'node_disk_read_bytes_total',
-                   'node_disk_written_bytes_total', 'prometheus_http_requests_total'))
+  WHERE ends_with(metric, '_total') OR metric IN ('pg_stat_database_blks_hit', 'pg_stat_database_blks_read',
+                                           'pg_stat_database_xact_commit', 'pg_stat_database_xact_rollback'))
 SELECT metric, labels, make_timestamp(tu) AS ts, before, value AS after FROM d WHERE value < before
 """

@@ -78,7 +78,8 @@ def _emit(spark: SparkSession, landed_dir: str, result_dir: str, part: str, afte
     except AnalysisException:
         return
     if after is not None:
-        landed = landed.where(F.unix_micros("ts") > F.lit(after - HISTORY_US))
+        # compared as a timestamp, so the filter reaches the Parquet reader
+        landed = landed.where(F.col("ts") > F.timestamp_micros(F.lit(after - HISTORY_US)))
     landed = landed.dropDuplicates(["source", "metric", "labels", "ts"])
     smp = landed.where(F.col("source") == SAMPLES).select("metric", "labels", "ts", "value")
     stm = landed.where(F.col("source") == SNAPSHOTS).select("metric", "labels", "ts", "value")
