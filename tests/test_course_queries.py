@@ -3,6 +3,7 @@
 import pytest
 
 from compare import assert_same_rows, duckdb_rows, spark_rows
+from tidemark.plans import course_insights as CI
 from tidemark.plans import courses as Q
 
 WITH_SQL = [
@@ -99,3 +100,12 @@ def test_command_line_runs_a_query(spark, sf001, scratch):
     assert main(["connections_per_course", sf001, "--out", out]) == 0
     _, expected = duckdb_rows(sf001, Q.CONNECTIONS_PER_COURSE_SQL)
     assert_same_rows(spark_rows(spark.read.parquet(out)), expected)
+
+
+@pytest.mark.parametrize("name", ["enrolment_cohort_retention", "related_courses"])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_course_insights_match_sql(spark, request, which, name):
+    tables = request.getfixturevalue(which)
+    _, expected = duckdb_rows(tables, getattr(CI, f"{name.upper()}_SQL"))
+    assert expected
+    assert_same_rows(spark_rows(getattr(CI, name)(spark, tables)), expected)

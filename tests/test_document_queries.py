@@ -338,3 +338,50 @@ def test_equal_values_have_equal_types(spark):
     found = {v: [r._id for r in D.filter_path_equal(docs, "t", v).orderBy("_id").collect()] for v in (7, "7", "a", "a ")}
     assert found == {7: ["0", "1"], "7": ["2"], "a": [], "a ": ["6"]}
     assert [r._id for r in D.filter_path_equal(docs, "t", True).collect()] == ["3"]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_reconciliation_matches_a_plain_comparison(spark, request, which):
+    tables = request.getfixturevalue(which)
+    docs = {r.id: r for r in Q.flatten_positions(spark, tables).collect()}
+    rows = {r.id: r for r in spark.read.parquet(os.path.join(tables, "positions.parquet")).collect()}
+    expected = []
+    for key in docs.keys() | rows.keys():
+        doc, row = docs.get(key), rows.get(key)
+        valid = doc is not None and doc.error is None and doc.message is not None and len(doc.message) <= 255
+        if doc is None:
+            expected.append((key, "orphan", None))
+        elif row is None:
+            expected += [(key, "missing", None)] if valid else []
+        elif not valid:
+            expected.append((key, "invalid", None))
+        elif names := [c for c in ("message", "timestamp", "lattitude", "longitude") if doc[c] != row[c]]:
+            expected.append((key, "different", ",".join(names)))
+    assert expected
+    assert sorted(spark_rows(Q.reconcile_positions(spark, tables)), key=str) == sorted(expected, key=str)
+
+
+def test_station_passes(spark, scratch):
+    def body(minute, lat, lon):
+        at = {"latitude": lat, "longitude": lon}
+        return json.dumps({"timestamp": 1_750_000_000 + 60 * minute, "iss_position": {k: v for k, v in at.items() if v is not None}})
+
+    # two passes over the place, one far position, one without a longitude, one off the globe
+    points = [(0, "48.85", "2.35"), (3, 50.0, 10.0), (40, -40.0, 2.0), (93, 48.85, 3.35), (94, 48.85, None), (95, 91, 2.35)]
+    rows = [(str(i), body(*p)) for i, p in enumerate(points)] + [("x", None), ("y", "{}")]
+    spark.createDataFrame(rows, "_id string, body string").write.parquet(os.path.join(scratch, "position_docs.parquet"))
+    first, second = Q.station_passes(spark, scratch).orderBy("first_seen").collect()
+    assert (first.positions, second.positions) == (2, 1)
+    assert (first.last_seen - first.first_seen).total_seconds() == 180
+    assert first.closest_km == pytest.approx(0, abs=1e-6)
+    assert second.closest_km == pytest.approx(73.16, abs=0.1)  # one degree of longitude at this latitude
+
+
+def test_field_profile_of_deep_and_dotted_documents(spark):
+    bodies = ['{"a.b": 1, "a": {"b": 2}}', '{"a": {"b": {"c": {"d": {"e": {"f": [1]}}}}}}', "[1]", "no json", None, "{}"]
+    docs = spark.createDataFrame([(b,) for b in bodies], "body string")
+    got = {(r.path, r.json_type): r.documents for r in D.field_profile(docs, depth=1).collect()}
+    assert got == {
+        ("a.b", "number"): 1, ("a", "object"): 2, ("a.b", "object"): 1, ("a.b.c", "object"): 1, ("a.b.c.d", "object"): 1,
+        ("a.b.c.d.e", "object"): 1, ("a.b.c.d.e.f", "array"): 1,
+    }

@@ -258,3 +258,11 @@ def test_registered_loads_run_twice(spark, sf001, scratch):
     assert first.rows_inserted > 0 and again.rows_inserted == 0 and again.rows_read == first.rows_read
     both = [PD.insert_ignore_positions(spark, sf001, out_dir=scratch + "-i").count() for _ in range(2)]
     assert both[0] == both[1]
+
+
+def test_copies_of_one_row_are_made_in_many_tasks(spark):
+    row = spark.range(1).select(F.lit(1).alias("k"), F.explode(F.sequence(F.lit(1), F.lit(300_000))).alias("n")).drop("n")
+    copies = CL._mark_duplicates(row, ["k"], []).withColumn("task", F.spark_partition_id())
+    per_task = copies.groupBy("task").agg(F.count("*").alias("n"), F.count(F.when(F.col("reason").isNull(), 1)).alias("kept")).collect()
+    assert sum(r.n for r in per_task) == 300_000 and sum(r.kept for r in per_task) == 1
+    assert len(per_task) > 4

@@ -9,7 +9,7 @@ bucket.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -150,3 +150,58 @@ def counter_resets(rows: DataFrame, key: Sequence[str], bucket_seconds: int = BU
         .where(F.col("after") < F.col("before"))
     )
     return inner.unionByName(edges)
+
+
+def rollup(rows: DataFrame, key: Sequence[str], bucket_seconds: int = 3600) -> DataFrame:
+    """Each series condensed to one row per time bucket: count, range, mean, last value and increase.
+
+    ``rows`` has the ``key`` columns, ``tsu`` and ``value``; copies of a sample count once, null, NaN and
+    infinite values not at all.  The increase counts through resets and from the last sample of
+    the previous bucket, so a series' increases add up to that of its whole history.
+    """
+    key = list(key)
+    finite = rows.where(F.abs("value") < F.lit(float("inf")))
+    finite = finite.select(*key, _bucket(F.col("tsu"), bucket_seconds * MICROS).alias("hour"), "tsu", "value")
+    # one shuffle serves copy removal, the window and the aggregation
+    finite = finite.repartition(*key, "hour").dropDuplicates([*key, "hour", "tsu"])
+    before = F.lag("value").over(Window.partitionBy(*key, "hour").orderBy("tsu"))
+    buckets = finite.withColumn("_delta", reset_delta(F.col("value"), before)).groupBy(*key, "hour").agg(
+        F.count("*").alias("samples"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        F.avg("value").alias("mean_value"),
+        F.max_by("value", "tsu").alias("last_value"),
+        F.min_by("value", "tsu").alias("_first"),
+        F.sum("_delta").alias("_inside"),
+    )
+    previous = F.lag("last_value").over(Window.partitionBy(*key).orderBy("hour"))
+    increase = (F.col("_inside") + reset_delta(F.col("_first"), previous)).cast("double")
+    return buckets.withColumn("increase", increase).drop("_first", "_inside")
+
+
+def runs(
+    events: DataFrame, key: Sequence[str], gap_seconds: float, best: Callable[[str], Column], bucket_seconds: int = BUCKET_SECONDS
+) -> DataFrame:
+    """Events joined to runs: an event at most ``gap_seconds`` after the one before continues its run.
+
+    ``events`` has the ``key`` columns, ``tsu`` and ``value``.  Returns per run the key, ``first`` and
+    ``last`` (epoch microseconds), ``events`` and ``value``, the least or greatest one (``best`` is
+    ``F.min`` or ``F.max``).  Runs are found inside time buckets; over their summary rows, those that a
+    bucket's end cut are joined again.
+    """
+    key, gap = list(key), F.lit(int(gap_seconds * MICROS))
+
+    def numbered(rows: DataFrame, window, start: str, before: Column) -> DataFrame:
+        starts = F.when(before.isNull() | (F.col(start) - before > gap), 1).otherwise(0)
+        return rows.withColumn("_starts", starts).withColumn("_run", F.sum("_starts").over(window))
+
+    inside = Window.partitionBy(*key, "_bucket").orderBy("tsu")
+    rows = events.withColumn("_bucket", _bucket(F.col("tsu"), bucket_seconds * MICROS))
+    parts = numbered(rows, inside, "tsu", F.lag("tsu").over(inside)).groupBy(*key, "_bucket", "_run").agg(
+        F.min("tsu").alias("first"), F.max("tsu").alias("last"), F.count("*").alias("events"), best("value").alias("value")
+    )
+    across = Window.partitionBy(*key).orderBy("first")
+    whole = numbered(parts.drop("_run"), across, "first", F.lag("last").over(across)).groupBy(*key, "_run")
+    return whole.agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("events").alias("events"), best("value").alias("value")
+    ).drop("_run")

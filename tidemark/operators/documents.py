@@ -255,39 +255,38 @@ def _as_map(v: Column) -> Column:
     return F.try_variant_get(v, "$", "map<string,variant>")
 
 
-def field_profile(docs: DataFrame, body_col: str = "body") -> DataFrame:
+def field_profile(docs: DataFrame, body_col: str = "body", depth: int = 4) -> DataFrame:
     """Field paths (descending into objects, not arrays) with their JSON types and document counts.
 
-    Each level of nesting is one explode of the objects found at the level
-    above; the loop stops when a level has no objects, so its length is the
-    nesting depth of the data.  Keys are unique within an object, so a document
-    holds a (path, type) pair at most once and a plain count is a document count.
+    Each document lists its own (path, type) pairs, so one that holds a path twice (``{"a.b": 1, "a": {"b": 2}}``)
+    counts once, and only the counts are shuffled.  ``depth`` levels are read in one pass; if a document nests
+    deeper, the pass is repeated with twice as many.
     """
-    level = docs.select(F.explode(_as_map(J.parse(body_col))).alias("path", "value"))
-    kept = []
-    try:
-        while True:
-            # each level is kept (memory, spilling to disk) so the next level and
-            # the final count read it instead of parsing the documents again
-            typed = level.select("path", "value", J.json_type(F.col("value")).alias("json_type")).persist()
-            kept.append(typed)
-            objects = typed.where(F.col("json_type") == "object")
-            if objects.isEmpty():
-                break
-            level = objects.select(
-                F.col("path").alias("parent"), F.explode(_as_map(F.col("value"))).alias("key", "value")
-            ).select(F.concat_ws(".", "parent", "key").alias("path"), "value")
-        out = kept[0].select("path", "json_type")
-        for more in kept[1:]:
-            out = out.unionByName(more.select("path", "json_type"))
-        counted = out.groupBy("path", "json_type").agg(F.count(F.lit(1)).cast("bigint").alias("documents"))
-        # one row per (path, type): written to the shared checkpoint folder so
-        # the cached levels can be released before the caller reads it
-        checkpoint_root(docs.sparkSession)
-        return counted.checkpoint(eager=True)
-    finally:
-        for df in kept:
-            df.unpersist()
+    checkpoint_root(docs.sparkSession)
+    pair = "array<struct<path: string, json_type: string>>"
+    while True:
+        top = F.struct(F.lit("").alias("prefix"), J.parse(body_col).alias("value"))
+        rows = docs.select(F.array(top).alias("_open"), F.array().cast(pair).alias("_found"))
+        rows = rows.select("_found", F.filter("_open", lambda o: J.json_type(o["value"]) == "object").alias("_open"))
+        for _ in range(depth):
+            fields = F.transform("_open", lambda o: F.transform(F.map_entries(_as_map(o["value"])), lambda e: F.struct(
+                F.concat(o["prefix"], e["key"]).alias("path"), J.json_type(e["value"]).alias("json_type"), e["value"].alias("value")
+            )))
+            rows = rows.select("_found", F.flatten(fields).alias("_fields"))
+            objects = F.filter("_fields", lambda f: f["json_type"] == "object")
+            rows = rows.select(
+                F.concat("_found", F.transform("_fields", lambda f: F.struct(f["path"].alias("path"), f["json_type"].alias("json_type")))).alias("_found"),
+                F.transform(objects, lambda f: F.struct(F.concat(f["path"], F.lit(".")).alias("prefix"), f["value"].alias("value"))).alias("_open"),
+            )
+        deeper = F.exists("_open", lambda o: F.size(_as_map(o["value"])) > 0)
+        # a pair without a path marks documents with unread levels
+        mark = F.when(deeper, F.array(F.struct(F.lit(None).cast("string").alias("path"), F.lit("object").alias("json_type"))))
+        pairs = F.array_distinct(F.concat("_found", F.coalesce(mark, F.array().cast(pair))))
+        counted = rows.select(F.inline(pairs)).groupBy("path", "json_type").agg(F.count(F.lit(1)).cast("bigint").alias("documents"))
+        counted = counted.checkpoint()
+        if counted.where("path IS NULL").isEmpty():
+            return counted
+        depth *= 2
 
 
 def profile_collection(docs: DataFrame, body_col: str = "body") -> DataFrame:

@@ -10,8 +10,8 @@ a key with very many copies costs one counter, not one task.
 from __future__ import annotations
 
 import os
-import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -90,8 +90,8 @@ def _mark_duplicates(df: DataFrame, key: list[str], rest: list[str]) -> DataFram
 
     Rows are first counted per distinct whole row (partial counts before the
     shuffle); each key then holds only its few distinct variants, a bounded
-    list of which the least is kept.  One pass expands the counts back into
-    rows, so kept rows and surplus copies come from the same aggregation.
+    list of which the least is kept.  The counts are then expanded back into
+    rows; the copies of a row with very many are made in many tasks.
     """
     cols = key + rest
     distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
@@ -102,7 +102,10 @@ def _mark_duplicates(df: DataFrame, key: list[str], rest: list[str]) -> DataFram
         )
     else:
         rows = distinct.withColumn("_pos", F.lit(0))
-    copies = rows.select(*cols, "_pos", "_n", F.explode(F.sequence(F.lit(0), F.col("_n") - 1, F.lit(COPIES_AT_ONCE))).alias("_from"))
+    starts = F.explode(F.sequence(F.lit(0), F.col("_n") - 1, F.lit(COPIES_AT_ONCE))).alias("_from")
+    few, many = (rows.where(c).select(*cols, "_pos", "_n", starts) for c in (f"_n <= {COPIES_AT_ONCE}", f"_n > {COPIES_AT_ONCE}"))
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copies = few.unionByName(many.repartition(tasks, "_from", *cols))
     last = F.least(F.col("_from") + COPIES_AT_ONCE, F.col("_n"))
     copies = copies.select(*cols, "_pos", F.explode(F.sequence(F.col("_from") + 1, last)).alias("_copy"))
     kept = (F.col("_pos") == 0) & (F.col("_copy") == 1)
@@ -151,35 +154,25 @@ def build_course_tables(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
     Each typed table is created when missing and replaced on a rerun (with
     ``drop`` it is first replaced by an empty table): these two replacements,
-    of the typed tables and of ``<out_dir>/rejects``, are the only writes that
-    overwrite.  Each table's checks run once: the classified rows are written
-    to a staging folder of this run (``<out_dir>/_staging/<run>``) split by
-    outcome, from which the typed table (a rerun replaces it)
-    and ``<out_dir>/rejects`` (table, reason and the row as JSON) are written
-    without recomputing any join.  Returns rows read, written and rejected per
-    table, counted from the written tables.
+    of the typed tables and of ``<out_dir>/rejects`` (table, reason and the row
+    as JSON), are the only writes that overwrite.  Each table's checks run
+    once: the classified rows stay on the executors' disks until both outcomes
+    are written.  Returns rows read, written and rejected per table, counted
+    from the written tables.
     """
     out_dir = out_dir or new_work_dir(spark, "course-tables")
     rejects_path = os.path.join(out_dir, "rejects")
-    run_staging = os.path.join(out_dir, "_staging", uuid.uuid4().hex[:12])
     reports = []
     for i, (table, classified) in enumerate(classified_course_tables(spark, tables_dir).items()):
-        staging = os.path.join(run_staging, table)
-        (
-            classified.withColumn("_outcome", F.when(F.col("reason").isNull(), "kept").otherwise("rejected"))
-            .write.mode("errorifexists")
-            .partitionBy("_outcome")
-            .parquet(staging)
-        )
-        staged_schema = StructType(classified.schema.fields + [StructField("_outcome", StringType(), True)])
-        staged = spark.read.schema(staged_schema).parquet(staging)
+        classified = classified.persist(StorageLevel.DISK_ONLY)
         path = os.path.join(out_dir, table)
         if drop:
             L.ensure_table(spark, path, SCHEMAS[table], drop=True)
         # the overwrite creates the typed table when missing and replaces it on a rerun
-        L.conform(staged.where(F.col("_outcome") == "kept"), SCHEMAS[table]).write.mode("overwrite").parquet(path)
-        bad = _rejects(staged.where(F.col("_outcome") == "rejected"), table)
+        L.conform(classified.where(F.col("reason").isNull()), SCHEMAS[table]).write.mode("overwrite").parquet(path)
+        bad = _rejects(classified.where(F.col("reason").isNotNull()), table)
         bad.write.mode("overwrite" if i == 0 else "append").parquet(rejects_path)
+        classified.unpersist()
         reports.append(table)
 
     written = None

@@ -327,18 +327,19 @@ def approx_distinct_students_per_course(spark: SparkSession, tables_dir: str, rs
 def dedupe_enrolments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One enrolment per (date_insc, id_etu_fk): the first in table order.
 
-    Table order is file path, then row position inside the file (the
-    ``_metadata`` columns of the scan).  ``min_by`` is a plain aggregate, so a
-    key with many copies is reduced map-side before its shuffle.
+    Table order is file path, then row position inside the file.  Files are
+    numbered once, so a row's place is one integer and the aggregate stays a
+    hash aggregate that reduces keys with many copies before its shuffle.
     """
     enrolments = read_table(spark, tables_dir, "enrolments")
-    ordered = enrolments.select(
-        "date_insc",
-        "id_etu_fk",
-        "status",
-        F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index")).alias("_pos"),
+    rows = enrolments.select(
+        "date_insc", "id_etu_fk", "status", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
     )
-    return ordered.groupBy("date_insc", "id_etu_fk").agg(F.min_by("status", "_pos").alias("status"))
+    files = rows.select("_file").distinct().select("_file", F.row_number().over(Window.orderBy("_file")).alias("_number"))
+    place = F.shiftleft(F.col("_number").cast("bigint"), 40) + F.col("_row")
+    # files has a row per file of the table
+    ordered = rows.join(F.broadcast(files), "_file").select("date_insc", "id_etu_fk", "status", place.alias("_place"))
+    return ordered.groupBy("date_insc", "id_etu_fk").agg(F.min_by("status", "_place").alias("status"))
 
 
 def assign_serial(spark: SparkSession, tables_dir: str, partitions: int | None = None) -> DataFrame:

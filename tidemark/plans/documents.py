@@ -23,6 +23,9 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from tidemark.functions import json as J
+from tidemark.functions import timestamps as T
+from tidemark.operators import counters as CT
 from tidemark.operators import documents as D
 from tidemark.operators import load as L
 from tidemark.operators import relational as R
@@ -279,6 +282,10 @@ def migrate(
     docs = R.limit_rows(docs, limit)
     L.ensure_table(spark, target_dir, POSITIONS_SCHEMA, drop=drop)
     existing = spark.read.parquet(target_dir).select(F.col("id").alias("_known_id"), F.lit(True).alias("_known"))
+    if not limit:  # a limit may pick other rows each time it is evaluated
+        # ids follow arrival, so files outside the new documents' range are skipped
+        first, last = docs.agg(F.min("_id"), F.max("_id")).first()
+        existing = existing.where(F.col("_known_id").between(F.lit(first), F.lit(last)))
     flat = D.flatten_positions(docs, keep=("body",)).withColumn("reason", D.reject_reason())
     classified = (
         flat.join(existing, F.col("id") == F.col("_known_id"), "left")
@@ -299,7 +306,7 @@ def migrate(
         L.write_once(bad, rejects)
     else:
         bad.write.mode("errorifexists").parquet(rejects)
-    L.insert_new_keys(spark, staged.where(F.col("status") == "new"), target_dir, ["id"], POSITIONS_SCHEMA)
+    L.insert_new_keys(spark, staged.where(F.col("status") == "new"), target_dir, ["id"], POSITIONS_SCHEMA, prune_on="id")
     return staged.agg(
         F.count(F.lit(1)).cast("bigint").alias("rows_read"),
         F.count(F.when(F.col("status") == "rejected", 1)).cast("bigint").alias("rows_rejected"),
@@ -350,3 +357,56 @@ def insert_ignore_positions(spark: SparkSession, tables_dir: str, out_dir: str |
     docs = read_table(spark, tables_dir, "position_docs").select("_id", "body")
     migrate(spark, docs, target, _run_dir(work))
     return spark.read.parquet(target)
+
+
+def reconcile_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids on which the typed table and the stored documents disagree, and how.
+
+    ``missing``: a valid document without a row; ``orphan``: a row without a document; ``invalid``: a row
+    whose document cannot be loaded; ``different``: ``differs`` names the columns with other values.
+    """
+    docs = D.flatten_positions(read_table(spark, tables_dir, "position_docs").select("_id", "body"))
+    columns = ["message", "timestamp", "lattitude", "longitude"]
+    docs = docs.select("id", D.reject_reason().isNull().alias("_valid"), F.struct(*columns).alias("_doc"))
+    rows = read_table(spark, tables_dir, "positions").select("id", F.struct(*columns).alias("_row"))
+    both = docs.join(rows, "id", "full")
+    unequal = [F.when(~F.col(f"_doc.{c}").eqNullSafe(F.col(f"_row.{c}")), F.lit(c)) for c in columns]
+    differs = F.concat_ws(",", *unequal)
+    status = (
+        F.when(F.col("_doc").isNull(), "orphan")
+        .when(F.col("_row").isNull(), F.when(F.col("_valid"), "missing"))
+        .when(~F.col("_valid"), "invalid")
+        .when(differs != "", "different")
+    )
+    found = both.select("id", status.alias("status"), differs.alias("differs")).where(F.col("status").isNotNull())
+    return found.select("id", "status", F.when(F.col("status") == "different", F.col("differs")).alias("differs")).distinct()
+
+
+EARTH_RADIUS_KM = 6371.0
+HALF_ORBIT_SECONDS = 45 * 60
+
+
+def station_passes(
+    spark: SparkSession, tables_dir: str, lat: float = 48.85, lon: float = 2.35, radius_km: float = 2000.0
+) -> DataFrame:
+    """When the station was within ``radius_km`` of a place: start, end, positions and closest distance of each pass.
+
+    Only documents with a time and both coordinates count.  Near positions more than half an orbit
+    apart belong to different passes.
+    """
+    docs = read_table(spark, tables_dir, "position_docs").select("_id", "body")
+    flat = D.flatten_positions(docs, keep=("body",)).where("error IS NULL AND timestamp IS NOT NULL")
+    body = J.parse("body")
+    held = J.get(body, "iss_position.latitude").isNotNull() & J.get(body, "iss_position.longitude").isNotNull()
+    flat = flat.where(held & F.col("lattitude").between(-90, 90) & F.col("longitude").between(-180, 180))
+    here, there = F.radians(F.lit(lat)), F.radians("lattitude")
+    north, east = F.sin((there - here) / 2), F.sin(F.radians(F.col("longitude") - lon) / 2)
+    chord = north * north + F.cos(here) * F.cos(there) * east * east
+    km = 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))
+    near = flat.select(T.micros_from_ntz(F.col("timestamp")).alias("tsu"), km.alias("value")).where(F.col("value") <= radius_km)
+    return CT.runs(near, [], HALF_ORBIT_SECONDS, F.min).select(
+        T.ntz_from_micros(F.col("first")).alias("first_seen"),
+        T.ntz_from_micros(F.col("last")).alias("last_seen"),
+        F.col("events").alias("positions"),
+        F.col("value").alias("closest_km"),
+    )

@@ -169,12 +169,13 @@ def counter_resets(spark: SparkSession, tables_dir: str, others: list[str] | Non
     """Every fall of a counter series below its previous sample: host restarts and counter resets.
 
     Covers all metrics whose names end in ``_total``, the database counters
-    (blocks and transactions), and any ``others`` named.
+    (blocks and transactions), the statement counters, and any ``others`` named.
     """
     smp = samples(spark, tables_dir).where(
         F.col("metric").endswith("_total") | F.col("metric").isin(DATABASE_COUNTERS + (others or []))
     )
-    rows = smp.select("metric", "labels", F.unix_micros("ts").alias("tsu"), "value")
+    every = smp.unionByName(statements(spark, tables_dir))
+    rows = every.select("metric", "labels", F.unix_micros("ts").alias("tsu"), "value")
     out = CT.counter_resets(rows, ["metric", "labels"])
     return out.select("metric", "labels", F.timestamp_micros("tsu").alias("ts"), "before", "after")
 

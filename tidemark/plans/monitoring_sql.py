@@ -204,8 +204,9 @@ COUNTER_RESETS_SQL = rf"""
 WITH {LABELLED_SAMPLES_CTE},
 d AS (
   SELECT metric, labels, tu, value, lag(value) OVER (PARTITION BY metric, labels ORDER BY tu) AS before
-  FROM samples
-  WHERE ends_with(metric, '_total') OR metric IN ('pg_stat_database_blks_hit', 'pg_stat_database_blks_read',
-                                           'pg_stat_database_xact_commit', 'pg_stat_database_xact_rollback'))
+  FROM (SELECT metric, labels, tu, value FROM samples
+        WHERE ends_with(metric, '_total') OR metric IN ('pg_stat_database_blks_hit', 'pg_stat_database_blks_read',
+                                                 'pg_stat_database_xact_commit', 'pg_stat_database_xact_rollback')
+        UNION ALL SELECT metric, labels, epoch_us(ts), value FROM ({STATEMENT_METRICS_SQL})))
 SELECT metric, labels, make_timestamp(tu) AS ts, before, value AS after FROM d WHERE value < before
 """

@@ -83,13 +83,17 @@ def _emit(spark: SparkSession, landed_dir: str, result_dir: str, part: str, afte
     landed = landed.dropDuplicates(["source", "metric", "labels", "ts"])
     smp = landed.where(F.col("source") == SAMPLES).select("metric", "labels", "ts", "value")
     stm = landed.where(F.col("source") == SNAPSHOTS).select("metric", "labels", "ts", "value")
-    rows = M.dashboard_rows(smp, stm)
+    # every panel reads these three, so they are evaluated once
+    evaluations = [df.persist() for df in (M.rates_1m(smp), M.rates_5m(smp, stm), M.gauges_at_steps(smp))]
+    rows = M.panel_rows(*evaluations)
     us = F.unix_micros("step")
     if after is not None:
         rows = rows.where(us > F.lit(after))
     if upto is not None:
         rows = rows.where(us <= F.lit(upto))
     write_once(rows, os.path.join(result_dir, f"part={part}"))
+    for df in evaluations:
+        df.unpersist()
 
 
 def start_dashboard_stream(
