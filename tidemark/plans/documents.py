@@ -395,10 +395,14 @@ def station_passes(
     apart belong to different passes.
     """
     docs = read_table(spark, tables_dir, "position_docs").select("_id", "body")
-    flat = D.flatten_positions(docs, keep=("body",)).where("error IS NULL AND timestamp IS NOT NULL")
+    flat = D.flatten_positions(docs, keep=("body",))
     body = J.parse("body")
     held = J.get(body, "iss_position.latitude").isNotNull() & J.get(body, "iss_position.longitude").isNotNull()
-    flat = flat.where(held & F.col("lattitude").between(-90, 90) & F.col("longitude").between(-180, 180))
+    # tested inside an array: a plain filter would be pushed down and read every field of the JSON text again
+    read = F.array(F.struct("timestamp", "lattitude", "longitude", (F.col("error").isNull() & held).alias("held")))
+    flat = flat.select(F.inline(F.filter(read, lambda p: (
+        p["held"] & p["timestamp"].isNotNull() & p["lattitude"].between(-90, 90) & p["longitude"].between(-180, 180)
+    ))))
     here, there = F.radians(F.lit(lat)), F.radians("lattitude")
     north, east = F.sin((there - here) / 2), F.sin(F.radians(F.col("longitude") - lon) / 2)
     chord = north * north + F.cos(here) * F.cos(there) * east * east
