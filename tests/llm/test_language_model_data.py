@@ -115,7 +115,7 @@ def test_fingerprints_estimate_weighted_similarity(docs):
         assert x
     assert abs(np.mean(errors)) < 0.03
     same = [i for i, t in texts.items() if not t.strip()]
-    assert len({tuple(rows[i]) for i in same[:2]}) == 1
+    assert len(same) == 3 and len({tuple(rows[i]) for i in same}) == 1
     assert all(rows[3 * i] == rows[3 * (60 + i)] for i in range(5))
 
 
@@ -149,6 +149,8 @@ def test_benchmark_passages_are_found(spark, docs):
     found = {(r.doc_id, r.item_id): r for r in benchmark_matches(texts, listed).collect() if r.doc_id >= 1000}
     assert set(found) == {(1000, 0), (1001, 1), (1002, 2), (1003, 3), (1004, 0)}
     assert found[1001, 1].start_word == 3 and found[1001, 1].similarity == 1
+    shuffled = benchmark_matches(texts, listed, max_sent=0).collect()
+    assert {(r.doc_id, r.item_id): r for r in shuffled if r.doc_id >= 1000} == found
     assert benchmark_matches(empty(docs), listed).count() == 0
     assert benchmark_matches(docs, listed.where("item_id > 50")).count() == 0
 

@@ -26,6 +26,7 @@ from tidemark.sources.tables import read_table
 
 SHINGLE = 5
 RADIUS = 23  # at 75 % equal shingles, about 11 of 64 bits differ; more than 23 practically never do
+MAX_SENT_SHINGLES = 2_000_000  # item shingles sent to every task at most (about 100 MB); more are joined by a shuffle
 
 
 def _words(text: Column) -> Column:
@@ -74,7 +75,7 @@ def _shingles(words: str, size: Column | int) -> Column:
 
 
 def benchmark_matches(
-    docs: DataFrame, items: DataFrame, threshold: float = 0.75, radius: int = RADIUS
+    docs: DataFrame, items: DataFrame, threshold: float = 0.75, radius: int = RADIUS, max_sent: int = MAX_SENT_SHINGLES
 ) -> DataFrame:
     """Documents that contain a benchmark item: ``doc_id``, ``item_id``, ``start_word``, ``n_words``, ``similarity``.
 
@@ -86,16 +87,22 @@ def benchmark_matches(
     listed = listed.select("item_id", F.size("_item").alias("n_words"), F.least(F.lit(SHINGLE), F.size("_item")).alias("_size"), "_item")
     listed = stored(listed.withColumn("_shingles", _shingles("_item", F.col("_size"))), "benchmark-shingles")
     places = listed.select("item_id", "n_words", "_size", F.posexplode("_shingles").alias("_place", "_shingle"))
-    sizes = listed.groupBy("_size").agg(F.min(F.size("_shingles"))).collect()  # at most SHINGLE rows
+    sizes = listed.groupBy("_size").agg(F.min(F.size("_shingles")), F.sum(F.size("_shingles"))).collect()  # at most SHINGLE rows
 
     found = []
-    for size, shortest in sizes or [(SHINGLE, 1)]:
+    for size, shortest, count in sizes or [(SHINGLE, 1, 0)]:
         step = _stride(shortest, threshold)
         texts = docs.select(F.col("doc_id"), _words(F.col("text")).alias("_words")).where(F.size("_words") >= size)
         at = F.explode(F.sequence(F.lit(0), F.size("_words") - size, F.lit(step)))
         looked = texts.select("doc_id", "_words", at.alias("_at"))
         looked = looked.withColumn("_shingle", F.xxhash64(F.slice("_words", F.col("_at") + 1, size)))
-        hits = looked.join(places.where(F.col("_size") == size), "_shingle")
+        known = places.where(F.col("_size") == size)
+        if count <= max_sent:
+            hits = looked.join(F.broadcast(known), "_shingle")
+        else:  # shuffle hashes without their texts, then fetch the texts of documents with a hit
+            whole = texts.withColumnRenamed("doc_id", "_doc_id")
+            hits = looked.drop("_words").join(known, "_shingle")
+            hits = hits.join(whole, F.col("doc_id").eqNullSafe(F.col("_doc_id"))).drop("_doc_id")
         start = F.col("_at") - F.col("_place")
         hits = hits.where((start >= 0) & (start + F.col("n_words") <= F.size("_words")))
         window = F.slice("_words", start + 1, F.col("n_words"))

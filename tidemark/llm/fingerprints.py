@@ -45,7 +45,8 @@ def fingerprints(texts: DataFrame, keys: list[str], text: str = "text", samples:
     the fingerprint of no words, the same for all of them.  If ``texts`` is already partitioned by some
     of the keys, nothing is shuffled.
     """
-    word = F.explode(F.split(F.coalesce(F.col(text), F.lit("")), "\\s+"))
+    visible = F.btrim(F.coalesce(F.col(text), F.lit("")), F.lit(" \t\n\x0b\f\r"))
+    word = F.explode(F.split(visible, "\\s+"))
     terms = texts.select(*keys, word.alias("_word")).select(*keys, F.xxhash64("_word").alias("_term"))
     weighted = terms.groupBy(*keys, "_term").agg(F.log(F.count(F.lit(1)).cast("double")).alias("_log_weight"))
     picks = [F.min(_sample(F.col("_term"), F.col("_log_weight"), k)).alias(f"_pick{k}") for k in range(samples)]
