@@ -155,6 +155,19 @@ def test_benchmark_passages_are_found(spark, docs):
     assert benchmark_matches(docs, listed.where("item_id > 50")).count() == 0
 
 
+def test_passages_less_a_word_are_found_at_document_edges(spark):
+    rng = random.Random(11)
+    item, rest = sentence(rng, 40).split(), sentence(rng, 60).split()
+    lacks = {"first": item[1:], "middle": item[:20] + item[21:], "last": item[:-1]}
+    texts = [before + part + after for part in lacks.values() for before, after in [([], []), ([], rest), (rest, []), (rest, rest)]]
+    rows = [(i, " ".join(words)) for i, words in enumerate(texts)] + [(None, " ".join(item)), (50, " ".join(item[:25])), (50, " ".join(item[1:]))]
+    listed = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: r for r in benchmark_matches(spark.createDataFrame(rows, "doc_id long, text string"), listed).collect()}
+    assert set(found) == {*range(12), None, 50}
+    assert (found[0].start_word, found[0].n_words, found[0].similarity) == (0, 39, 35 / 36)
+    assert (found[10].start_word, found[10].n_words, found[10].similarity) == (60, 39, 35 / 36)
+
+
 def test_shards_are_even_and_gapless(docs):
     sized = docs.where("length(text) < 1000").select("doc_id", "text", F.length("text").alias("size"), F.lit(None).cast("int").alias("nothing"))
     rows = sharding.kd_tree_shards(sized, "doc_id", "size", ["size", "nothing"], 5, group="text").collect()

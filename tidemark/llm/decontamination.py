@@ -1,11 +1,12 @@
 """Find benchmark passages inside documents.
 
 A document's windows of an item's length are compared with the item in three
-steps, each cheaper than the next:
+steps, each cheaper than the next.  A window that would reach past either end of
+the document stops there, so a passage cut off by the document's edge counts too.
 
-1. Only windows that share a word shingle with the item at the same place are
-   made.  Similar windows always do, and so often that looking at every few
-   positions of a document suffices (``_stride``).
+1. A window is made wherever a word shingle of the document would stand at its
+   place in the item.  Similar windows share so many shingles with the item that
+   looking at every few positions of a document suffices (``_stride``).
 2. A window's 64-bit SimHash must lie within ``radius`` bits of the item's.  Both
    are cut into ``radius + 1`` blocks; fingerprints within the radius agree in at
    least one block, so joining on blocks finds all of them.
@@ -13,11 +14,13 @@ steps, each cheaper than the next:
    smaller counts over sum of the larger ones) must reach the threshold.
 
 All of it is DataFrame functions; the documents are scanned once and only
-windows that passed step 1 are shuffled.
+windows that passed step 1 are shuffled.  Equal windows are compared once.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,10 +41,12 @@ def _words(text: Column) -> Column:
 def _stride(shortest: int, threshold: float) -> int:
     """Largest step between looked-at positions that still meets every window as similar as the threshold.
 
-    Of n shingles at most (1 - t) / (1 + t) * n can differ, fewer than the positions looked at.
+    Of a window's m shingles at most (m - t * n) / (1 + t) are not among the item's n, fewer than the
+    positions looked at.  A window has at most n shingles, fewer at a document's edges.
     """
     def safe(step: int) -> bool:
-        return all(n // step > int(n * (1 - threshold) / (1 + threshold)) for n in range(shortest, shortest + 500))
+        sizes = range(max(1, math.ceil(threshold * shortest)), shortest + 500)
+        return all(m // step > int((m - threshold * max(m, shortest)) / (1 + threshold)) for m in sizes)
 
     return max(step for step in range(1, 9) if step == 1 or safe(step))
 
@@ -79,15 +84,17 @@ def benchmark_matches(
 ) -> DataFrame:
     """Documents that contain a benchmark item: ``doc_id``, ``item_id``, ``start_word``, ``n_words``, ``similarity``.
 
-    One row per document and item, its most similar window (ties: the first).  Case, punctuation and
-    white space do not count.  Items of fewer than five words are one shingle and match whole; items and
-    documents without words match nothing.  Repeated ids are treated as one document with several texts.
+    One row per document and item, its most similar window (ties: the first, then the longest).  Case,
+    punctuation and white space do not count.  Items of fewer than five words are one shingle and match
+    whole; items and documents without words match nothing.  Repeated ids are treated as one document or
+    item with several texts, null ids too.
     """
-    listed = items.select(F.col("item_id"), _words(F.col("text")).alias("_item")).where(F.size("_item") > 0)
-    listed = listed.select("item_id", F.size("_item").alias("n_words"), F.least(F.lit(SHINGLE), F.size("_item")).alias("_size"), "_item")
-    listed = stored(listed.withColumn("_shingles", _shingles("_item", F.col("_size"))), "benchmark-shingles")
-    places = listed.select("item_id", "n_words", "_size", F.posexplode("_shingles").alias("_place", "_shingle"))
-    sizes = listed.groupBy("_size").agg(F.min(F.size("_shingles")), F.sum(F.size("_shingles"))).collect()  # at most SHINGLE rows
+    listed = items.select("item_id", _words(F.col("text")).alias("_words")).where(F.size("_words") > 0)
+    listed = listed.select("item_id", F.xxhash64("_words").alias("_item"), F.least(F.lit(SHINGLE), F.size("_words")).alias("_size"), "_words")
+    listed = stored(listed.withColumn("_shingles", _shingles("_words", F.col("_size"))).drop("_words"), "benchmark-shingles")
+    known = listed.dropDuplicates(["_item"]).withColumn("_total", F.size("_shingles"))
+    places = known.select("_item", "_total", "_size", F.posexplode("_shingles").alias("_place", "_shingle"))
+    sizes = known.groupBy("_size").agg(F.min("_total"), F.sum("_total")).collect()  # at most SHINGLE rows
 
     found = []
     for size, shortest, count in sizes or [(SHINGLE, 1, 0)]:
@@ -96,42 +103,53 @@ def benchmark_matches(
         at = F.explode(F.sequence(F.lit(0), F.size("_words") - size, F.lit(step)))
         looked = texts.select("doc_id", "_words", at.alias("_at"))
         looked = looked.withColumn("_shingle", F.xxhash64(F.slice("_words", F.col("_at") + 1, size)))
-        known = places.where(F.col("_size") == size)
+        sought = places.where(F.col("_size") == size)
         if count <= max_sent:
-            hits = looked.join(F.broadcast(known), "_shingle")
+            hits = looked.join(F.broadcast(sought), "_shingle")
         else:  # shuffle hashes without their texts, then fetch the texts of documents with a hit
             whole = texts.withColumnRenamed("doc_id", "_doc_id")
-            hits = looked.drop("_words").join(known, "_shingle")
+            hits = looked.drop("_words").join(sought, "_shingle")
             hits = hits.join(whole, F.col("doc_id").eqNullSafe(F.col("_doc_id"))).drop("_doc_id")
-        start = F.col("_at") - F.col("_place")
-        hits = hits.where((start >= 0) & (start + F.col("n_words") <= F.size("_words")))
-        window = F.slice("_words", start + 1, F.col("n_words"))
-        found.append(hits.select("doc_id", "item_id", "n_words", "_size", start.alias("start_word"), window.alias("_window")))
+        start = F.greatest(F.col("_at") - F.col("_place"), F.lit(0))
+        end = F.least(F.col("_at") - F.col("_place") + F.col("_total") + (size - 1), F.size("_words"))
+        hits = hits.select("doc_id", "_item", "_size", "_total", start.alias("start_word"), (end - start).alias("n_words"), "_words")
+        # a window with too few shingles cannot be similar enough, whatever they are
+        hits = hits.where(F.col("n_words") - (size - 1) >= threshold * F.col("_total"))
+        found.append(hits.withColumn("_window", F.slice("_words", F.col("start_word") + 1, F.col("n_words"))).drop("_words", "_total"))
     windows = found[0]
     for more in found[1:]:
         windows = windows.unionByName(more)
-    keys = ["doc_id", "item_id", "n_words", "start_word"]
-    windows = windows.distinct().withColumn("_shingle", F.explode(_shingles("_window", F.col("_size")))).drop("_window", "_size")
-    windows = stored(windows.groupBy(*keys, "_shingle").count(), "benchmark-windows")
+    windows = stored(windows.withColumn("_text", F.xxhash64("_window")).distinct(), "benchmark-windows")
+    keys = ["_item", "_text"]
+    different = windows.groupBy(*keys).agg(F.first("_window").alias("_window"), F.first("_size").alias("_size"))
+    different = different.withColumn("_shingles", _shingles("_window", F.col("_size")))
+    different = stored(different.select(*keys, F.size("_shingles").alias("_own"), "_shingles"), "benchmark-passages")
+    shingles = different.select(*keys, "_own", F.explode("_shingles").alias("_shingle"))
 
     # fingerprints that agree in a block, then those within the radius
-    times = F.explode(F.array_repeat("_shingle", F.col("count").cast("int"))).alias("_shingle")
-    seen = _simhash(windows.select(*keys, times), keys).withColumn("_block", F.explode(_blocks(F.col("_simhash"), radius + 1)))
-    known = _simhash(places.select("item_id", "_shingle"), ["item_id"]).withColumnRenamed("_simhash", "_known")
-    known = known.withColumn("_block", F.explode(_blocks(F.col("_known"), radius + 1)))
-    near = seen.join(known, ["item_id", "_block"])
+    seen = _simhash(shingles, keys).withColumn("_block", F.explode(_blocks(F.col("_simhash"), radius + 1)))
+    marks = _simhash(places, ["_item"]).withColumnRenamed("_simhash", "_known")
+    marks = marks.withColumn("_block", F.explode(_blocks(F.col("_known"), radius + 1)))
+    near = seen.join(marks, ["_item", "_block"])
     near = near.where(F.bit_count(F.col("_simhash").bitwiseXOR(F.col("_known"))) <= radius).select(*keys).distinct()
 
-    # exact similarity: an item and its window have the same number of shingles
-    weights = places.groupBy("item_id", "_shingle").agg(F.count("*").alias("_weight"))
-    common = near.join(windows, keys).join(weights, ["item_id", "_shingle"]).groupBy(*keys)
+    # exact similarity
+    counts = shingles.join(near, keys, "left_semi").groupBy(*keys, "_own", "_shingle").count()
+    weights = places.groupBy("_item", "_total", "_shingle").agg(F.count("*").alias("_weight"))
+    common = counts.join(weights, ["_item", "_shingle"]).groupBy(*keys, "_own", "_total")
     common = common.agg(F.sum(F.least("count", "_weight")).alias("_common"))
-    total = F.greatest(F.col("n_words") - SHINGLE + 1, F.lit(1))
-    judged = common.withColumn("similarity", F.col("_common") / (2 * total - F.col("_common"))).where(F.col("similarity") >= threshold)
-    best = F.max(F.struct("similarity", (-F.col("start_word")).alias("_first"))).alias("_best")
-    judged = judged.groupBy("doc_id", "item_id", "n_words").agg(best)
+    similarity = F.col("_common") / (F.col("_own") + F.col("_total") - F.col("_common"))
+    judged = stored(common.select(*keys, similarity.alias("similarity")).where(F.col("similarity") >= threshold), "benchmark-similar")
+
+    judged = windows.select("doc_id", *keys, "start_word", "n_words").join(judged, keys).join(listed.select("item_id", "_item"), "_item")
+    best = F.max(F.struct("similarity", (-F.col("start_word")).alias("_first"), "n_words")).alias("_best")
+    judged = judged.groupBy("doc_id", "item_id").agg(best)
     return judged.select(
-        "doc_id", "item_id", (-F.col("_best._first")).alias("start_word"), "n_words", F.col("_best.similarity").alias("similarity")
+        "doc_id",
+        "item_id",
+        (-F.col("_best._first")).alias("start_word"),
+        F.col("_best.n_words").alias("n_words"),
+        F.col("_best.similarity").alias("similarity"),
     )
 
 
