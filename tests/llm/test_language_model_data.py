@@ -233,6 +233,20 @@ def test_toxicity_on_held_out_texts(spark):
     assert data.select(toxicity(F.col("text"), nothing).alias("s")).distinct().collect()[0].s == 0.5
 
 
+def test_rare_insults_are_learned_beside_a_much_copied_text(spark):
+    # made-up insults of an invented language; one toxic text of 3,000 different words has 40 copies
+    rng = random.Random(8)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    long = " ".join({"".join(rng.choices(letters, k=7)) for _ in range(3000)}) + ". grumbat grumbat grumbat"
+    rows = [(i, long, 1) for i in range(40)]
+    for i in range(40, 400):
+        insult = " zorvik" if i % 12 == 0 else " grumbat" if i % 12 == 1 else ""
+        rows.append((i, sentence(rng, 30) + insult, int(insult != "")))
+    data = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    stems = fit_grammar(data.drop("toxic"), data.select("doc_id", "toxic")).stems
+    assert sorted(stems) == ["grumbat", "zorvik"]
+
+
 def test_pipeline_keeps_clean_documents(spark):
     import corpus_pipeline
 

@@ -12,11 +12,12 @@ are fitted to the same texts, so the grammar learns any language it has labels f
 
 from __future__ import annotations
 
+import heapq
 import math
 import re
-from collections import Counter, defaultdict
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -28,7 +29,6 @@ from tidemark.sources.tables import read_table
 
 TOXIC = 0.7  # texts that score at least this much are toxic
 MAX_LABELLED = 20_000  # labelled texts the model is fitted on at most, picked by a hash of their id
-MAX_CANDIDATES = 2_000
 LONGEST_STEM = 12
 STEMS_PER_TEXT, FEWEST_TEXTS = 3, 4  # a stem is kept if so many toxic texts have fewer than three others
 
@@ -98,52 +98,64 @@ def clause_counts(text: Column, stems: tuple[str, ...]) -> Column:
 
 
 def _stems(labelled: DataFrame) -> tuple[str, ...]:
-    """Word beginnings that tell toxic texts from others, most frequent first.
+    """Word beginnings that tell toxic texts (``text``, ``toxic``, each text once) from others, most frequent first.
 
-    Words of a much copied text look telling too; they are left out once its texts have enough other stems.
+    Words of a text with many near copies look telling too; they are left out once its texts have enough other stems.
     """
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
-    rows = labelled.select("doc_id", "toxic", F.explode(words).alias("word")).where(F.length("word") >= 3)
     totals = {r.toxic: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     if len(totals) < 2:
         return ()
     prior = totals[1] / (totals[0] + totals[1])
-    by_word = rows.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
-    lengths = F.sequence(F.lit(3), F.least(F.length("word"), F.lit(LONGEST_STEM)))
-    stem = F.explode(F.transform(lengths, lambda n: F.substring("word", F.lit(1), n))).alias("stem")
-    by_stem = by_word.select(stem, "toxic", "clean").groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    words = F.filter(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+")), lambda w: F.length(w) >= 3)
+    lengths = lambda w: F.sequence(F.lit(3), F.least(F.length(w), F.lit(LONGEST_STEM)))
+    stems = F.flatten(F.transform(words, lambda w: F.transform(lengths(w), lambda n: F.substring(w, F.lit(1), n))))
+    rows = labelled.select(F.xxhash64("text").alias("id"), "toxic", F.explode(F.array_distinct(stems)).alias("stem"))
+    by_stem = rows.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
     # so many toxic texts with the stem and hardly a clean one would be a chance of under one in a million
     enough = math.ceil(math.log(1e-6) / math.log(prior))
     sure = by_stem.where((F.col("toxic") >= min(enough, 8)) & (F.col("clean") <= 0.02 * F.col("toxic")))
-    candidates = sure.orderBy(F.desc("toxic"), "stem").limit(MAX_CANDIDATES).select("stem")
-    found = rows.where("toxic = 1").select("doc_id", F.explode(F.transform(lengths, lambda n: F.substring("word", F.lit(1), n))).alias("stem"))
-    # at most MAX_CANDIDATES stems of at most MAX_LABELLED texts
-    texts = defaultdict(set)
-    for row in found.distinct().join(F.broadcast(candidates), "stem").collect():
-        texts[row.stem].add(row.doc_id)
-    chosen, covers = [], Counter()
-    while texts:
-        best = max(texts, key=lambda s: (len(texts[s]), len(s), s))
-        if len(texts[best]) < FEWEST_TEXTS:
-            break
-        chosen.append(best)
-        covers.update(texts[best])
-        done = {text for text in texts[best] if covers[text] >= STEMS_PER_TEXT}
-        apart = {s: t - done for s, t in texts.items() if not (s.startswith(best) or best.startswith(s))}
-        texts = {s: t for s, t in apart.items() if t}
+    sure = stored(sure, "toxicity-stems")
+    # a stem in the same texts as one a letter longer adds nothing
+    shorter = sure.select(F.expr("left(stem, length(stem) - 1)").alias("stem"), "toxic", "clean")
+    candidates = sure.join(shorter, ["stem", "toxic", "clean"], "left_anti")
+    # at most MAX_LABELLED texts, as numbers
+    found = rows.where("toxic = 1").join(candidates.select("stem"), "stem").groupBy("stem").agg(F.collect_list("id").alias("ids")).toArrow()
+    lists = found.column("ids").combine_chunks()
+    _, places = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    ends = np.cumsum(lists.value_lengths().to_numpy())[:-1]
+    texts = dict(zip(found.column("stem").to_pylist(), np.split(places, ends)))
+    covers = np.zeros(places.max(initial=-1) + 1, dtype=int)
+
+    chosen: list[str] = []
+    queue = [(-len(ids), -len(stem), stem) for stem, ids in texts.items()]
+    heapq.heapify(queue)
+    while queue:
+        gain, _, stem = heapq.heappop(queue)
+        if any(stem.startswith(s) or s.startswith(stem) for s in chosen):
+            continue
+        left = texts[stem][covers[texts[stem]] < STEMS_PER_TEXT]
+        if len(left) < FEWEST_TEXTS:
+            continue
+        if len(left) < -gain:  # others may now have more
+            heapq.heappush(queue, (-len(left), -len(stem), stem))
+            continue
+        chosen.append(stem)
+        covers[left] += 1
     return tuple(chosen)
 
 
 def fit_grammar(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> Grammar:
     """Learn from ``labels`` (``doc_id``, ``toxic`` 0 or 1; other values are ignored) of ``docs``.
 
+    Copies of a text count once, with the label that most of them have.
     Without texts of both labels nothing can be learned: there are no stems and every text scores one half.
     """
     labels = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
     share = min(1.0, max_labelled / max(1, labels.count()))
     labels = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    labelled = stored(texts.join(labels, "doc_id"), "toxicity-labelled")
+    toxic = (F.avg("toxic") >= 0.5).cast("int").alias("toxic")
+    labelled = stored(texts.join(labels, "doc_id").groupBy("text").agg(toxic), "toxicity-labelled")
     stems = _stems(labelled)
     if not stems:
         return Grammar(())
