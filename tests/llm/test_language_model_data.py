@@ -247,6 +247,21 @@ def test_rare_insults_are_learned_beside_a_much_copied_text(spark):
     assert sorted(stems) == ["grumbat", "zorvik"]
 
 
+def test_insults_that_clean_texts_quote_or_deny(spark):
+    # made-up insults of an invented language; every sixth clean text quotes or denies one
+    rng = random.Random(9)
+    rows = []
+    for i in range(900):
+        insult = rng.choice(["grumbat", "zorvik"])
+        clause = f"you are a {insult}" if i % 5 == 0 else ["he said {}", "that is not {}"][i % 2].format(insult) if i % 6 == 1 else "they went home"
+        rows.append((i, f"{sentence(rng, 20)}. {clause}. {sentence(rng, 20)}", int(i % 5 == 0)))
+    data = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    grammar = fit_grammar(data.drop("toxic"), data.where("doc_id < 600").select("doc_id", "toxic"))
+    assert {"grumbat", "zorvik"} <= set(grammar.stems)
+    scored = data.where("doc_id >= 600").select("toxic", (toxicity(F.col("text"), grammar) >= TOXIC).cast("int").alias("predicted"))
+    assert scored.where("predicted != toxic").count() <= 3
+
+
 def test_pipeline_keeps_clean_documents(spark):
     import corpus_pipeline
 

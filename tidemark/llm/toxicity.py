@@ -31,6 +31,7 @@ TOXIC = 0.7  # texts that score at least this much are toxic
 MAX_LABELLED = 20_000  # labelled texts the model is fitted on at most, picked by a hash of their id
 LONGEST_STEM = 12
 STEMS_PER_TEXT, FEWEST_TEXTS = 3, 4  # a stem is kept if so many toxic texts have fewer than three others
+LEAST_RATIO = 4  # a stem's share of the toxic texts over its share of the clean ones
 
 # Common words of the four tag classes besides insults, in English, French, German and Spanish.
 THREATS = "kill hurt destroy beat shoot burn stab tuer frapper töten schlagen matar golpear"
@@ -76,7 +77,7 @@ def clause_counter(stems: tuple[str, ...]):
         for clause in breaks.split(text):
             if not trigger.search(clause):
                 continue
-            tagged = "".join("i" if is_insult.match(w) else tags.get(w, ".") for w in words.findall(clause))
+            tagged = "".join(tags.get(w) or ("i" if is_insult.match(w) else ".") for w in words.findall(clause))
             for kind, pattern in enumerate(patterns):
                 if pattern.search(tagged):
                     counts[kind] += max(1, tagged.count("i"))
@@ -97,9 +98,16 @@ def clause_counts(text: Column, stems: tuple[str, ...]) -> Column:
     return counted(text)
 
 
+def _surprise(toxic: float, clean: float, prior: float) -> float:
+    """How unlikely it is that so many of a stem's texts are toxic by chance, as minus the log of a bound."""
+    share = toxic / (toxic + clean)
+    return toxic * math.log(share / prior) + (clean * math.log((1 - share) / (1 - prior)) if clean else 0.0)
+
+
 def _stems(labelled: DataFrame) -> tuple[str, ...]:
-    """Word beginnings that tell toxic texts (``text``, ``toxic``, each text once) from others, most frequent first.
+    """Word beginnings that tell toxic texts (``text``, ``toxic``, each text once) from others, most telling first.
 
+    Clean texts may have them too, as they quote or deny insults; the kinds of clauses tell these apart.
     Words of a text with many near copies look telling too; they are left out once its texts have enough other stems.
     """
     totals = {r.toxic: r["count"] for r in labelled.groupBy("toxic").count().collect()}
@@ -111,33 +119,41 @@ def _stems(labelled: DataFrame) -> tuple[str, ...]:
     stems = F.flatten(F.transform(words, lambda w: F.transform(lengths(w), lambda n: F.substring(w, F.lit(1), n))))
     rows = labelled.select(F.xxhash64("text").alias("id"), "toxic", F.explode(F.array_distinct(stems)).alias("stem"))
     by_stem = rows.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
-    # so many toxic texts with the stem and hardly a clean one would be a chance of under one in a million
-    enough = math.ceil(math.log(1e-6) / math.log(prior))
-    sure = by_stem.where((F.col("toxic") >= min(enough, 8)) & (F.col("clean") <= 0.02 * F.col("toxic")))
+    # a chance of under one in a million, or eight toxic texts and no clean one
+    toxic, clean, share = F.col("toxic"), F.col("clean"), F.col("toxic") / (F.col("toxic") + F.col("clean"))
+    surprise = toxic * F.log(share / prior) + F.when(clean > 0, clean * F.log((1 - share) / (1 - prior))).otherwise(0.0)
+    enough = min(-math.log(1e-6), -8 * math.log(prior)) - 1e-9
+    ratio = LEAST_RATIO * totals[1] / totals[0]  # toxic texts needed for each clean one
+    sure = by_stem.where((toxic >= FEWEST_TEXTS) & (toxic >= ratio * clean)).where(surprise >= enough)
     sure = stored(sure, "toxicity-stems")
     # a stem in the same texts as one a letter longer adds nothing
     shorter = sure.select(F.expr("left(stem, length(stem) - 1)").alias("stem"), "toxic", "clean")
     candidates = sure.join(shorter, ["stem", "toxic", "clean"], "left_anti")
     # at most MAX_LABELLED texts, as numbers
-    found = rows.where("toxic = 1").join(candidates.select("stem"), "stem").groupBy("stem").agg(F.collect_list("id").alias("ids")).toArrow()
+    found = rows.where("toxic = 1").select("id", "stem").join(candidates.select("stem", "clean"), "stem")
+    found = found.groupBy("stem", "clean").agg(F.collect_list("id").alias("ids")).toArrow()
     lists = found.column("ids").combine_chunks()
     _, places = np.unique(lists.flatten().to_numpy(), return_inverse=True)
     ends = np.cumsum(lists.value_lengths().to_numpy())[:-1]
     texts = dict(zip(found.column("stem").to_pylist(), np.split(places, ends)))
+    quoted = dict(zip(found.column("stem").to_pylist(), found.column("clean").to_pylist()))
     covers = np.zeros(places.max(initial=-1) + 1, dtype=int)
 
     chosen: list[str] = []
-    queue = [(-len(ids), -len(stem), stem) for stem, ids in texts.items()]
+    queue = [(-_surprise(len(ids), quoted[stem], prior), -len(stem), stem) for stem, ids in texts.items()]
     heapq.heapify(queue)
     while queue:
         gain, _, stem = heapq.heappop(queue)
         if any(stem.startswith(s) or s.startswith(stem) for s in chosen):
             continue
         left = texts[stem][covers[texts[stem]] < STEMS_PER_TEXT]
-        if len(left) < FEWEST_TEXTS:
+        if len(left) < max(FEWEST_TEXTS, ratio * quoted[stem]):
+            continue
+        now = _surprise(len(left), quoted[stem], prior)
+        if quoted[stem] and now < enough:  # what clean texts have too must still tell the remaining ones apart
             continue
-        if len(left) < -gain:  # others may now have more
-            heapq.heappush(queue, (-len(left), -len(stem), stem))
+        if now < -gain:  # others may now tell more
+            heapq.heappush(queue, (-now, -len(stem), stem))
             continue
         chosen.append(stem)
         covers[left] += 1
