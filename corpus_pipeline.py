@@ -27,16 +27,28 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
     return docs.where(toxicity(F.col("text"), grammar) < TOXIC)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number of their own in ``_row``, as ids can be null or repeated; stored, so it never changes."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+
+
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of every near-duplicate group, the one with the smallest id."""
-    copies = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of every near-duplicate group, the one with the smallest id; one without an id only if none has one."""
+    rows = numbered(docs)
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    groups = stored(groups, "document-groups")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "_row")).alias("first")
+    kept = groups.groupBy("component_id").agg(first).select("first._row")
+    copies = groups.join(kept, "_row", "left_anti").select("_row")
+    return rows.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without a benchmark passage."""
-    found = benchmark_matches(docs, read_table(spark, tables_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    found = benchmark_matches(rows.select(F.col("_row").alias("doc_id"), "text"), read_table(spark, tables_dir, "benchmark"))
+    return rows.join(found.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -273,3 +273,24 @@ def test_pipeline_keeps_clean_documents(spark):
     clean = corpus_pipeline.remove_contaminated(spark, kept, tables)
     assert clean.columns == docs.columns and clean.count() > 0.8 * kept.count()
     assert [name for name, _ in corpus_pipeline.STAGES] == ["toxicity", "near_duplicates", "decontamination", "packing"]
+
+
+def test_pipeline_handles_repeated_rows_and_null_ids(spark, scratch):
+    import corpus_pipeline
+
+    rng = random.Random(12)
+    twice, nameless, both, item, other = (sentence(rng, 40) for _ in range(5))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(scratch + "/benchmark.parquet")
+
+    def rows(*listed):
+        return spark.createDataFrame(listed, "doc_id long, text string")
+
+    def left(docs):
+        return Counter(tuple(r) for r in docs.collect())
+
+    docs = rows((5, twice), (5, twice), (None, nameless), (None, nameless), (None, both), (9, both), (8, both), (5, other), (None, None))
+    kept = corpus_pipeline.remove_near_duplicates(spark, docs, scratch)
+    assert left(kept) == Counter([(5, twice), (None, nameless), (8, both), (5, other), (None, None)])
+    docs = rows((None, item), (3, item), (3, item), (3, other), (None, other), (None, None))
+    clean = corpus_pipeline.remove_contaminated(spark, docs, scratch)
+    assert left(clean) == Counter([(3, other), (None, other), (None, None)])
