@@ -141,7 +141,9 @@ def word_runs(words: list[bytes]) -> np.ndarray:
         places, agreement = np.arange(end - start), _Agreement(np.array(codes, dtype=np.int64))
         for ordered in (codes, [-code for code in codes]):
             period = lyndon_lengths(ordered)
-            roots = places[(MIN_REPEATS * period <= end - start) & (places + period < end - start)]
+            # of three periods or more, the second and the third start with the same root
+            roots = places[places + np.maximum(2, MIN_REPEATS - 1) * period <= end - start]
+            roots = roots[period[roots + period[roots]] == period[roots]]
             period = period[roots]
             before = agreement.before(roots, roots + period)
             length = before + period + agreement.after(roots, roots + period)
