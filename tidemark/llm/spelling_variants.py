@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import small_batches, stored
+from tidemark.llm.common import partitions, small_batches, stored
 from tidemark.sources.tables import read_table
 
 LETTERS = re.compile("[A-Za-zÀ-ÿ]+")
@@ -27,6 +27,7 @@ MIN_LETTERS = 7
 MIN_COUNT = 2
 USUAL = 10  # a form is at least so many times as frequent as its variant
 COUNTED = 100_000  # different words a task counts before it passes them on
+WORDS_PER_TASK = 50_000  # of which one task compares the pairs, about a million
 
 CUT, SKIP, SKIP_FIRST = 0, 1, 2
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -93,34 +94,46 @@ def _dictionary(words: DataFrame) -> DataFrame:
     return words.select("rank", "word").mapInArrow(paired, "beginning long, ending long, kind byte, rank long")
 
 
-def _neighbours(pairs: DataFrame) -> DataFrame:
-    """Per ``rank`` its number of near words and the smallest rank among them.
+def meetings(beginning: np.ndarray, ending: np.ndarray, kind: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What words find at the pairs they share: their ranks, the number of near words there, and the smallest rank of those.
 
     Those who skip a letter to one pair number no more than the alphabet's letters, and one word at most
     is cut there.  Every two neighbours meet at exactly one pair that counts.
     """
-    shared = pairs.groupBy("beginning", "ending").agg(
-        F.array_sort(F.collect_list(F.when(F.col("kind") != CUT, F.struct("rank", "kind")))).alias("skip"),
-        F.min(F.when(F.col("kind") == CUT, F.col("rank"))).alias("whole"),
-    )
-    first = F.filter("skip", lambda s: s["kind"] == SKIP_FIRST)
-    shared = shared.where("size(skip) + if(whole is null, 0, 1) > 1").withColumn("first", first)
-    whole = F.col("whole")
-    # the others who skip to the pair, and the word cut there if the skip is the one that counts
-    skipping = F.transform(
-        "skip",
-        lambda s: F.struct(
-            s["rank"].alias("rank"),
-            (F.size("skip") - 1 + F.when((s["kind"] == SKIP_FIRST) & whole.isNotNull(), 1).otherwise(0)).alias("n"),
-            F.least(
-                F.when(s["rank"] != F.get("skip", F.lit(0))["rank"], F.get("skip", F.lit(0))["rank"]).otherwise(F.get("skip", F.lit(1))["rank"]),
-                F.when(s["kind"] == SKIP_FIRST, whole),
-            ).alias("best"),
-        ),
-    )
-    cut = F.when(whole.isNotNull(), F.array(F.struct(whole.alias("rank"), F.size("first").alias("n"), F.get("first", F.lit(0))["rank"].alias("best"))))
-    each = shared.select(F.inline(F.concat(skipping, F.coalesce(cut, F.array()))))
-    return each.where("n > 0").groupBy("rank").agg(F.sum("n").alias("n_near"), F.min("best").alias("best"))
+    mixed = (beginning.view(np.uint64) * _FACTOR) ^ ending.view(np.uint64)
+    ordered = np.sort(mixed)
+    shared = np.flatnonzero(np.isin(mixed, ordered[1:][ordered[1:] == ordered[:-1]]))
+    if not len(shared):
+        return rank[:0], rank[:0], rank[:0]
+    shared = shared[np.lexsort((rank[shared], kind[shared] == CUT, ending[shared], beginning[shared]))]
+    beginning, ending, kind, rank = beginning[shared], ending[shared], kind[shared], rank[shared]
+    start = np.flatnonzero(np.r_[True, (np.diff(beginning) != 0) | (np.diff(ending) != 0)])
+    last = np.r_[start[1:], len(rank)] - 1
+    pair = np.repeat(np.arange(len(start)), last - start + 1)
+    none = np.iinfo(np.int64).max
+    skips, counts = np.add.reduceat(kind != CUT, start, dtype=np.int64), kind == SKIP_FIRST
+    whole = np.where(kind[last] == CUT, rank[last], none)[pair]
+    # the most frequent of the others who skip a letter to the pair
+    other = np.where(np.arange(len(rank)) == start[pair], rank[np.minimum(start + 1, last)][pair], rank[start][pair])
+    other = np.where(skips[pair] > 1, other, none)
+    best = np.where(counts, np.minimum(other, whole), other)
+    n = skips[pair] - 1 + (counts & (whole != none))
+    cut = kind == CUT
+    n[cut] = np.add.reduceat(counts, start, dtype=np.int64)[pair[cut]]
+    best[cut] = np.minimum.reduceat(np.where(counts, rank, none), start)[pair[cut]]
+    return rank[n > 0], n[n > 0], best[n > 0]
+
+
+def _neighbours(pairs: DataFrame, tasks: int) -> DataFrame:
+    """Per ``rank`` its number of near words ``n_near`` and the smallest rank among them, ``best``."""
+
+    def met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = [np.concatenate(c) for c in zip(*([column.to_numpy() for column in batch.columns] for batch in batches))]
+        if columns:
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in meetings(*columns)], names=["rank", "n", "best"])
+
+    dealt = pairs.repartition(tasks, "beginning", "ending").mapInArrow(met, "rank long, n long, best long")
+    return dealt.groupBy("rank").agg(F.sum("n").alias("n_near"), F.min("best").alias("best"))
 
 
 def _roots(forms: DataFrame) -> DataFrame:
@@ -149,7 +162,7 @@ def spelling_variants(docs: DataFrame, min_letters: int = MIN_LETTERS, min_count
     # ranks ascend from the most frequent word on, so the least of several ranks is the most frequent word's
     ordered = counts.repartitionByRange(F.desc("n"), F.asc("word")).sortWithinPartitions(F.desc("n"), F.asc("word"))
     words = stored(ordered.withColumn("rank", F.monotonically_increasing_id()), "ranked-words")
-    near = _neighbours(_dictionary(words))
+    near = _neighbours(_dictionary(words), max(partitions(docs.sparkSession), words.count() // WORDS_PER_TASK))
     form = words.select(F.col("rank").alias("best"), F.col("word").alias("form"), F.col("n").alias("form_n"))
     rows = words.join(near, "rank", "left").join(form, "best", "left")
     usual_form = F.col("form_n") >= usual * F.col("n")
