@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -10,10 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tidemark.llm import near_duplicates as near_duplicates_module
 from tidemark.llm import chat, fingerprints, packing, sharding, token_counts, token_files, url_filter
 from tidemark.llm.common import tokenizer_file
 from tidemark.llm.decontamination import benchmark_matches
-from tidemark.llm.near_duplicates import connected, linked_groups, near_duplicates, shingles
+from tidemark.llm.near_duplicates import connected, linked_groups, near_duplicates
 from tidemark.llm.toxicity import TOXIC, fit_grammar, toxicity
 
 WORDS = [a + b for a in "ba ke li mo nu ra so ti vu we".split() for b in "dan fer gol him jus kor lem nip".split()]
@@ -42,7 +44,6 @@ def test_token_files_round_trip(spark, docs, scratch):
     definition = tokenizer_file("byte_bpe_50k.json")
     token_files.write_token_files(docs, scratch + "/t", definition)
     tokenizer, start, every = Tokenizer.from_str(definition), 0, []
-    tokenizer.encode_special_tokens = True
     read = token_files.read_token_files(spark, scratch + "/t").orderBy("doc_id").collect()
     for doc, row in zip(docs.orderBy("doc_id").collect(), read, strict=True):
         ids = tokenizer.encode(doc.text or "", add_special_tokens=False).ids + [0]
@@ -50,6 +51,10 @@ def test_token_files_round_trip(spark, docs, scratch):
         assert np.frombuffer(row.ids, "<u4").tolist() == ids
         start, every = start + len(ids), every + ids
     assert token_files.read_ids(spark, scratch + "/t", 100, 5000).tolist() == every[100:5100]
+    assert token_files.read_ids(spark, scratch + "/t", len(every), 9).tolist() == []
+    blocks, _ = token_files._blocks_between(spark, scratch + "/t", 100, 5100)
+    plan = blocks.select("payload")._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(part," in plan.split("PushedFilters")[1]
     for bits in range(1, 33):
         ids = np.random.default_rng(bits).integers(0, 2**bits, 1003, dtype=np.uint64)
         assert (token_files.unpack(token_files.pack(ids, bits), bits, 1003) == ids).all()
@@ -62,7 +67,6 @@ def test_packing_keeps_every_token_within_capacities(docs):
     pieces = packing.token_pieces(docs, definition).withColumn("crc", F.crc32("ids")).drop("ids")
     rows = packing.pack_pieces(pieces, max_documents=9, weights=(1.0, 0.1, 0.1)).collect()
     tokenizer, found = Tokenizer.from_str(definition), {(r.doc_id, r.piece): r for r in rows}
-    tokenizer.encode_special_tokens = True
     for doc in docs.collect():
         ids = np.array(tokenizer.encode(doc.text or "", add_special_tokens=False).ids + [1], dtype="<u4")
         for piece, at in enumerate(range(0, len(ids), 4096)):
@@ -119,9 +123,17 @@ def test_fingerprints_estimate_weighted_similarity(docs):
     assert all(rows[3 * i] == rows[3 * (60 + i)] for i in range(5))
 
 
-def test_near_duplicates_match_brute_force(spark, docs):
+def word_shingles(text):
+    """The set of five-word shingles; fewer words are one shingle."""
+    words = [re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in re.findall(r"[^\x20\x09-\x0D]+", text or "")]
+    return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+
+
+@pytest.mark.parametrize("chunk", [500, 3])
+def test_near_duplicates_match_brute_force(spark, docs, monkeypatch, chunk):
+    monkeypatch.setattr(near_duplicates_module, "CHUNK", chunk)  # small chunks make the test's groups large ones
     rows = docs.select("doc_id", "text").collect()
-    sets = [set(shingles(r.text).tolist()) for r in rows]
+    sets = [word_shingles(r.text) for r in rows]
     group = list(range(len(rows)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):

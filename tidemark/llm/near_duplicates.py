@@ -14,6 +14,7 @@ within which all sets are compared exactly.  Equal sets are one member throughou
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import groupby
 
 import numpy as np
@@ -22,31 +23,31 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import partitions, stored
+from tidemark.llm.bloom import with_possible
+from tidemark.llm.common import partitions, small_batches, stored
 from tidemark.sources.tables import read_table
 
 SHINGLE = 5
 THRESHOLD = 75  # per cent
 HALVES, HASHES_PER_HALF = 12, 3  # finds 99.7 % of the pairs at the threshold itself, all but one in 100,000 at 85 %
-CHUNK = 500  # sets of a cluster compared in one go; a larger cluster is compared chunk by chunk
-MAX_WORDS = 500_000
+CHUNK = 500  # sets of a cluster compared in one go
+MAX_WORDS = 100_000  # whose hashes a task remembers
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _FACTORS = np.random.default_rng(5).integers(0, 2**63, 2 * HALVES * HASHES_PER_HALF, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-class _WordHashes(dict):
+class WordHashes(dict):
+    """Hashes of words, remembered while a task runs; a few MB."""
+
     def __missing__(self, word: bytes) -> int:
         code = xxhash.xxh3_64_intdigest(word)
-        if len(self) < MAX_WORDS:
+        if len(self) < MAX_WORDS and len(word) < 40:
             self[word] = code
         return code
 
 
-_hashes = _WordHashes()
-
-
-def shingles(text: str | None) -> np.ndarray:
+def shingles(text: str | None, hashes: WordHashes) -> np.ndarray:
     """The sorted distinct shingles of a text as 64-bit hashes; A-Z in lower case, words parted by ASCII white space.
 
     A text of fewer than five words is one shingle, a text without words has none.
@@ -54,7 +55,7 @@ def shingles(text: str | None) -> np.ndarray:
     words = (text or "").encode().lower().split()
     if not words:
         return np.empty(0, dtype=np.uint64)
-    codes = np.fromiter(map(_hashes.__getitem__, words), dtype=np.uint64, count=len(words))
+    codes = np.fromiter(map(hashes.__getitem__, words), dtype=np.uint64, count=len(words))
     size = min(SHINGLE, len(words))
     mixed = np.full(len(words) - size + 1, size, dtype=np.uint64)
     for i in range(size):
@@ -79,8 +80,9 @@ def _sketches(docs: DataFrame) -> DataFrame:
     """Per row the size of its set, a digest equal for equal sets, and its half keys."""
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [shingles(text.as_py()) for text in batch.column(1)]
+        hashes = WordHashes()
+        for batch in small_batches(batches):
+            sets = [shingles(text.as_py(), hashes) for text in batch.column(1)]
             columns = [
                 batch.column(0),
                 pa.array(map(len, sets), pa.int64()),
@@ -153,28 +155,74 @@ def linked_groups(sets: list[np.ndarray], threshold: int = THRESHOLD) -> np.ndar
         groups = least
 
 
+def _compared(texts: DataFrame, keys: list[str], tasks: int) -> DataFrame:
+    """Each row's ``doc_id`` as ``a`` and the smallest id it is linked to among rows of equal ``keys`` as ``b``."""
+    rows = texts.repartition(tasks, *keys).sortWithinPartitions(*keys, "doc_id").select(*keys, "doc_id", "text")
+
+    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        each = (row for batch in small_batches(batches) for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for _, group in groupby(each, key=lambda row: row[:-2]):
+            ids, sets = zip(*((row[-2], shingles(row[-1], hashes)) for row in group))
+            firsts = np.array(ids)[linked_groups(list(sets))]
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(firsts, pa.int64())], names=["a", "b"])
+
+    return rows.mapInArrow(linked, "a long, b long")
+
+
 def _links(docs: DataFrame, clusters: DataFrame) -> DataFrame:
-    """Pairs that connect what is linked inside each cluster, from the members' full sets."""
-    sizes = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks"))
-    members = clusters.join(sizes, "cluster").withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.col("chunks")).cast("int"))
-    texts = docs.select("doc_id", "text").join(members, "doc_id")
-    # a chunk meets each chunk of its cluster once: (0, 0) alone, or all pairs of different ones
-    others = F.filter(F.sequence(F.lit(0), F.col("chunks") - 1), lambda c: (F.col("chunks") == 1) | (c != F.col("chunk")))
-    texts = texts.select("cluster", "chunk", F.explode(others).alias("other"), "doc_id", "text")
-    key = ["cluster", "low", "high"]
-    texts = texts.select("cluster", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high"), "doc_id", "text")
-    texts = texts.repartition(partitions(docs.sparkSession), *key).sortWithinPartitions(*key, "doc_id")
-
-    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        for _, group in groupby(rows, key=lambda row: row[:3]):
-            ids, sets = zip(*((row[3], shingles(row[4])) for row in group))
-            found = [(ids[i], ids[g]) for i, g in enumerate(linked_groups(list(sets))) if ids[i] != ids[g]]
-            if found:
-                a, b = zip(*found)
-                yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
-
-    return texts.mapInArrow(compared, "a long, b long")
+    """Pairs that connect what is linked inside each cluster, from the members' full sets.
+
+    A cluster of up to ``CHUNK`` texts is compared at once.  A larger one is dealt over chunks; of each
+    group found in a chunk one text goes on to the next round, so a large group of near copies soon is
+    one.  What then is still apart is compared in full (``_across``).
+    """
+    tasks = partitions(docs.sparkSession)
+    # only texts that may be members move; the same join at every size
+    texts = with_possible(docs.select("doc_id", "text"), "doc_id", clusters).where("_possible").drop("_possible")
+    texts = stored(texts.join(clusters.hint("merge"), "doc_id"), "cluster-texts")
+    live, found, large = texts, [], None
+    while True:
+        sizes = live.groupBy("cluster").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks"))
+        chunk = F.pmod(F.xxhash64("doc_id", F.lit(len(found))), F.col("chunks")).cast("int")
+        dealt = live.join(sizes, "cluster").withColumn("chunk", chunk)
+        found.append(stored(_compared(dealt, ["cluster", "chunk"], tasks), "compared-texts"))
+        unfinished = stored(sizes.where("chunks > 1").select("cluster"), "large-clusters")
+        large = large or unfinished
+        firsts = found[-1].where("a = b").select(F.col("a").alias("doc_id"))
+        before, live = live, live.join(unfinished, "cluster", "left_semi").join(firsts, "doc_id", "left_semi")
+        live = stored(live, "first-texts")
+        # each round leaves a few texts of a group of near copies; texts that are all different stay
+        if live.isEmpty() or (len(found) > 1 and 2 * live.count() > before.count()):
+            break
+    links = reduce(DataFrame.unionByName, found).where("a > b")
+    return links if large.isEmpty() else links.unionByName(_across(texts.join(large, "cluster", "left_semi"), links, tasks))
+
+
+def _across(texts: DataFrame, links: DataFrame, tasks: int) -> DataFrame:
+    """Links between texts of a cluster that ``links`` do not connect yet.
+
+    Texts are dealt over buckets: a large group has its own ones, which need not meet each other, small
+    groups share theirs.  Each two buckets of a cluster that hold different groups are compared.
+    """
+    groups = connected(links).select(F.col("member").alias("doc_id"), "component")
+    members = texts.select("doc_id", "cluster").join(groups, "doc_id", "left").withColumn("group", F.coalesce("component", "doc_id"))
+    members = stored(members.select("doc_id", "cluster", "group"), "cluster-groups")
+    sizes = members.groupBy("cluster", "group").agg(F.ceil(F.count("*") / CHUNK).alias("own"), F.count("*").alias("n"))
+    small = F.sum(F.when(F.col("own") == 1, F.col("n")).otherwise(0))
+    shared = sizes.groupBy("cluster").agg(F.ceil(small / CHUNK).alias("shared"), F.count("*").alias("groups")).where("groups > 1")
+    sizes = sizes.join(shared, "cluster")
+    owner = F.when(F.col("own") > 1, F.col("group"))
+    part = F.when(F.col("own") > 1, F.pmod(F.xxhash64("doc_id"), "own")).otherwise(F.pmod(F.xxhash64("group"), "shared"))
+    bucket = F.xxhash64("cluster", owner, part).alias("bucket")
+    dealt = stored(members.join(sizes, ["cluster", "group"]).select("doc_id", "cluster", owner.alias("owner"), bucket), "buckets")
+    one = dealt.select("cluster", "owner", "bucket").distinct()
+    other = one.select("cluster", F.col("owner").alias("other_owner"), F.col("bucket").alias("other"))
+    meeting = one.join(other, "cluster").where("bucket <= other and (owner is null or other_owner is null or owner != other_owner)")
+    meeting = meeting.where("bucket != other or owner is null").select(F.col("bucket").alias("low"), F.col("other").alias("high"))
+    both = meeting.select("low", "high", F.explode(F.array_distinct(F.array("low", "high"))).alias("bucket"))
+    asked = dealt.select("doc_id", "bucket").join(both, "bucket").join(texts.select("doc_id", "text"), "doc_id")
+    return _compared(asked, ["low", "high"], tasks).where("a > b")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

@@ -17,24 +17,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tidemark.llm.common import stored, tokenizer_file
+from tidemark.llm.common import small_batches, stored, tokenizer_file
 from tidemark.llm.tokens import word_encoder
 from tidemark.sources.tables import read_table
 
 PIECES_PER_TASK = 5_000  # a packing task's share; each one ends with a few part-filled sequences
 
 
-def token_pieces(docs: DataFrame, definition: str, end_id: int = 1, max_tokens: int = 4096) -> DataFrame:
+def token_pieces(docs: DataFrame, definition: str, end_id: int = 1, max_tokens: int = 4096, plain: bool = False) -> DataFrame:
     """Encode whole texts, end each with ``end_id`` and cut only those longer than ``max_tokens``.
 
     Gives ``doc_id``, ``piece`` (from 0), ``start`` (ids before it), ``length`` and ``ids``
-    (little-endian 32-bit integers).  A null text is the end id alone.
+    (little-endian 32-bit integers).  A null text is the end id alone.  With ``plain``, control strings
+    in a text are ordinary text.
     """
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(definition)
-        for batch in batches:
+        encoder = word_encoder(definition, plain)
+        for batch in small_batches(batches, 64):
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = encoder.ids(text.as_py()) + end

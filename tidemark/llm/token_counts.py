@@ -17,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import tokenizer_file
+from tidemark.llm.common import small_batches, tokenizer_file
 from tidemark.sources.tables import read_table
 
-MAX_WORDS = 1_000_000  # counts remembered per process
+MAX_WORDS = 200_000  # counts remembered per process, about 20 MB
 
 
 class LongestMatchCounter(dict):
@@ -76,12 +76,12 @@ class LongestMatchCounter(dict):
     def __missing__(self, word: str) -> int:
         # one character per byte, so that the spelling covers every text
         pieces = self.count((" " + word).encode().decode("latin-1").translate(self.spelling) if self.spelling else word)
-        if len(self) < MAX_WORDS and len(word) < 100:
+        if len(self) < MAX_WORDS and len(word) < 40:
             self[word] = pieces
         return pieces
 
 
-@functools.lru_cache(maxsize=2)
+@functools.lru_cache(maxsize=1)
 def byte_level_counter(definition: str) -> LongestMatchCounter:
     """The process's counter for a byte-level vocabulary (the JSON text of its tokenizer file)."""
     # printable Latin-1 bytes are spelled as themselves, the others as the characters from 256 on
@@ -100,7 +100,7 @@ def token_counts(docs: DataFrame, definition: str) -> DataFrame:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = byte_level_counter(definition)
-        for batch in batches:
+        for batch in small_batches(batches):
             words = [(text.as_py() or "").split() for text in batch.column(1)]
             totals = [sum(map(counter.__getitem__, w)) for w in words]
             lengths = pa.array(map(len, words), pa.int64())

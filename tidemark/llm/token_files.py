@@ -11,11 +11,12 @@ executors are lost.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import partitions, tokenizer_file
@@ -53,17 +54,18 @@ def unpack(payload: bytes, bits: int, count: int) -> np.ndarray:
     return out.reshape(-1)[:count]
 
 
-def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int = 0) -> None:
+def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int = 0, plain: bool = False) -> None:
     """Encode every whole text, end it with ``end_id`` and write the ids in ascending ``doc_id`` order.
 
     A null text is an empty document (its end id alone).  Rows with a null
-    ``doc_id`` come first; rows that repeat a ``doc_id`` are all kept.
+    ``doc_id`` come first; rows that repeat a ``doc_id`` are all kept.  With ``plain``, control strings
+    in a text are ordinary text.
     """
     bits = max(1, int(vocabulary_size(definition) - 1).bit_length())
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(definition)
+        encoder = word_encoder(definition, plain)
         part, block, first = TaskContext.get().partitionId(), 0, 0
         ids, doc_ids, lengths, held = [], [], [], 0
 
@@ -129,16 +131,26 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     return blocks.mapInArrow(documents, "doc_id long, start long, n_tokens long, ids binary")
 
 
+def _blocks_between(spark: SparkSession, path: str, start: int, end: int) -> tuple[DataFrame, int]:
+    """The blocks that hold the ids from position ``start`` to ``end``, and the position of the first one.
+
+    Found from the small columns alone; the scan of the payloads then filters on stored columns.
+    """
+    places = _with_starts(spark, path).where((F.col("start") < end) & (F.col("start") + F.col("n_ids") > start))
+    ranges = places.groupBy("part").agg(F.min("start").alias("start"), F.min("block").alias("low"), F.max("block").alias("high")).collect()
+    wanted = [(F.col("part") == r.part) & F.col("block").between(r.low, r.high) for r in ranges]
+    blocks = spark.read.schema(_BLOCKS).parquet(path).where(reduce(Column.__or__, wanted, F.lit(False)))
+    return blocks, min((r.start for r in ranges), default=0)
+
+
 def read_ids(spark: SparkSession, path: str, start: int, count: int) -> np.ndarray:
-    """``count`` ids from position ``start`` on; only the blocks that hold them are read whole."""
-    blocks = _with_starts(spark, path).where(
-        (F.col("start") < start + count) & (F.col("start") + F.col("n_ids") > start)
-    )
-    rows = blocks.select("start", "n_ids", "bits", "payload").orderBy("start").collect()
+    """``count`` ids from position ``start`` on; only the blocks that hold them are read."""
+    blocks, first = _blocks_between(spark, path, start, start + count)
+    rows = blocks.select("part", "block", "n_ids", "bits", "payload").orderBy("part", "block").collect()
     if not rows:
         return np.empty(0, dtype=np.uint32)
     ids = np.concatenate([unpack(bytes(r.payload), r.bits, r.n_ids) for r in rows])
-    return ids[max(0, start - rows[0].start) :][:count]
+    return ids[max(0, start - first) :][:count]
 
 
 def stored_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,9 +15,9 @@ import re
 import numpy as np
 from tokenizers import Tokenizer
 
-MAX_WORDS = 500_000  # remembered per process; later words are encoded each time
-# Python calls these white space, the tokenizers do not; such texts are encoded in one piece.
-_SEPARATORS = re.compile("[\x1c-\x1f]")
+MAX_WORDS = 100_000  # remembered per process, about 20 MB; later words are encoded each time
+# Python calls these white space, the tokenizers do not.
+_SEPARATORS = "[\x1c-\x1f]"
 _WORD_WITH_SPACE = re.compile(r"\s*\S+|\s+")
 # Words that every supported tokenizer splits alike: letters, with the space before them, then points and commas.
 _PLAIN_WORD = re.compile("(\n?)( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]*)")
@@ -29,12 +29,17 @@ class WordEncoder(dict):
 
     Plain words go straight to the tokenizer's vocabulary model, which skips its slow bookkeeping of
     character positions; all others take the whole encoder.
+
+    Control strings in a text (such as an end-of-text mark) become their control ids, as the tokenizers
+    library does by default; with ``plain`` they are ordinary text.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, plain: bool = False):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # control strings in a text are ordinary text
+        self.tokenizer.encode_special_tokens = plain
+        controls = [] if plain else [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.in_one_piece = re.compile("|".join([_SEPARATORS, *controls]))
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         # byte-level vocabularies keep white space, word vocabularies drop it
@@ -58,14 +63,14 @@ class WordEncoder(dict):
         if ids is None:
             tokens = self.model.tokenize(part.translate(self.spelling))
             ids = b"".join([t.id.to_bytes(4, "little") for t in tokens])
-            if len(self.parts) < MAX_WORDS:
+            if len(self.parts) < MAX_WORDS and len(part) < 40:
                 self.parts[part] = ids
         return ids
 
     def __missing__(self, word: str) -> bytes:
         plain = _PLAIN_WORD.fullmatch(word)
         ids = b"".join(map(self.part, plain.groups())) if plain else self.encode(word)
-        if len(self) < MAX_WORDS and len(word) < 100:
+        if len(self) < MAX_WORDS and len(word) < 40:
             self[word] = ids
         return ids
 
@@ -73,15 +78,15 @@ class WordEncoder(dict):
         """All ids of a text; null counts as empty."""
         if not text:
             return b""
-        if _SEPARATORS.search(text):
+        if self.in_one_piece.search(text):
             return self.encode(text)
         return b"".join(map(self.__getitem__, self.split(text)))
 
 
-@functools.lru_cache(maxsize=2)
-def word_encoder(definition: str) -> WordEncoder:
+@functools.lru_cache(maxsize=1)
+def word_encoder(definition: str, plain: bool = False) -> WordEncoder:
     """The process's encoder for a tokenizer definition (the JSON text of its file)."""
-    return WordEncoder(definition)
+    return WordEncoder(definition, plain)
 
 
 def vocabulary_size(definition: str) -> int:

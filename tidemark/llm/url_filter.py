@@ -1,8 +1,7 @@
 """Judge page addresses by rules for hosts and paths and by a list of blocked addresses.
 
 The list may be long.  A blocked Bloom filter of it is small enough to send to
-every task: one 512-bit block per address hash, all bits of an address in one
-block.  Addresses the filter rejects are certainly not listed; the few others go
+every task.  Addresses the filter rejects are certainly not listed; the few others go
 to an exact join, which removes the false positives.
 """
 
@@ -13,13 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.bloom import with_possible
 from tidemark.sources.tables import read_table
 
-BITS_PER_ADDRESS, BITS_SET = 12, 6
-WORDS = 8  # 64-bit words of a block
-MAX_BLOCKS = 1 << 17  # 8 MB of bits are sent at most; a longer list only means more candidates for the join
-
-
 @dataclass(frozen=True)
 class Rule:
     """Judges a host and its subdomains where the path starts with ``path``."""
@@ -60,31 +55,6 @@ def canonical(host: Column, path: Column) -> Column:
     return F.concat(F.regexp_replace(host, r"^www\.|:(80|443)$", ""), F.regexp_replace(path, "/+$", ""))
 
 
-def _block(address: Column, blocks: int) -> Column:
-    return F.pmod(F.xxhash64(address), F.lit(blocks))
-
-
-def _masks(address: Column) -> list[Column]:
-    """The address's bits in each of its block's words."""
-    random = F.xxhash64(address, F.lit(1))
-    bits = [F.shiftrightunsigned(random, 9 * i).bitwiseAND(F.lit(511)).cast("int") for i in range(BITS_SET)]
-    masks = []
-    for word in range(WORDS):
-        mask = F.lit(0).cast("long")
-        for bit in bits:
-            one = F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(F.lit(63)))
-            here = F.shiftright(bit, 6) == word
-            mask = mask.bitwiseOR(F.when(here, one).otherwise(F.lit(0).cast("long")))
-        masks.append(mask)
-    return masks
-
-
-def bloom_filter(listed: DataFrame, address: str, blocks: int) -> DataFrame:
-    """The filter of a list: a row per block in use with its ``WORDS`` words."""
-    rows = listed.select(_block(F.col(address), blocks).alias("_block"), *[m.alias(f"_word{i}") for i, m in enumerate(_masks(F.col(address)))])
-    return rows.groupBy("_block").agg(*[F.bit_or(f"_word{i}").alias(f"_word{i}") for i in range(WORDS)])
-
-
 def judge_urls(pages: DataFrame, listed: DataFrame, rules: tuple[Rule, ...] = DEFAULT_RULES) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule`` and ``verdict`` (allow or block) of every row of ``pages``.
 
@@ -93,7 +63,6 @@ def judge_urls(pages: DataFrame, listed: DataFrame, rules: tuple[Rule, ...] = DE
     url has an empty host and path and is allowed.
     """
     listed = listed.select(F.col("address").alias("_address")).where(F.col("_address").isNotNull()).distinct()
-    blocks = min(MAX_BLOCKS, 1 + listed.count() * BITS_PER_ADDRESS // (64 * WORDS))
     host, path = F.col("host"), F.col("path")
     fitting, verdict = F.lit(None).cast("string"), F.lit(None).cast("string")
     for rule in sorted(reversed(rules), key=lambda r: len(r.name)):
@@ -103,13 +72,8 @@ def judge_urls(pages: DataFrame, listed: DataFrame, rules: tuple[Rule, ...] = DE
     judged = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     judged = judged.select("*", fitting.alias("rule"), verdict.alias("_ruled"), canonical(host, path).alias("_address"))
 
-    # at most MAX_BLOCKS rows
-    blocked = F.broadcast(bloom_filter(listed, "_address", blocks))
-    probed = judged.withColumn("_block", _block(F.col("_address"), blocks)).join(blocked, "_block", "left")
-    hit = F.col("_word0").isNotNull() & F.col("_ruled").isNull()
-    for i, mask in enumerate(_masks(F.col("_address"))):
-        hit = hit & (F.col(f"_word{i}").bitwiseAND(mask) == mask)
-    probed = probed.withColumn("_possible", F.coalesce(hit, F.lit(False)))
+    probed = with_possible(judged, "_address", listed)
+    probed = probed.withColumn("_possible", F.col("_possible") & F.col("_ruled").isNull())
 
     columns = ["page_id", "host", "path", "rule"]
     passed = probed.where(~F.col("_possible")).select(*columns, F.coalesce("_ruled", F.lit("allow")).alias("verdict"))
