@@ -15,12 +15,12 @@ import re
 import numpy as np
 from tokenizers import Tokenizer
 
-MAX_WORDS = 100_000  # remembered per process, about 20 MB; later words are encoded each time
+MAX_WORDS = 200_000  # remembered per process, about 40 MB; later words are encoded each time
 # Python calls these white space, the tokenizers do not.
 _SEPARATORS = "[\x1c-\x1f]"
 _WORD_WITH_SPACE = re.compile(r"\s*\S+|\s+")
 # Words that every supported tokenizer splits alike: letters, with the space before them, then points and commas.
-_PLAIN_WORD = re.compile("(\n?)( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]*)")
+_PLAIN_WORD = re.compile("(\n?)( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]*)|[.,]+|\n")
 _PLAIN_CHARACTERS = [chr(c) for c in range(0x250) if _PLAIN_WORD.fullmatch(chr(c))] + list("\n .,")
 
 
@@ -46,7 +46,6 @@ class WordEncoder(dict):
         self.split = _WORD_WITH_SPACE.findall if self.encode(" ") else str.split
         self.model = self.tokenizer.model
         self.spelling = str.maketrans({c: self._spelled(c) for c in _PLAIN_CHARACTERS})
-        self.parts: dict[str, bytes] = {"": b""}
 
     def _spelled(self, character: str) -> str:
         """A character as the vocabulary spells it."""
@@ -57,19 +56,14 @@ class WordEncoder(dict):
     def encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
-    def part(self, part: str) -> bytes:
-        """Ids of a run of letters or of marks."""
-        ids = self.parts.get(part)
-        if ids is None:
-            tokens = self.model.tokenize(part.translate(self.spelling))
-            ids = b"".join([t.id.to_bytes(4, "little") for t in tokens])
-            if len(self.parts) < MAX_WORDS and len(part) < 40:
-                self.parts[part] = ids
-        return ids
-
     def __missing__(self, word: str) -> bytes:
         plain = _PLAIN_WORD.fullmatch(word)
-        ids = b"".join(map(self.part, plain.groups())) if plain else self.encode(word)
+        if not plain:
+            ids = self.encode(word)
+        elif plain[2] == word or not plain[2]:
+            ids = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(word.translate(self.spelling))])
+        else:
+            ids = b"".join([self[part] for part in plain.groups() if part])
         if len(self) < MAX_WORDS and len(word) < 40:
             self[word] = ids
         return ids
