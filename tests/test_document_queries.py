@@ -385,3 +385,28 @@ def test_field_profile_of_deep_and_dotted_documents(spark):
         ("a.b", "number"): 1, ("a", "object"): 2, ("a.b", "object"): 1, ("a.b.c", "object"): 1, ("a.b.c.d", "object"): 1,
         ("a.b.c.d.e", "object"): 1, ("a.b.c.d.e.f", "array"): 1,
     }
+
+
+def test_only_valid_json_gives_documents(spark):
+    # made-up bodies: cut off, closed too often, followed by junk or by another value
+    invalid = ['{"a":1}]', '{"a":1}] junk', '{"a":1}],[{"b":2}', '{"a":1', '{"a":1} {"b":2}', '{"a":1},{"b":2}', "", " ", "{'a':1}", '{"a":NaN}', '{"a":1}]//"']
+    valid = {'{"a":1}': 1, ' [{"a":1}, {"a":1,"a":2}]\n': 2, "[]": 0, '"{x"': 0, '["{x"]': 0, "7": 0, "null": 0, '{"a":"]"}': 1, '[{"a":[1]},3]': 0}
+    bodies = [*invalid, *valid]
+    responses = spark.createDataFrame([(i, 200, b) for i, b in enumerate(bodies)], "request_id long, status int, body string")
+    rows = {bodies[r.request_id]: r for r in D.classify_responses(responses).collect()}
+    assert {b for b in bodies if rows[b].outcome == "invalid_json"} == set(invalid)
+    assert {b: len(rows[b]._docs) for b in valid} == valid
+    assert rows[' [{"a":1}, {"a":1,"a":2}]\n']._docs == ['{"a":1}', '{"a":1,"a":2}']
+
+
+def test_numbers_are_equal_only_by_value(spark):
+    bodies = ['{"n":9007199254740993}', '{"n":9007199254740992}', '{"n":9007199254740992.0}', '{"n":0.1}', '{"n":1e-1}', '{"n":1e300}', '{"n":"0.1"}']
+    docs = spark.createDataFrame([(b,) for b in bodies], "body string")
+
+    def equal(value):
+        return sorted(r.body for r in D.filter_path_equal(docs, "n", value).collect())
+
+    assert equal(9007199254740993) == bodies[:1]
+    assert equal(9007199254740992) == sorted(bodies[1:3])
+    assert equal(0.1) == sorted(bodies[3:5])
+    assert equal(1e300) == bodies[5:6]

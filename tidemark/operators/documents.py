@@ -8,6 +8,8 @@ null or a value of some JSON type; every rule below keeps the three apart.
 
 from __future__ import annotations
 
+from decimal import Context, Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from tidemark.session import checkpoint_root
 
 MESSAGE_MAX_LENGTH = 255  # VARCHAR(255) of the typed table's message column
 LONG_MIN = -(1 << 63)
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 # ---------------------------------------------------------------------------
@@ -35,14 +38,18 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     keep their digits and form and repeated keys stay.  The parser for types
     refuses an object with a repeated key; such a body is judged by its text.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), "array<string>")
-    parsed = responses.withColumn("_v", J.parse("body")).withColumn("_values", wrapped)
-    valid = F.size("_values") == 1  # one value and nothing after it
-    parsed = parsed.withColumn("_whole", F.when(valid, F.get("_values", F.lit(0))))
-    is_array = F.col("_whole").startswith("[")
+    # The body is followed by its own digest in an array of two: a body that closes the array
+    # early, holds several values or is cut off cannot bring the digest to the second place.
+    marked = responses.withColumn("_mark", F.md5(F.encode("body", "UTF-8")))
+    wrapped = F.concat(F.lit("["), F.col("body"), F.lit(',"'), F.col("_mark"), F.lit('"]'))
+    parsed = marked.withColumn("_values", F.from_json(wrapped, "array<string>", STRICT_JSON))
+    valid = (F.size("_values") == 2) & (F.get("_values", F.lit(1)) == F.col("_mark"))
+    first = F.substring(F.ltrim(F.col("body"), F.lit(" \t\r\n")), 1, 1)
+    start = F.when(first == "{", "object").when(first == "[", "array").otherwise("other")
+    parsed = parsed.withColumn("_type", F.when(valid, start)).withColumn("_whole", F.get("_values", F.lit(0)))
+    is_array = F.col("_type") == "array"
+    parsed = parsed.withColumn("_v", F.when(is_array, J.parse("body")))
     parsed = parsed.withColumn("_parts", F.when(is_array, F.from_json("_whole", "array<string>")))
-    start = F.when(is_array, "array").when(F.col("_whole").startswith("{"), "object")
-    parsed = parsed.withColumn("_type", F.when(valid, F.coalesce(J.json_type(F.col("_v")), start)))
     v, t, arr = F.col("_v"), F.col("_type"), F.col("_parts")
     all_objects = F.when(v.isNotNull(), F.forall(_elements(v), lambda x: J.json_type(x) == "object")).otherwise(
         F.forall(arr, lambda x: x.startswith("{"))
@@ -61,7 +68,7 @@ def classify_responses(responses: DataFrame) -> DataFrame:
         .when(F.col("outcome") == "array", arr)
         .otherwise(F.array().cast("array<string>"))
     )
-    return parsed.withColumn("outcome", outcome).withColumn("_docs", docs).drop("_v", "_values", "_whole", "_parts", "_type")
+    return parsed.withColumn("outcome", outcome).withColumn("_docs", docs).drop("_mark", "_v", "_values", "_whole", "_parts", "_type")
 
 
 def ingest_payloads(responses: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -220,7 +227,12 @@ def filter_path_equal(docs: DataFrame, path: str, value: str | bool | float, bod
     elif isinstance(value, str):
         kind, same = "string", F.encode(J.as_string(raw), "UTF-8") == F.encode(F.lit(value), "UTF-8")
     else:
+        # as decimals where both fit, so large whole numbers keep all their digits
         kind, same = "number", J.as_double(raw) == F.lit(float(value))
+        exact = Decimal(repr(value))
+        if abs(exact) < 10**20 and exact == exact.quantize(Decimal(1).scaleb(-18), context=Context(prec=38)):
+            number = F.try_variant_get(raw, "$", "decimal(38,18)")
+            same = F.coalesce(number == F.lit(exact).cast("decimal(38,18)"), same)
     return docs.where((J.json_type(raw) == kind) & same)
 
 
