@@ -26,7 +26,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tidemark.functions.timestamps import MICROS
 from tidemark.operators import series as S
-from tidemark.operators.load import write_once
+from tidemark.operators.load import table_exists, write_once
 from tidemark.plans import monitoring as M
 from tidemark.session import new_work_dir
 from tidemark.sources import read_table, table_stream
@@ -54,17 +54,23 @@ def series_stream(samples: DataFrame, targets: DataFrame, snapshots: DataFrame)
 
 
 def _last_progress(spark: SparkSession, progress_dir: str, before_batch: int | None) -> tuple:
-    """(samples_max, snapshots_max, emitted_upto) after the last batch before ``before_batch``."""
-    try:
-        rows = spark.read.parquet(progress_dir)
-    except AnalysisException:
-        return None, None, None
-    if before_batch is not None:
-        rows = rows.where(F.col("batch") < before_batch)
-    last = rows.orderBy(F.col("batch").desc()).limit(1).collect()
-    if not last:
+    """(samples_max, snapshots_max, emitted_upto) after the batch before ``before_batch``, or after the last one.
+
+    Every batch writes its own part, so a batch reads one small file however many came before.
+    """
+    path = progress_dir if before_batch is None else os.path.join(progress_dir, f"part=b{before_batch - 1:012d}")
+    if not table_exists(spark, path):
         return None, None, None
-    return last[0].samples_max, last[0].snapshots_max, last[0].emitted_upto
+    last = spark.read.parquet(path).orderBy(F.col("batch").desc()).first()
+    return last.samples_max, last.snapshots_max, last.emitted_upto
+
+
+def final_step(samples_max: int | None, snapshots_max: int | None, delay_us: int) -> int | None:
+    """The last step that no row within the delay can change any more; times in microseconds."""
+    if samples_max is None or snapshots_max is None:
+        return None
+    close = min(samples_max, snapshots_max) - delay_us - 1
+    return close - close % STEP_US
 
 
 def _later(a: int | None, b: int | None) -> int | None:
@@ -117,12 +123,10 @@ def start_dashboard_stream(
         batch.unpersist()
         s_max, t_max = _later(s_max, seen.get(SAMPLES)), _later(t_max, seen.get(SNAPSHOTS))
         new_emitted = emitted
-        if s_max is not None and t_max is not None:
-            close = min(s_max, t_max) - delay_us - 1
-            upto = close - close % STEP_US
-            if emitted is None or upto > emitted:
-                _emit(spark, landed_dir, result_dir, part, emitted, upto)
-                new_emitted = upto
+        upto = final_step(s_max, t_max, delay_us)
+        if upto is not None and (emitted is None or upto > emitted):
+            _emit(spark, landed_dir, result_dir, part, emitted, upto)
+            new_emitted = upto
         progress = spark.createDataFrame([(batch_id, s_max, t_max, new_emitted)], PROGRESS_SCHEMA)
         write_once(progress, os.path.join(progress_dir, f"part={part}"))
 
