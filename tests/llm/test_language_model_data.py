@@ -193,6 +193,20 @@ def test_shards_are_even_and_gapless(docs):
     assert sharding.kd_tree_shards(sized.where("doc_id < 0"), "doc_id", "size", ["size"], 5).count() == 0
 
 
+@pytest.mark.parametrize("tables", ["odd", "sf0.01"])
+def test_equal_texts_share_a_shard(spark, tables):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], tables)
+    placed = sharding.sharded_documents(spark, folder, shards=8).select("doc_id", "shard", "size")
+    docs = spark.read.parquet(os.path.join(folder, "documents.parquet")).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows = docs.join(placed, "doc_id").collect()
+    shards, sizes = {}, Counter()
+    for row in rows:
+        shards.setdefault(row.text, set()).add(row.shard)
+        sizes[row.shard] += row.size
+    assert len(shards) < len(rows) and all(len(s) == 1 for s in shards.values())
+    assert max(sizes.values()) < 1.3 * min(sizes.values())
+
+
 def test_url_verdicts(spark):
     urls = ["http://A.Example.NET/en/1", "https://x.net/", "https://x.net", "http://de.example.com/de/?q", "http://bad.example.com/p/?a#b", "http://www.bad.example.com:80/p", "nothing", None, "http://notnet/en"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")

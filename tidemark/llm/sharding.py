@@ -6,7 +6,7 @@ Medians are found on all rows by narrowing a 60-bit key fifteen bits a pass:
 each pass sums bytes per bin and only the bin that holds the median comes back
 to the driver.  A key is the metadata value, then a hash of the group, then a
 hash of the row, so a group (such as equal texts) stays together unless it is
-too heavy for that, and then its rows are split.
+heavier than a shard, and then its rows are split.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from tidemark.llm.common import stored
 from tidemark.sources.tables import read_table
 
 KEY_BITS, PASS_BITS = 60, 15
-VALUE_BITS, GROUP_BITS = 16, 24  # the other 20 bits tell the rows of a group apart
+VALUE_BITS, GROUP_BITS, ROW_BITS = 15, 30, 15  # passes end where a part of the key does
 
 
 @dataclass
@@ -51,8 +51,11 @@ class Median:
     below: float = 0.0
 
 
-def _medians(rows: DataFrame, root: Node, searches: list[Median], tolerance: float) -> None:
-    """Set each search's node threshold, one pass over the rows for every ``PASS_BITS`` of the keys."""
+def _medians(rows: DataFrame, root: Node, searches: list[Median], tolerance: float, shard: float) -> None:
+    """Set each search's node threshold, one pass over the rows for every ``PASS_BITS`` of the keys.
+
+    Whatever weighs no more than ``tolerance``, or is one group of no more than a ``shard``, is not cut.
+    """
     spark = rows.sparkSession
     for left in range(KEY_BITS - PASS_BITS, -1, -PASS_BITS):
         if not searches:
@@ -78,7 +81,8 @@ def _medians(rows: DataFrame, root: Node, searches: list[Median], tolerance: flo
                 continue
             bin_, weight, up_to = found[name]._bin, found[name]._bytes, found[name]._up_to
             before = up_to - weight
-            if left == 0 or weight <= tolerance or found[name]._rows == 1:
+            whole = shard if left <= ROW_BITS else tolerance
+            if left == 0 or weight <= whole or found[name]._rows == 1:
                 short = search.wanted - search.below
                 keep = up_to - short < short - before
                 search.node.threshold = ((bin_ + 1) << left) - 1 if keep else (bin_ << left) - 1
@@ -92,13 +96,15 @@ def kd_tree_shards(
     """All rows of ``items`` with ``shard`` (from 0) and ``slot`` (from 0 without gaps, by ``item``).
 
     ``size`` is a row's weight in bytes and ``dimensions`` are numbers; a null counts as 0 bytes, and as
-    the lowest place of a dimension.  A row or group lighter than ``tolerance`` of a shard moves whole.
+    the lowest place of a dimension.  Shards are even up to ``tolerance`` of a shard, or the weight of a
+    group: rows with an equal ``group`` share a shard if they agree in all dimensions and weigh no more than one.
+    Input columns called ``shard`` or ``slot`` are replaced.
     """
     limits = [f(F.col(d).cast("double")) for d in dimensions for f in (F.min, F.max)]
     total, *limits = items.agg(F.sum(size), *limits).first()
     together = F.xxhash64(group) if group else F.xxhash64(item)
-    tie = F.shiftrightunsigned(together, 64 - GROUP_BITS)
-    tie = F.shiftleft(tie, 20).bitwiseOR(F.shiftrightunsigned(F.xxhash64(item, F.lit(1)), 44))
+    tie = F.shiftleft(F.shiftrightunsigned(together, 64 - GROUP_BITS), ROW_BITS)
+    tie = tie.bitwiseOR(F.shiftrightunsigned(F.xxhash64(item, F.lit(1)), 64 - ROW_BITS))
     keyed = items
     for i, name in enumerate(dimensions):
         low, high = limits[2 * i] or 0.0, limits[2 * i + 1] or 0.0
@@ -127,12 +133,12 @@ def kd_tree_shards(
                 searches.append(Median(node, fact.weight * half / node.shards))
             else:
                 node.threshold = (1 << KEY_BITS) - 1
-        _medians(rows, root, searches, tolerance * (total or 0) / shards)
+        _medians(rows, root, searches, tolerance * (total or 0) / shards, (total or 0) / shards)
         for node in level:
             node.halves = (Node(node.first, half := node.shards // 2), Node(node.first + half, node.shards - half))
         level = [half for node in level for half in node.halves]
 
-    placed = keyed.withColumn("shard", root.leaf()).select(*items.columns, "shard")
+    placed = keyed.select(*[c for c in items.columns if c not in ("shard", "slot")], root.leaf().alias("shard"))
     return _numbered(placed, item, shards)
 
 
@@ -151,7 +157,10 @@ def _numbered(placed: DataFrame, item: str, shards: int, rows_per_task: int = 1_
 
 
 def sharded_documents(spark: SparkSession, tables_dir: str, shards: int = 40) -> DataFrame:
-    """Documents in 40 shards of near-equal bytes, split by text length and language; equal texts stay together."""
+    """Documents in 40 shards of near-equal bytes, split by text length and script; equal texts stay together.
+
+    The script shows in the bytes a character takes; unlike the stored language it is the same for equal texts.
+    """
     text = F.coalesce(F.col("text"), F.lit(""))
     size = F.octet_length(text)
     docs = read_table(spark, tables_dir, "documents").select(
@@ -160,9 +169,9 @@ def sharded_documents(spark: SparkSession, tables_dir: str, shards: int = 40) ->
         F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
         F.xxhash64(text).alias("text_hash"),
         F.log2(size + 1.0).alias("length"),
-        (F.crc32(F.encode("lang", "UTF-8")) % 1000).alias("language"),
+        (size / F.greatest(F.char_length(text), F.lit(1))).alias("script"),
     )
-    placed = kd_tree_shards(docs, "doc_id", "size", ["length", "language"], shards, group="text_hash")
+    placed = kd_tree_shards(docs, "doc_id", "size", ["length", "script"], shards, group="text_hash")
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
