@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duckdb_rows, spark_rows
 from tidemark.operators import documents as D
+from tidemark.operators import load as L
 from tidemark.operators import timings as T
 from tidemark.plans import documents as Q
 from tidemark.plans import timings as TQ
@@ -410,3 +411,36 @@ def test_numbers_are_equal_only_by_value(spark):
     assert equal(9007199254740992) == sorted(bodies[1:3])
     assert equal(0.1) == sorted(bodies[3:5])
     assert equal(1e300) == bodies[5:6]
+
+
+@pytest.mark.parametrize("area", [(0, 60, -20, 60), (-10, 10, 170, -170), (-90, 90, 5, 5.5), (51, 52, -180, 180)])
+def test_documents_in_area_match_a_full_search(spark, sf001, odd, scratch, area):
+    south, north, west, east = area
+    for name, tables in (("plain", sf001), ("odd", odd)):
+        expected = set()
+        for row in pq.read_table(os.path.join(tables, "position_docs.parquet")).to_pylist():
+            position = json.loads(row["body"]).get("iss_position") if row["body"] else None
+            try:
+                lat, lon = (float(position[k]) for k in ("latitude", "longitude"))
+            except (KeyError, TypeError, ValueError):
+                continue
+            if south <= lat <= north and (west <= lon <= east if west <= east else lon >= west or lon <= east):
+                expected.add((row["_id"], row["body"], lat, lon))
+        found = Q.documents_in_area(spark, tables, *area, out_dir=os.path.join(scratch, name))
+        assert set(map(tuple, found.collect())) == expected
+
+
+def test_area_searches_skip_files(spark, scratch):
+    points = spark.range(40_000).select(
+        F.col("id").cast("string").alias("_id"), (F.rand(1) * 180 - 90).alias("latitude"), (F.rand(2) * 360 - 180).alias("longitude")
+    )
+    nowhere = spark.createDataFrame([("none", None, 1.0)], "_id string, latitude double, longitude double")
+    L.write_on_curve(points.unionByName(nowhere), scratch + "/copy", {"latitude": (-90, 90), "longitude": (-180, 180)})
+    copy = spark.read.parquet(scratch + "/copy")
+    assert copy.count() == 40_001
+    boxes = copy.groupBy("_metadata.file_path").agg(*[f(c).alias(f"{c}_{f.__name__}") for c in ("latitude", "longitude") for f in (F.min, F.max)]).collect()
+    small = [b for b in boxes if b.latitude_max and b.latitude_max >= 10 and b.latitude_min <= 12 and b.longitude_max >= 20 and b.longitude_min <= 24]
+    band = [b for b in boxes if b.latitude_max and b.latitude_max >= 10 and b.latitude_min <= 12]
+    assert len(boxes) == 64 and len(small) <= 4 and len(band) <= 20
+    plan = copy.where(D.in_area(10, 12, 20, 24))._jdf.queryExecution().executedPlan().toString()
+    assert "erThanOrEqual(latitude,10" in plan.split("PushedFilters")[1]

@@ -192,6 +192,23 @@ def flatten_positions(docs: DataFrame, id_col: str = "_id", body_col: str = "bod
     )
 
 
+def with_coordinates(docs: DataFrame, body_col: str = "body") -> DataFrame:
+    """Documents with ``latitude`` and ``longitude`` as typed columns, read from ``iss_position``.
+
+    Numbers and decimal text count; a missing, null or other value gives NULL, which says that there is no position.
+    """
+    parsed = docs.withColumn("_v", J.parse(body_col))
+    latitude, longitude = (J.number_or_decimal_text(J.get(F.col("_v"), f"iss_position.{name}")) for name in ("latitude", "longitude"))
+    return parsed.withColumn("latitude", latitude).withColumn("longitude", longitude).drop("_v")
+
+
+def in_area(south: float, north: float, west: float, east: float) -> Column:
+    """Whether ``latitude`` and ``longitude`` lie in an area, borders included; with ``west`` above ``east`` it crosses the 180th meridian."""
+    longitude = F.col("longitude")
+    across = (longitude >= west) | (longitude <= east) if west > east else (longitude >= west) & (longitude <= east)
+    return (F.col("latitude") >= south) & (F.col("latitude") <= north) & across
+
+
 def reject_reason(max_message: int = MESSAGE_MAX_LENGTH) -> Column:
     """Why a flattened row cannot be loaded into the typed table, or NULL."""
     return (

@@ -13,7 +13,7 @@ from functools import reduce
 from operator import and_
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -141,6 +141,40 @@ def write_clustered(df: DataFrame, path: str, *columns: str, files: int | None =
     )
 
 
+CURVE_BITS = 16  # per column
+
+
+def curve_place(columns: dict[str, tuple[float, float]]) -> Column:
+    """A row's place on a space-filling curve through the named columns: rows near each other in all of them are near on it.
+
+    Each column has a least and a greatest value; its place between them is cut to ``CURVE_BITS`` bits (values
+    outside count as the nearest border), and the columns' bits take turns, the highest first.  Null
+    if any column is null.  For up to three columns.
+    """
+    place = F.lit(0).cast("long")
+    for at, (name, (low, high)) in enumerate(columns.items()):
+        share = (F.col(name).cast("double") - F.lit(low)) / F.lit(float(high - low))
+        cell = F.floor(F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0)) * ((1 << CURVE_BITS) - 1)).cast("long")
+        for bit in range(CURVE_BITS):
+            moved = F.shiftleft(F.shiftright(cell, bit).bitwiseAND(F.lit(1).cast("long")), bit * len(columns) + len(columns) - 1 - at)
+            place = place.bitwiseOR(moved)
+    return place
+
+
+def write_on_curve(df: DataFrame, path: str, columns: dict[str, tuple[float, float]], files: int | None = None) -> None:
+    """Write ``df`` so that range filters on any of ``columns`` skip files, and filters on several skip most.
+
+    ``columns`` maps each column to its least and greatest value.  Files hold neighbouring parts of a
+    space-filling curve through all of them, so each covers a small box, which Parquet's statistics tell the
+    reader.  Without ``files`` there are enough for skipping to pay, of at most a million rows each.  Rows with a
+    null in one of the columns are kept, together.
+    """
+    files = files or max(1, min(64, df.count() // 50), df.count() // 1_000_000)
+    placed = df.withColumn("_place", curve_place(columns))
+    ordered = placed.repartitionByRange(files, F.col("_place").asc_nulls_first(), *columns).sortWithinPartitions("_place")
+    ordered.drop("_place").write.mode("errorifexists").parquet(path)
+
+
 def profile_stored_table(spark: SparkSession, path: str) -> DataFrame:
     """Row count and total size of a stored table's files, raw and readable."""
     files = spark.read.parquet(path).select(

@@ -247,6 +247,21 @@ def cluster_positions_by_latitude(
     return R.filter_greater(clustered, "lattitude", threshold)
 
 
+def documents_in_area(
+    spark: SparkSession, tables_dir: str, south: float = 0, north: float = 60, west: float = -20, east: float = 60,
+    out_dir: str | None = None, files: int | None = None,
+) -> DataFrame:
+    """Stored documents whose position lies in an area, found in a copy of the collection laid out by position.
+
+    The copy holds both coordinates as typed columns beside the unchanged documents, those without a
+    position too; a search reads only the files whose coordinates can lie in the area.
+    """
+    out = os.path.join(_out(spark, out_dir, "documents-by-position"), "documents")
+    located = D.with_coordinates(read_table(spark, tables_dir, "position_docs").select("_id", "body"))
+    L.write_on_curve(located, out, {"latitude": (-90, 90), "longitude": (-180, 180)}, files)
+    return spark.read.parquet(out).where(D.in_area(south, north, west, east))
+
+
 # ---------------------------------------------------------------------------
 # Loading documents into the typed table
 # ---------------------------------------------------------------------------
