@@ -444,3 +444,13 @@ def test_area_searches_skip_files(spark, scratch):
     assert len(boxes) == 64 and len(small) <= 4 and len(band) <= 20
     plan = copy.where(D.in_area(10, 12, 20, 24))._jdf.queryExecution().executedPlan().toString()
     assert "erThanOrEqual(latitude,10" in plan.split("PushedFilters")[1]
+
+
+def test_strict_migration_inserts_nothing_if_a_document_is_bad(spark, scratch):
+    docs = _docs(spark, ['{"message":"success","timestamp":1700000000}', '{"message":"success","iss_position":null}'])
+    with pytest.raises(ValueError, match="nothing was inserted"):
+        Q.migrate(spark, docs, scratch + "/table", scratch + "/work", strict=True)
+    assert spark.read.parquet(scratch + "/table").count() == 0
+    assert [r.reason for r in spark.read.parquet(scratch + "/work/rejects").collect()] == ["bad_position"]
+    Q.migrate(spark, docs.limit(1), scratch + "/table", scratch + "/again", strict=True)
+    assert spark.read.parquet(scratch + "/table").count() == 1

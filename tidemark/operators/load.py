@@ -74,10 +74,17 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def one_per_key(df: DataFrame, key: Sequence[str], order_by: str | Column | None = None) -> DataFrame:
+    """One row per key: the first by ``order_by`` (of equally early ones any), or any one without it."""
+    if order_by is None:
+        return df.dropDuplicates(list(key))
+    return df.groupBy(*key).agg(F.min_by(F.struct(*df.columns), order_by).alias("_first")).select("_first.*")
+
+
 def new_keys_only(
-    spark: SparkSession, df: DataFrame, path: str, key: Sequence[str], prune_on: str | None = None
+    spark: SparkSession, df: DataFrame, path: str, key: Sequence[str], prune_on: str | None = None, order_by: str | Column | None = None
 ) -> DataFrame:
-    """Rows of ``df`` whose key is not yet in the table at ``path``, one row per key.
+    """Rows of ``df`` whose key is not yet in the table at ``path``, one row per key: the first by ``order_by`` if given.
 
     With ``prune_on`` (a key column), only stored rows inside the range of that
     column in ``df`` are read: the range is two literals, so the filter reaches
@@ -94,7 +101,7 @@ def new_keys_only(
         if lo is None:
             return df.limit(0)
         existing = existing.where(F.col(prune_on).between(F.lit(lo).cast(kind), F.lit(hi).cast(kind)))
-    return df.dropDuplicates(list(key)).join(existing, list(key), "left_anti")
+    return one_per_key(df, key, order_by).join(existing, list(key), "left_anti")
 
 
 def insert_new_keys(
@@ -104,8 +111,9 @@ def insert_new_keys(
     key: Sequence[str],
     schema: StructType,
     prune_on: str | None = None,
+    order_by: str | Column | None = None,
 ) -> None:
-    """Append the rows whose key is not in the table yet (each key once).
+    """Append the rows whose key is not in the table yet (each key once, its first row by ``order_by`` if given).
 
     Running it again with the same input appends nothing.  A table that does
     not exist yet is created by the append itself (nothing to compare with).
@@ -113,12 +121,12 @@ def insert_new_keys(
     insert), so it is persisted for the call.
     """
     if not table_exists(spark, path):
-        conform(df.dropDuplicates(list(key)), schema).write.mode("append").parquet(path)
+        conform(one_per_key(df, key, order_by), schema).write.mode("append").parquet(path)
         return
     if prune_on:
         df = df.persist()
     try:
-        conform(new_keys_only(spark, df, path, key, prune_on), schema).write.mode("append").parquet(path)
+        conform(new_keys_only(spark, df, path, key, prune_on, order_by), schema).write.mode("append").parquet(path)
     finally:
         if prune_on:
             df.unpersist()

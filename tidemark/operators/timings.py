@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RUN_KEY = ["session_id", "test", "system", "run"]
@@ -69,3 +72,41 @@ def index_speedup(runs: DataFrame, without: str = "filter_no_index", with_index:
     return means.where(F.col("no_index_ms").isNotNull() | F.col("with_index_ms").isNotNull()).withColumn(
         "speedup", F.when(F.col("with_index_ms") > 0, F.col("no_index_ms") / F.col("with_index_ms"))
     )
+
+
+DRAWS = 1_000
+SESSION_GROUPS = 100_000  # sessions are drawn one by one up to about this many, then in groups
+# Chance that a session is drawn at most 0, 1, 2, ... times when as many are drawn as there are
+_AT_MOST = [math.exp(-1) * sum(1 / math.factorial(k) for k in range(n + 1)) for n in range(9)]
+
+
+def timing_ratio_intervals(runs: DataFrame, a: str = "mongodb", b: str = "postgres", draws: int = DRAWS) -> DataFrame:
+    """Per test the ratio of both systems' mean times with its 95% interval over random draws of the sessions.
+
+    A Poisson bootstrap: each draw takes every session a random number of times, one on average, which follows
+    from a hash of session and draw, so all draws come from one aggregation and a rerun gives the same interval.
+    ``faster`` names a system only if the interval excludes 1.  ``different_answers`` counts the runs for which both
+    systems returned rows, but not equally many.
+    """
+    runs, time = distinct_runs(runs), F.col("execution_time_ms")
+    of_a, of_b = F.col("system") == a, F.col("system") == b
+    group = F.pmod(F.xxhash64("session_id"), F.lit(SESSION_GROUPS)).alias("group")
+    sums = [f(F.when(of, time)).alias(f"{f.__name__}_{name}") for name, of in (("a", of_a), ("b", of_b)) for f in (F.sum, F.count)]
+    sessions = runs.where(time.isNotNull() & (of_a | of_b)).groupBy("test", group).agg(*sums)
+    drawn = sessions.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(draws))))
+    chance = F.shiftrightunsigned(F.xxhash64("test", "group", "draw"), 11) / float(1 << 53)
+    drawn = drawn.withColumn("times", reduce(Column.__add__, [(chance > limit).cast("int") for limit in _AT_MOST]))
+    total = {c: F.sum(F.col("times") * F.col(c)) for c in ("sum_a", "count_a", "sum_b", "count_b")}
+    mean_a, mean_b = (F.try_divide(total[f"sum_{s}"], total[f"count_{s}"]) for s in "ab")
+    ratios = drawn.groupBy("test", "draw").agg(F.when(mean_b > 0, mean_a / mean_b).alias("drawn"))
+    limits = ratios.groupBy("test").agg(F.percentile("drawn", F.array(F.lit(0.025), F.lit(0.975))).alias("limits"))
+    limits = limits.select("test", F.get("limits", F.lit(0)).alias("low"), F.get("limits", F.lit(1)).alias("high"))
+
+    counted = runs.where(time.isNotNull()).select("test", "session_id").distinct().groupBy("test").agg(F.count("*").alias("sessions"))
+    rows = "rows_returned"
+    answers = runs.groupBy("test", "session_id", "run").agg(F.max(F.when(of_a, F.col(rows))).alias("a"), F.max(F.when(of_b, F.col(rows))).alias("b"))
+    answers = answers.groupBy("test").agg(F.count(F.when(F.col("a") != F.col("b"), 1)).alias("different_answers"))
+    means = compare_timings(runs, a, b).where((F.col(f"{a}_ms") > 0) & (F.col(f"{b}_ms") > 0)).select("test", "ratio")
+    faster = F.when(F.col("high") < 1, a).when(F.col("low") > 1, b).otherwise("unclear")
+    found = means.join(limits, "test").join(counted, "test").join(answers, "test")
+    return found.select("test", "ratio", "low", "high", faster.alias("faster"), "sessions", "different_answers")

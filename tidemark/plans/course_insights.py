@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators import reach
+from tidemark.session import new_work_dir
 from tidemark.sources import read_table
 
 
@@ -89,3 +93,14 @@ SELECT a AS id_cours, CAST(rank AS INTEGER) AS rank, b AS related_id, matiere AS
        CAST(shared AS BIGINT) AS shared_students, similarity
 FROM r JOIN courses ON id_cours = b WHERE rank <= 10
 """
+
+
+def course_reach_by_period(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Estimated students per course in every week, month, quarter and year, from daily summaries.
+
+    The summaries are added to ``out_dir``, where later logs can join them and ``reach.reach_between``
+    answers any other range of days.
+    """
+    summaries = os.path.join(out_dir or new_work_dir(spark, "course-reach"), "daily")
+    reach.add_reach(read_table(spark, tables_dir, "connection_logs"), summaries)
+    return reach.reach_by_period(spark, summaries)

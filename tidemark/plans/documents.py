@@ -275,6 +275,7 @@ def migrate(
     limit: int = 0,
     drop: bool = False,
     reuse_outputs: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """Flatten, validate and insert documents (``_id``, ``body``) into the typed table.
 
@@ -290,6 +291,9 @@ def migrate(
     not exist yet.  The insert itself skips ids already in the table, so a
     replay never inserts twice.
 
+    With ``strict`` a single rejected document stops the load before anything is inserted; the
+    rejects are written, so they can be looked at.
+
     Returns one row: rows_read, rows_rejected, rows_skipped, rows_inserted.
     """
     if where is not None:
@@ -321,6 +325,8 @@ def migrate(
         L.write_once(bad, rejects)
     else:
         bad.write.mode("errorifexists").parquet(rejects)
+    if strict and not bad.isEmpty():
+        raise ValueError(f"rejected documents, nothing was inserted; see {rejects}")
     L.insert_new_keys(spark, staged.where(F.col("status") == "new"), target_dir, ["id"], POSITIONS_SCHEMA, prune_on="id")
     return staged.agg(
         F.count(F.lit(1)).cast("bigint").alias("rows_read"),

@@ -62,3 +62,8 @@ SELECT system, no_index_ms, with_index_ms,
        CASE WHEN with_index_ms > 0 THEN no_index_ms / with_index_ms END AS speedup
 FROM m WHERE no_index_ms IS NOT NULL OR with_index_ms IS NOT NULL
 """
+
+
+def timing_ratio_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per test: how sure the faster store is, and how often the stores' answers differ."""
+    return T.timing_ratio_intervals(read_table(spark, tables_dir, "timing_runs"), "mongodb", "postgres")
