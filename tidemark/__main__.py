@@ -13,13 +13,17 @@ import inspect
 import sys
 from collections.abc import Callable
 
-from tidemark.plans import course_loads, courses, documents, monitoring, timings
+from tidemark.plans import course_insights, course_loads, courses, documents, monitoring, monitoring_history, timings
 from tidemark.session import builder
 from tidemark.streaming import connections as stream_connections
 from tidemark.streaming import documents as stream_documents
+from tidemark.streaming import late_rows
 from tidemark.streaming import metrics as stream_metrics
 
-MODULES = [courses, course_loads, documents, timings, monitoring, stream_connections, stream_documents, stream_metrics]
+MODULES = [
+    courses, course_loads, course_insights, documents, timings, monitoring, monitoring_history,
+    stream_connections, stream_documents, stream_metrics, late_rows,
+]
 
 
 def find_query(name: str) -> Callable | None:
