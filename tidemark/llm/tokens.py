@@ -15,9 +15,9 @@ import re
 import numpy as np
 from tokenizers import Tokenizer
 
-MAX_WORDS = 200_000  # remembered per process, about 40 MB; later words are encoded each time
+MAX_WORDS = 500_000  # remembered per process, about 100 MB; later words are encoded each time
 # Python calls these white space, the tokenizers do not.
-_SEPARATORS = "[\x1c-\x1f]"
+_SEPARATORS = ["\x1c", "\x1d", "\x1e", "\x1f"]
 _WORD_WITH_SPACE = re.compile(r"\s*\S+|\s+")
 # Words that every supported tokenizer splits alike: letters, with the space before them, then points and commas.
 _PLAIN_WORD = re.compile("(\n?)( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]*)|[.,]+|\n")
@@ -38,8 +38,8 @@ class WordEncoder(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = plain
-        controls = [] if plain else [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.in_one_piece = re.compile("|".join([_SEPARATORS, *controls]))
+        controls = [] if plain else [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.undivided = [*_SEPARATORS, *controls]  # texts that hold one are encoded in one piece
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         # byte-level vocabularies keep white space, word vocabularies drop it
@@ -72,7 +72,7 @@ class WordEncoder(dict):
         """All ids of a text; null counts as empty."""
         if not text:
             return b""
-        if self.in_one_piece.search(text):
+        if any([mark in text for mark in self.undivided]):
             return self.encode(text)
         return b"".join(map(self.__getitem__, self.split(text)))
 
