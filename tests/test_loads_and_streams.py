@@ -189,6 +189,43 @@ def test_stream_metrics_ignores_only_rows_later_than_delay(spark, scratch):
     assert landed.where(F.col("value") == 7).count() == 1
 
 
+def test_dashboard_stream_goes_on_after_a_pause(spark, scratch):
+    """Metrics that fall silent for longer than the delay, with and without coming back, as in the batch dashboard."""
+    import datetime as dt
+
+    from tidemark.plans import monitoring as M
+    from tidemark.streaming import metrics as SM
+
+    base = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    silent = {  # made-up gaps in minutes: from, to
+        M.BACKENDS: (20, 75), M.XACT_ROLLBACK: (31, 90), M.DISK_READ: (40, 999), M.MEM_AVAILABLE: (10, 52), M.STMT_CALLS: (25, 60),
+    }
+
+    def rows(start, end):
+        for i in range(start * 4, end * 4):
+            for n, metric in enumerate(SM.METRICS):
+                low, high = silent.get(metric, (0, 0))
+                if not low <= i / 4 < high:
+                    source = "snapshots" if metric.startswith("pg_stat_statements") else "samples"
+                    labels = 'instance="h",job="j"' + (',mode="idle"' if metric == M.CPU else "")
+                    yield source, metric, labels, base + dt.timedelta(seconds=i * 15 + n % 5), float(i * (n + 1) % 977)
+
+    schema = "source string, metric string, labels string, ts timestamp, value double"
+    src, work, ck = (os.path.join(scratch, n) for n in ("src", "work", "ck"))
+    os.makedirs(src)
+    stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(src)
+    for start in range(0, 120, 24):
+        spark.createDataFrame(list(rows(start, start + 24)), schema).coalesce(1).write.parquet(f"{src}/{start}")
+        SM.start_dashboard_stream(stream, work, ck, delay_seconds=300).awaitTermination()
+        every = spark.read.option("recursiveFileLookup", "true").parquet(src)
+        if start in (48, 96):  # the results are whole after each flush, and the stream goes on after it
+            SM.flush(spark, work)
+            smp, stm = every.where("source = 'samples'"), every.where("source = 'snapshots'")
+            expected = M.dashboard_rows(smp.drop("source"), stm.drop("source"))
+            assert_same_rows(spark_rows(SM.dashboard_results(spark, work)), spark_rows(expected))
+    assert len(SM._progress(spark, work).needed) < 3  # older samples are not read again
+
+
 def test_position_load_restart_adds_nothing_twice(spark, sf001, scratch):
     responses = spark.read.parquet(os.path.join(sf001, "responses.parquet"))
     src = os.path.join(scratch, "src")

@@ -32,6 +32,8 @@ LOOKBACK_SECONDS = 300  # how far back a gauge read as-of may look
 BUCKET_SECONDS = 7200  # span of time handled by one per-series task
 SERIES = ["metric", "labels"]
 MAX_BROADCAST_TARGETS = 100_000
+# Steps later than the first time (None: all) and up to the second, in epoch microseconds.
+StepRange = tuple[int | None, int]
 
 SAMPLE_KEY = ["target", "metric", "labels", "ts"]
 STATEMENT_KEY = ["ts", "target", "queryid", "dbid"]
@@ -146,7 +148,7 @@ def _bucketed(samples: DataFrame, lookback_us: int, bucket_us: int) -> DataFrame
 
 def _metric_last_sample(samples: DataFrame) -> DataFrame:
     """Latest sample time per metric: steps never go past it.  One row per metric."""
-    return samples.groupBy("metric").agg(F.max("tsu").alias("_metric_hi"))
+    return samples.groupBy("metric").agg(F.max("tsu").alias("_upto"))
 
 
 def _prepare(
@@ -154,19 +156,25 @@ def _prepare(
     lookback_us: int,
     bucket_us: int,
     bounds_from: DataFrame | None = None,
+    steps: StepRange | None = None,
 ) -> DataFrame:
-    """Samples with ``tsu``, placed in their buckets (plus context copies), with the metric's last time.
+    """Samples with ``tsu``, placed in their buckets (plus context copies), with the first and last time to answer.
+
+    Without ``steps`` the last time is that of the metric's latest sample.
 
     Landed copies of a sample are removed here, inside the (series, bucket)
     partitioning the per-series window needs anyway, so deduplication costs
     no shuffle of its own.
     """
     s = samples.select(*SERIES, F.unix_micros("ts").alias("tsu"), "value")
-    src = s if bounds_from is None else bounds_from.select("metric", F.unix_micros("ts").alias("tsu"))
-    bounds = _metric_last_sample(src)
     placed = _bucketed(s, lookback_us, bucket_us).repartition(*SERIES, "bucket")
     placed = placed.groupBy(*SERIES, "bucket", "tsu").agg(F.max("value").alias("value"))
-    return placed.join(F.broadcast(bounds), "metric")
+    if steps is not None:
+        after, upto = steps
+        first = F.col("bucket") if after is None else F.greatest("bucket", F.lit(after + 1))
+        return placed.select("*", first.alias("_from"), F.lit(upto).cast("long").alias("_upto"))
+    src = s if bounds_from is None else bounds_from.select("metric", F.unix_micros("ts").alias("tsu"))
+    return placed.withColumn("_from", F.col("bucket")).join(F.broadcast(_metric_last_sample(src)), "metric")
 
 
 def _series_window() -> Window:
@@ -174,9 +182,9 @@ def _series_window() -> Window:
 
 
 def _clamp_steps(lo: Column, hi: Column, bucket_us: int) -> tuple[Column, Column]:
-    """Restrict a step interval to the partition's bucket and the metric's last sample."""
-    lo = F.greatest(lo, F.col("bucket"))
-    hi = F.least(hi, F.col("bucket") + F.lit(bucket_us - 1), F.col("_metric_hi"))
+    """Restrict a step interval to the partition's bucket and the times to answer."""
+    lo = F.greatest(lo, F.col("_from"))
+    hi = F.least(hi, F.col("bucket") + F.lit(bucket_us - 1), F.col("_upto"))
     return lo, hi
 
 
@@ -189,16 +197,18 @@ def sample_at_steps(
     step_seconds: int = STEP_SECONDS,
     lookback_seconds: int = LOOKBACK_SECONDS,
     bucket_seconds: int = BUCKET_SECONDS,
+    steps: StepRange | None = None,
 ) -> DataFrame:
     """Each series as of every step t: its latest sample in (t - lookback, t].
 
     A sample is the answer for the steps from its own time up to (not
     including) the next sample or its time plus the lookback, whichever comes
     first; those steps are generated directly, so no per-step search happens.
+    Steps run up to the latest sample of each metric, or lie in ``steps``.
     Returns (metric, labels, step, value) with ``step`` a TIMESTAMP.
     """
     step_us, look_us, bucket_us = step_seconds * MICROS, lookback_seconds * MICROS, bucket_seconds * MICROS
-    p = _prepare(samples, look_us, bucket_us).withColumn("_next", F.lead("tsu").over(_series_window()))
+    p = _prepare(samples, look_us, bucket_us, steps=steps).withColumn("_next", F.lead("tsu").over(_series_window()))
     reach = F.col("tsu") + F.lit(look_us)
     until = F.least(F.coalesce(F.col("_next"), reach), reach) - F.lit(1)
     lo, hi = _clamp_steps(F.col("tsu"), until, bucket_us)
@@ -213,6 +223,7 @@ def counter_rate(
     step_seconds: int = STEP_SECONDS,
     bucket_seconds: int = BUCKET_SECONDS,
     bounds_from: DataFrame | None = None,
+    steps: StepRange | None = None,
 ) -> DataFrame:
     """Per-second increase of each counter series over the trailing window (t - range, t].
 
@@ -229,16 +240,16 @@ def counter_rate(
     (series, bucket) partitioning, so there is no second shuffle.
     Steps run up to the latest sample of each metric, taken from
     ``bounds_from`` when given (the unfiltered metric when ``samples`` keeps
-    only some of its series).  Returns (metric, labels, step, value).
+    only some of its series), or lie in ``steps``.  Returns (metric, labels, step, value).
     """
     if range_seconds % step_seconds:
         raise ValueError("range must be a multiple of step")
     step_us, range_us, bucket_us = step_seconds * MICROS, range_seconds * MICROS, bucket_seconds * MICROS
-    p = _prepare(samples, range_us, bucket_us, bounds_from)
+    p = _prepare(samples, range_us, bucket_us, bounds_from, steps)
     w = _series_window()
     prev_t, prev_v = F.lag("tsu").over(w), F.lag("value").over(w)
     p = p.select(
-        *SERIES, "bucket", "tsu", "value", "_metric_hi",
+        *SERIES, "bucket", "tsu", "value", "_from", "_upto",
         prev_t.alias("prev_t"),
         F.when(prev_v.isNull(), F.lit(0.0))
         .when(F.col("value") >= prev_v, F.col("value") - prev_v)

@@ -39,10 +39,18 @@ STMT_TIME = "pg_stat_statements_total_time"
 STMT_CALLS = "pg_stat_statements_calls"
 DATABASE_COUNTERS = [BLKS_HIT, BLKS_READ, XACT_COMMIT, XACT_ROLLBACK]  # counters whose names do not end in _total
 
-PANELS = [
-    "cpu_usage_pct", "memory_usage_pct", "active_connections", "cache_hit_ratio",
-    "transactions_per_sec", "avg_query_time_ms", "disk_io_bytes_per_sec", "top_queries_by_time",
-]
+# The panels and the metrics each reads.
+PANEL_METRICS = {
+    "cpu_usage_pct": [CPU],
+    "memory_usage_pct": [MEM_TOTAL, MEM_AVAILABLE],
+    "active_connections": [BACKENDS],
+    "cache_hit_ratio": [BLKS_HIT, BLKS_READ],
+    "transactions_per_sec": [XACT_COMMIT, XACT_ROLLBACK],
+    "avg_query_time_ms": [STMT_TIME, STMT_CALLS],
+    "disk_io_bytes_per_sec": [DISK_READ, DISK_WRITTEN],
+    "top_queries_by_time": [STMT_TIME],
+}
+PANELS = list(PANEL_METRICS)
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -270,7 +278,7 @@ def topk_series(spark: SparkSession, tables_dir: str, metric: str = BACKENDS, k:
 # Dashboard panels (functions of prepared samples and statement series)
 # ---------------------------------------------------------------------------
 
-def rates_1m(smp: DataFrame) -> DataFrame:
+def rates_1m(smp: DataFrame, steps: S.StepRange | None = None) -> DataFrame:
     """One-minute rates of the counters the CPU, transaction and disk panels read.
 
     Only the idle CPU series are rated (the CPU panel reads nothing else),
@@ -280,20 +288,20 @@ def rates_1m(smp: DataFrame) -> DataFrame:
     cpu = S.select_series(smp, CPU)
     idle = cpu.where(LB.label(F.col("labels"), "mode") == "idle")
     return S.counter_rate(
-        S.select_series(smp, others).unionByName(idle), 60, bounds_from=S.select_series(smp, [CPU, *others])
+        S.select_series(smp, others).unionByName(idle), 60, bounds_from=S.select_series(smp, [CPU, *others]), steps=steps
     )
 
 
-def rates_5m(smp: DataFrame, stm: DataFrame) -> DataFrame:
+def rates_5m(smp: DataFrame, stm: DataFrame, steps: S.StepRange | None = None) -> DataFrame:
     """Five-minute rates of the buffer and statement counters."""
     return S.counter_rate(
-        S.select_series(smp, [BLKS_HIT, BLKS_READ]).unionByName(S.select_series(stm, [STMT_TIME, STMT_CALLS])), 300
+        S.select_series(smp, [BLKS_HIT, BLKS_READ]).unionByName(S.select_series(stm, [STMT_TIME, STMT_CALLS])), 300, steps=steps
     )
 
 
-def gauges_at_steps(smp: DataFrame) -> DataFrame:
+def gauges_at_steps(smp: DataFrame, steps: S.StepRange | None = None) -> DataFrame:
     """The memory and backend gauges as of every step."""
-    return S.sample_at_steps(S.select_series(smp, [MEM_TOTAL, MEM_AVAILABLE, BACKENDS]))
+    return S.sample_at_steps(S.select_series(smp, [MEM_TOTAL, MEM_AVAILABLE, BACKENDS]), steps=steps)
 
 
 def panel_cpu_usage_pct(r1m: DataFrame) -> DataFrame:
