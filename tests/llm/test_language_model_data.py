@@ -88,6 +88,17 @@ def test_packing_keeps_every_token_within_capacities(docs):
     assert packing.pack_pieces(pieces.where("doc_id < 0")).count() == 0
 
 
+def test_documents_and_cost_choose_between_equally_full_sequences():
+    lengths, capacities = np.array([12, 6, 6, 4]), (16, 16, 256)  # 12 and 6 + 6 leave 4 tokens each
+    assert packing.vector_best_fit(lengths, capacities, (1, 0, 0))[0].tolist() == [0, 1, 1, 0]
+    assert packing.vector_best_fit(lengths, capacities, (1, 1e-8, 0))[0].tolist() == [0, 1, 1, 1]
+    lengths = np.random.default_rng(4).integers(1, 1500, 3000)
+    plain, _ = packing.vector_best_fit(lengths, (4096, 4096, 4096**2), (1, 0, 0))
+    chosen, _ = packing.vector_best_fit(lengths, (4096, 4096, 4096**2), packing.TOKENS_FIRST)
+    assert (plain != chosen).any()
+    assert sorted(np.bincount(plain, lengths)) == sorted(np.bincount(chosen, lengths))  # sequences just as full
+
+
 def test_longest_match_counts(docs):
     rng = random.Random(1)
 
@@ -233,6 +244,8 @@ def test_conversations_round_trip(spark):
     read = {r.conv_id: [(t.role, t.text) for t in r.turns] for r in chat.read_conversations(blocks).collect()}
     assert read == {c: [x[1:] for x in sorted(v)] for c, v in expected.items()}
     for block in blocks.collect():
+        # control strings stand only where the template put them
+        assert block.text.count("###") == block.text.count("</turn>") == len(block.turns)
         for turn in block.turns:  # a turn attends to exactly the turns above it
             above, number = [], turn.above
             while number >= 0:

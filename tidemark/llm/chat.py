@@ -26,8 +26,8 @@ from tidemark.llm.common import partitions
 BLOCK_CHARACTERS = 1 << 18
 TURN_START, ROLE_END, TURN_END = "### ", ": ", " </turn>\n"
 TRAINED_ROLE = "assistant"
-# A backslash goes before every backslash and before what would begin a control string.
-_ESCAPE, _ESCAPED = re.compile(r"\\|#(?=##)|<(?=/turn>)"), re.compile(r"\\(.)", re.DOTALL)
+# A backslash goes before every backslash and inside every control string, which so is none any more.
+_ESCAPE, _ESCAPED = re.compile(r"\\|(?<=##)#|(?<=<)/(?=turn>)"), re.compile(r"\\(.)", re.DOTALL)
 _HEAD = re.compile(r"### ((?:\\.|[^\\:])*): ", re.DOTALL)
 
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])

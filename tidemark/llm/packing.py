@@ -22,6 +22,10 @@ from tidemark.llm.tokens import word_encoder
 from tidemark.sources.tables import read_table
 
 PIECES_PER_TASK = 5_000  # a packing task's share; each one ends with a few part-filled sequences
+# Weights of tokens, documents and attention cost, each too small to outweigh one unit of the one before.  Among
+# sequences with equally many free tokens, the one with the most documents gets the next, then the one with the
+# highest cost: short documents gather, long ones stay among few, and no sequence more is needed.
+TOKENS_FIRST = (1.0, 1e-8, 1e-12)
 
 
 def token_pieces(docs: DataFrame, definition: str, end_id: int = 1, max_tokens: int = 4096, plain: bool = False) -> DataFrame:
@@ -96,13 +100,14 @@ def pack_pieces(
     max_tokens: int = 4096,
     max_documents: int | None = None,
     max_cost: float | None = None,
-    weights: tuple[float, float, float] = (1.0, 0.0, 0.0),
+    weights: tuple[float, float, float] = TOKENS_FIRST,
     rule: str = "norm",
 ) -> DataFrame:
     """All rows of ``pieces`` (``doc_id``, ``piece``, ``length``, any others) with ``sequence_id`` and ``offset``.
 
     Without ``max_documents`` and ``max_cost`` those capacities are as large as a full sequence can
-    need.  Pieces are dealt at random over tasks of about ``PIECES_PER_TASK``, so equal documents do
+    need.  With the default ``weights`` a piece goes where the fewest tokens stay free; among such sequences,
+    where the fewest other documents have room, then the least attention cost.  Pieces are dealt at random over tasks of about ``PIECES_PER_TASK``, so equal documents do
     not meet in one task and every task sees the same mix of lengths.
     """
     capacities = (max_tokens, max_documents or max_tokens, max_cost or float(max_tokens) ** 2)
