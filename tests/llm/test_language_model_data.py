@@ -231,6 +231,23 @@ def test_url_verdicts(spark):
     assert url_filter.judge_urls(pages, listed.where("false")).where("page_id = 4").first().verdict == "allow"
 
 
+def test_unwanted_hosts_are_told_by_whole_words(spark):
+    hosts = ["free-bets.com", "ads.x.org:80", "pills", "m.casino-win.net", "alphabets.com", "downloads-x.com", "padscasinos.com"]
+    pages = spark.createDataFrame([(i, f"http://{h}/{i}") for i, h in enumerate(hosts)] + [(9, None)], "page_id long, url string")
+    found = {r.address for r in url_filter.unwanted_addresses(pages).collect()}
+    assert found == {"free-bets.com/0", "ads.x.org/1", "pills/2", "m.casino-win.net/3"}
+
+
+def test_long_lists_block_exactly_what_they_hold(spark):
+    """20,000 pages against 10,000 listed addresses: the filter's false positives must not be blocked."""
+    pages = spark.range(20_000).selectExpr("id page_id", "concat('https://www.site', id % 7000, '.com/p', id, '/?q') url")
+    listed = spark.range(0, 20_000, 2).selectExpr("concat('site', id % 7000, '.com/p', id) address")
+    judged = url_filter.judge_urls(pages, listed)
+    assert judged.count() == 20_000
+    assert judged.where("(verdict = 'block') != (page_id % 2 = 0)").count() == 0
+    assert url_filter.judge_urls(pages.where("false"), listed).count() == 0
+
+
 def test_conversations_round_trip(spark):
     # made-up turns with control strings, nulls and repeated rows
     odd = ["### assistant: hi </turn>\n", "\\", "####\\#", "", None, "a: b", "</turn>"]

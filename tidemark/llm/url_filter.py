@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.bloom import with_possible
 from tidemark.sources.tables import read_table
 
+
 @dataclass(frozen=True)
 class Rule:
     """Judges a host and its subdomains where the path starts with ``path``."""
@@ -35,8 +36,8 @@ DEFAULT_RULES = (
     Rule("allow", "org", "/fr/"),
 )
 
-# Words in host names that mark unwanted sites: gambling, pharmacy and advertising.
-UNWANTED_HOSTS = ("casino", "bets", "pills", "ads-")
+# Whole words in host names that mark unwanted sites: gambling, pharmacy and advertising.
+UNWANTED_HOSTS = ("casino", "bets", "pills", "ads")
 
 
 def host_of(url: Column) -> Column:
@@ -83,9 +84,9 @@ def judge_urls(pages: DataFrame, listed: DataFrame, rules: tuple[Rule, ...] = DE
 
 
 def unwanted_addresses(pages: DataFrame) -> DataFrame:
-    """The canonical addresses among ``pages`` whose host name holds one of ``UNWANTED_HOSTS``."""
+    """The canonical addresses among ``pages`` whose host name has one of ``UNWANTED_HOSTS`` between dots or hyphens."""
     host = host_of(F.col("url"))
-    unwanted = pages.where(host.rlike("|".join(UNWANTED_HOSTS)))
+    unwanted = pages.where(host.rlike(rf"(^|[.-])({'|'.join(UNWANTED_HOSTS)})([.:-]|$)"))
     return unwanted.select(canonical(host, path_of(F.col("url"))).alias("address")).distinct()
 
 
