@@ -213,6 +213,7 @@ def test_dashboard_stream_goes_on_after_a_pause(spark, scratch):
     schema = "source string, metric string, labels string, ts timestamp, value double"
     src, work, ck = (os.path.join(scratch, n) for n in ("src", "work", "ck"))
     os.makedirs(src)
+    assert SM.dashboard_results(spark, work).count() == 0  # nothing was read yet
     stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(src)
     for start in range(0, 120, 24):
         spark.createDataFrame(list(rows(start, start + 24)), schema).coalesce(1).write.parquet(f"{src}/{start}")

@@ -158,8 +158,10 @@ def flush(spark: SparkSession, work_dir: str) -> None:
 
 def dashboard_results(spark: SparkSession, work_dir: str) -> DataFrame:
     """The panels' rows so far; after ``flush`` those of all steps."""
-    last = _progress(spark, work_dir)
-    rows = spark.read.parquet(os.path.join(work_dir, "results"))
+    last, path = _progress(spark, work_dir), os.path.join(work_dir, "results")
+    if last is None or not table_exists(spark, path):
+        return spark.createDataFrame([], "panel string, labels string, step timestamp, rank int, value double")
+    rows = spark.read.parquet(path)
     # steps flushed before later batches were read are evaluated again by those
     rows = rows.where(F.col("part").startswith("b") | (F.col("part") == f"end{last.batch:012d}"))
     shown = F.lit(False)
