@@ -1,11 +1,19 @@
 """Physical-plan checks: JVM-only expressions, pushed-down filters, pruned columns, shuffle counts."""
 
 import pytest
-
+from pyspark.sql import functions as F
+
+from tidemark.functions.timestamps import MICROS
+from tidemark.operators import counters as CT
+from tidemark.operators import load as L
+from tidemark.operators import relational as R
+from tidemark.operators import series as S
+from tidemark.plans import course_loads as CL
 from tidemark.plans import courses as C
 from tidemark.plans import documents as D
 from tidemark.plans import monitoring as M
 from tidemark.plans import timings as T
+from tidemark.streaming import late_rows as LR
 
 
 def plan(df) -> str:
@@ -56,3 +64,25 @@ def test_rate_is_one_shuffle_of_samples(spark, sf001):
     assert len(exchanges) == 2
     assert any("bucket" in line for line in exchanges)
     assert not any(", t#" in line for line in exchanges)
+
+
+SHUFFLED_BY_ROWS = "REPARTITION_BY_NUM"  # a number of tasks that adaptive execution keeps
+
+
+@pytest.fixture()
+def few_rows_per_task(monkeypatch):
+    monkeypatch.setattr(R, "ROWS_PER_TASK", 10)
+
+
+def test_tasks_grow_with_the_rows_up_to_the_shuffle_partitions(spark, few_rows_per_task):
+    tasks = [R.shuffle_by_key(spark.range(n), "id").rdd.getNumPartitions() for n in (35, 1000)]
+    assert tasks == [4, 8]
+
+
+def _series(spark):
+    rows = spark.range(100).selectExpr("'m' AS metric", "'a=\"b\"' AS labels", "timestamp_seconds(id * 15) AS ts", "double(id) AS value")
+    return rows.withColumn("tsu", F.unix_micros("ts"))
+
+
+def test_rollup_sizes_its_tasks_by_rows(spark, few_rows_per_task):
+    assert SHUFFLED_BY_ROWS in plan(CT.rollup(_series(spark), ["metric", "labels"]))

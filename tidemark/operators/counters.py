@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.timestamps import MICROS
+from tidemark.operators.relational import shuffle_by_key
 
 BUCKET_SECONDS = 86_400
 
@@ -162,9 +163,11 @@ def rollup(rows: DataFrame, key: Sequence[str], bucket_seconds: int = 3600) -> D
     key = list(key)
     finite = rows.where(F.abs("value") < F.lit(float("inf")))
     finite = finite.select(*key, _bucket(F.col("tsu"), bucket_seconds * MICROS).alias("hour"), "tsu", "value")
-    # one shuffle serves copy removal, the window and the aggregation
-    finite = finite.repartition(*key, "hour").dropDuplicates([*key, "hour", "tsu"])
-    before = F.lag("value").over(Window.partitionBy(*key, "hour").orderBy("tsu"))
+    # one shuffle and one sort serve copy removal, the increases and the aggregation
+    inside = Window.partitionBy(*key, "hour").orderBy("tsu")
+    finite = shuffle_by_key(finite, *key, "hour", counted=rows).withColumn("_same", F.lag("tsu").over(inside).eqNullSafe(F.col("tsu")))
+    finite = finite.where(~F.col("_same")).drop("_same")
+    before = F.lag("value").over(inside)
     buckets = finite.withColumn("_delta", reset_delta(F.col("value"), before)).groupBy(*key, "hour").agg(
         F.count("*").alias("samples"),
         F.min("value").alias("min_value"),
