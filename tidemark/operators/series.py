@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import labels as LB
 from tidemark.functions.timestamps import MICROS
-from tidemark.operators.relational import broadcast_if_small
+from tidemark.operators.relational import broadcast_if_small, shuffle_by_key
 
 STEP_SECONDS = 15  # the scrape interval, and the default evaluation step
 LOOKBACK_SECONDS = 300  # how far back a gauge read as-of may look
@@ -167,8 +167,11 @@ def _prepare(
     no shuffle of its own.
     """
     s = samples.select(*SERIES, F.unix_micros("ts").alias("tsu"), "value")
-    placed = _bucketed(s, lookback_us, bucket_us).repartition(*SERIES, "bucket")
-    placed = placed.groupBy(*SERIES, "bucket", "tsu").agg(F.max("value").alias("value"))
+    counted = samples if bounds_from is None else bounds_from
+    placed = shuffle_by_key(_bucketed(s, lookback_us, bucket_us), *SERIES, "bucket", counted=counted)
+    # of copies the last one stays, which has the greatest value; the sort also serves the windows that follow
+    following = F.lead("tsu").over(Window.partitionBy(*SERIES, "bucket").orderBy("tsu", "value"))
+    placed = placed.withColumn("_copy", following.eqNullSafe(F.col("tsu"))).where(~F.col("_copy")).drop("_copy")
     if steps is not None:
         after, upto = steps
         first = F.col("bucket") if after is None else F.greatest("bucket", F.lit(after + 1))
