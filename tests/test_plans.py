@@ -91,3 +91,8 @@ def test_rollup_sizes_its_tasks_by_rows(spark, few_rows_per_task):
 def test_steps_of_a_stream_size_their_tasks_by_rows(spark, few_rows_per_task):
     text = plan(S.sample_at_steps(_series(spark), steps=(None, 1500 * MICROS)))
     assert SHUFFLED_BY_ROWS in text
+
+
+def test_stored_keys_are_not_broadcast(spark, scratch):
+    spark.range(100).write.parquet(scratch + "/t")
+    assert "BroadcastExchange" not in plan(L.new_keys_only(spark, spark.range(50, 150), scratch + "/t", ["id"]))

@@ -91,6 +91,9 @@ def new_keys_only(
     the Parquet reader and files outside it are skipped.  For arrival-ordered
     keys (time-prefixed ids, log times) a new batch then reads only the recent
     end of a large table instead of all of it.
+
+    Stored keys are shuffled to the new ones, never broadcast: a stream that inserts
+    batch after batch would collect them on the driver each time.
     """
     existing = spark.read.parquet(path).select(*key)
     if prune_on:
@@ -101,7 +104,7 @@ def new_keys_only(
         if lo is None:
             return df.limit(0)
         existing = existing.where(F.col(prune_on).between(F.lit(lo).cast(kind), F.lit(hi).cast(kind)))
-    return one_per_key(df, key, order_by).join(existing, list(key), "left_anti")
+    return one_per_key(df, key, order_by).join(existing.hint("merge"), list(key), "left_anti")
 
 
 def insert_new_keys(

@@ -83,7 +83,8 @@ def land_documents(spark: SparkSession, responses: DataFrame, collection_dir: st
     batch, a request landed twice) are recognised by id and not appended
     again; only stored ids inside the new documents' id range are read.
     """
-    docs = D.with_document_ids(D.ingest_payloads(responses))
+    # copies have the same id, so the insert removes them
+    docs = D.with_document_ids(D.ingest_payloads(responses, dedupe=False))
     L.insert_new_keys(spark, docs, collection_dir, ["_id"], COLLECTION_SCHEMA, prune_on="_id")
 
 
