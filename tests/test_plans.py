@@ -93,6 +93,14 @@ def test_steps_of_a_stream_size_their_tasks_by_rows(spark, few_rows_per_task):
     assert SHUFFLED_BY_ROWS in text
 
 
+def test_snapshot_copies_are_removed_in_tasks_sized_by_rows(spark, few_rows_per_task):
+    snapshots = spark.range(100).selectExpr(
+        "timestamp_seconds(id) AS ts", "'t' AS target", "id AS queryid", "id AS dbid", "'q' AS query", "id AS calls",
+        "double(id) AS total_time", "id AS rows", "id AS shared_blks_hit", "id AS shared_blks_read",
+    )
+    assert SHUFFLED_BY_ROWS in plan(S.statement_metrics(snapshots))
+
+
 def test_stored_keys_are_not_broadcast(spark, scratch):
     spark.range(100).write.parquet(scratch + "/t")
     assert "BroadcastExchange" not in plan(L.new_keys_only(spark, spark.range(50, 150), scratch + "/t", ["id"]))

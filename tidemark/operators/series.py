@@ -91,7 +91,7 @@ def statement_metrics(snapshots: DataFrame, job: str = "postgres", dedupe: bool
     """
     # rows equal on the snapshot key are identical copies, so a plain distinct
     # removes them (a hash aggregate on the columns, no per-row buffers)
-    snaps = snapshots.distinct() if dedupe else snapshots
+    snaps = shuffle_by_key(snapshots, *STATEMENT_KEY).distinct() if dedupe else snapshots
     labels = LB.from_columns(
         dbid=F.col("dbid").cast("string"),
         instance=F.col("target"),

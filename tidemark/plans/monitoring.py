@@ -19,6 +19,7 @@ from tidemark.functions import timestamps as TS
 from tidemark.operators import counters as CT
 from tidemark.operators import load as L
 from tidemark.operators import series as S
+from tidemark.operators.relational import shuffle_by_key
 from tidemark.session import new_work_dir
 from tidemark.sources import read_table
 
@@ -211,8 +212,8 @@ def write_samples_table(df: DataFrame, out: str, spread: int | None = None) -> N
 
     The series hash splits a (metric, day) holding most samples over up to
     ``spread`` tasks (default: the session's shuffle partitions), while all copies of a sample still meet in one task, so
-    copy removal needs no shuffle of its own.  Without a fixed partition count,
-    adaptive execution merges small tasks, so small inputs still give few files.
+    copy removal needs no shuffle of its own.  There are as many tasks as the
+    rows need, so small inputs still give few files.
     When the table exists, samples already stored (read only for the days
     being loaded) are left out, so nothing is written twice and nothing is
     overwritten.
@@ -220,8 +221,7 @@ def write_samples_table(df: DataFrame, out: str, spread: int | None = None) -> N
     spread = spread or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     part = F.pmod(F.xxhash64("labels"), F.lit(spread)).alias("_spread")
     rows = (
-        df.withColumn("_spread", part)
-        .repartition("metric", "day", "_spread")
+        shuffle_by_key(df.withColumn("_spread", part), "metric", "day", "_spread", counted=df)
         .dropDuplicates(["metric", "day", "_spread", "labels", "ts"])
         .drop("_spread")
     )
