@@ -101,6 +101,11 @@ def test_snapshot_copies_are_removed_in_tasks_sized_by_rows(spark, few_rows_per_
     assert SHUFFLED_BY_ROWS in plan(S.statement_metrics(snapshots))
 
 
+def test_lateness_sizes_its_tasks_by_rows(spark, few_rows_per_task):
+    rows = spark.range(100).selectExpr("'scrape_samples' AS table_name", "'f' AS file", "id AS row", "timestamp_seconds(id) AS ts")
+    assert SHUFFLED_BY_ROWS in plan(LR.with_lateness(rows, {LR.SAMPLES: None, LR.SNAPSHOTS: None}))
+
+
 def test_stored_keys_are_not_broadcast(spark, scratch):
     spark.range(100).write.parquet(scratch + "/t")
     assert "BroadcastExchange" not in plan(L.new_keys_only(spark, spark.range(50, 150), scratch + "/t", ["id"]))

@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.timestamps import MICROS
 from tidemark.operators.load import table_exists, write_once
+from tidemark.operators.relational import shuffle_by_key
 from tidemark.session import new_work_dir
 from tidemark.sources import read_table, table_stream
 from tidemark.streaming.metrics import DEFAULT_DELAY_SECONDS, final_step
@@ -29,7 +30,7 @@ from tidemark.streaming.runner import run_until_drained, with_trigger
 
 SAMPLES, SNAPSHOTS = "scrape_samples", "statement_snapshots"
 KEY = ["table_name", "target", "metric", "labels", "queryid", "dbid", "ts"]
-STRETCH_ROWS = 100_000
+STRETCH_ROWS = 20_000
 PROGRESS = "batch long, samples_read long, snapshots_read long, samples_shown long, emitted long"
 
 
@@ -64,7 +65,7 @@ def with_lateness(rows: DataFrame, newest: dict[str, int | None]) -> DataFrame:
     tops = rows.groupBy(*stretch).agg(F.max("us").alias("top")).select(*stretch, F.max("top").over(before).alias("above"))
     inside = Window.partitionBy(*stretch).orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
     carried = F.when(F.col("table_name") == SAMPLES, F.lit(newest[SAMPLES])).otherwise(F.lit(newest[SNAPSHOTS])).cast("long")
-    found = rows.withColumn("inside", F.max("us").over(inside)).join(tops, stretch)
+    found = shuffle_by_key(rows, *stretch).withColumn("inside", F.max("us").over(inside)).join(tops, stretch)
     return found.withColumn("late_us", F.greatest("inside", "above", carried) - F.col("us")).drop("inside", "above", "stretch")
 
 
@@ -99,7 +100,7 @@ def start_late_row_report(
         newest = {SAMPLES: last and last.samples_read, SNAPSHOTS: last and last.snapshots_read}
         emitted = last and last.emitted
         batch = batch.persist()
-        write_once(batch.select(*KEY).distinct(), path("read", batch_id))
+        write_once(shuffle_by_key(batch.select(*KEY), *KEY).distinct(), path("read", batch_id))
         earlier = spark.read.parquet(os.path.join(work_dir, "read")).where(F.col("part") < f"b{batch_id:012d}") if last else None
         late = first_copies_late(with_lateness(batch, newest), delay_us, earlier)
         ignored = F.lit(False) if emitted is None else F.col("us") <= emitted
