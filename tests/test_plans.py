@@ -101,6 +101,10 @@ def test_snapshot_copies_are_removed_in_tasks_sized_by_rows(spark, few_rows_per_
     assert SHUFFLED_BY_ROWS in plan(S.statement_metrics(snapshots))
 
 
+def test_sessions_size_both_steps_by_rows(spark, few_rows_per_task):
+    assert plan(CT.sessions(_series(spark), "metric", 60)).count(SHUFFLED_BY_ROWS) == 2
+
+
 def test_lateness_sizes_its_tasks_by_rows(spark, few_rows_per_task):
     rows = spark.range(100).selectExpr("'scrape_samples' AS table_name", "'f' AS file", "id AS row", "timestamp_seconds(id) AS ts")
     assert SHUFFLED_BY_ROWS in plan(LR.with_lateness(rows, {LR.SAMPLES: None, LR.SNAPSHOTS: None}))

@@ -108,6 +108,7 @@ def sessions(events: DataFrame, key: str, gap_seconds: float, bucket_seconds: in
     b_us = bucket_seconds * MICROS
     limit_us = int(gap_seconds * MICROS)
     rows = events.select(key, "tsu", _bucket(F.col("tsu"), b_us).alias("_bucket"))
+    rows = shuffle_by_key(rows, key, "_bucket", counted=events)
     w = Window.partitionBy(key, "_bucket").orderBy("tsu")
     gap = F.col("tsu") - F.lag("tsu").over(w)
     per_bucket = rows.select(key, "_bucket", "tsu", gap.alias("_gap")).groupBy(key, "_bucket").agg(
@@ -116,6 +117,8 @@ def sessions(events: DataFrame, key: str, gap_seconds: float, bucket_seconds: in
         F.min("tsu").alias("_lo"),
         F.max("tsu").alias("_hi"),
     )
+    # where most buckets hold one event, there are nearly as many summary rows as events
+    per_bucket = shuffle_by_key(per_bucket, key, counted=events)
     w2 = Window.partitionBy(key).orderBy("_bucket")
     prev_hi = F.lag("_hi").over(w2)
     starts = F.when(prev_hi.isNull() | (F.col("_lo") - prev_hi > F.lit(limit_us)), 1).otherwise(0)
