@@ -88,6 +88,10 @@ def test_rollup_sizes_its_tasks_by_rows(spark, few_rows_per_task):
     assert SHUFFLED_BY_ROWS in plan(CT.rollup(_series(spark), ["metric", "labels"]))
 
 
+def test_rates_size_their_tasks_by_rows(spark, few_rows_per_task):
+    assert SHUFFLED_BY_ROWS in plan(S.counter_rate(_series(spark), 300))
+
+
 def test_steps_of_a_stream_size_their_tasks_by_rows(spark, few_rows_per_task):
     text = plan(S.sample_at_steps(_series(spark), steps=(None, 1500 * MICROS)))
     assert SHUFFLED_BY_ROWS in text
