@@ -114,6 +114,10 @@ def test_lateness_sizes_its_tasks_by_rows(spark, few_rows_per_task):
     assert SHUFFLED_BY_ROWS in plan(LR.with_lateness(rows, {LR.SAMPLES: None, LR.SNAPSHOTS: None}))
 
 
+def test_copies_are_counted_in_tasks_sized_by_rows(spark, few_rows_per_task):
+    assert plan(CL._mark_duplicates(spark.range(100), ["id"], [])).count(SHUFFLED_BY_ROWS) >= 2
+
+
 def test_stored_keys_are_not_broadcast(spark, scratch):
     spark.range(100).write.parquet(scratch + "/t")
     assert "BroadcastExchange" not in plan(L.new_keys_only(spark, spark.range(50, 150), scratch + "/t", ["id"]))

@@ -25,6 +25,7 @@ from pyspark.sql.types import (
 
 from tidemark.operators import constraints as C
 from tidemark.operators import load as L
+from tidemark.operators.relational import shuffle_by_key
 from tidemark.plans.courses import NAME_MAX_LENGTH
 from tidemark.session import new_work_dir
 from tidemark.sources import read_table
@@ -83,18 +84,25 @@ def _rejects(df: DataFrame, table: str) -> DataFrame:
 
 
 COPIES_AT_ONCE = 10_000  # longest array made when a row's copies are written out again
+COUNTING_TASKS = 64  # tasks over which the copies of one row are counted
 
 
-def _mark_duplicates(df: DataFrame, key: list[str], rest: list[str]) -> DataFrame:
+def _mark_duplicates(df: DataFrame, key: list[str], rest: list[str], counted: DataFrame | None = None) -> DataFrame:
     """Every row of ``df`` with ``reason``: NULL for one kept row per key, 'duplicate_key' for the others.
 
-    Rows are first counted per distinct whole row (partial counts before the
-    shuffle); each key then holds only its few distinct variants, a bounded
+    Rows are first counted per distinct whole row, the copies of one in up to
+    ``COUNTING_TASKS`` tasks; each key then holds only its few distinct variants, a bounded
     list of which the least is kept.  The counts are then expanded back into
     rows; the copies of a row with very many are made in many tasks.
+
+    Most rows have no copy, so counting them where they are read would hold a whole
+    input file in memory; they are shuffled first, into tasks sized by the rows of ``counted`` (``df`` itself if None).
     """
     cols = key + rest
-    distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    counted = df if counted is None else counted
+    dealt = shuffle_by_key(df.withColumn("_deal", F.monotonically_increasing_id() % COUNTING_TASKS), *cols, "_deal", counted=counted)
+    partly = dealt.groupBy(*cols, "_deal").agg(F.count(F.lit(1)).alias("_n"))
+    distinct = shuffle_by_key(partly, *key, counted=counted).groupBy(*cols).agg(F.sum("_n").alias("_n"))
     if rest:
         per_key = distinct.groupBy(*key).agg(F.array_sort(F.collect_list(F.struct(*rest, "_n"))).alias("_variants"))
         rows = per_key.select(*key, F.posexplode("_variants").alias("_pos", "_v")).select(
@@ -132,7 +140,7 @@ def classified_course_tables(spark: SparkSession, tables_dir: str) -> dict[str,
         (F.col("_orphan"), "orphan_student"),
     )).drop("_orphan")
     out["enrolments"] = e.where(F.col("reason").isNotNull()).unionByName(
-        _mark_duplicates(e.where(F.col("reason").isNull()).drop("reason"), KEYS["enrolments"], ["status"])
+        _mark_duplicates(e.where(F.col("reason").isNull()).drop("reason"), KEYS["enrolments"], ["status"], enrolments)
     )
 
     g = C.flag_missing_parent(logs, "id_etu_fk", students, "id_etu", "_orphan_s")
@@ -144,7 +152,7 @@ def classified_course_tables(spark: SparkSession, tables_dir: str) -> dict[str,
         (F.col("_orphan_c"), "orphan_course"),
     )).drop("_orphan_s", "_orphan_c")
     out["connection_logs"] = g.where(F.col("reason").isNotNull()).unionByName(
-        _mark_duplicates(g.where(F.col("reason").isNull()).drop("reason"), KEYS["connection_logs"], [])
+        _mark_duplicates(g.where(F.col("reason").isNull()).drop("reason"), KEYS["connection_logs"], [], logs)
     )
     return out
 
