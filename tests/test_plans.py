@@ -76,7 +76,7 @@ def few_rows_per_task(monkeypatch):
 
 def test_tasks_grow_with_the_rows_up_to_the_shuffle_partitions(spark, few_rows_per_task):
     tasks = [R.shuffle_by_key(spark.range(n), "id").rdd.getNumPartitions() for n in (35, 1000)]
-    assert tasks == [4, 8]
+    assert tasks == [4, 100]
 
 
 def _series(spark):
@@ -92,6 +92,11 @@ def test_rates_size_their_tasks_by_rows(spark, few_rows_per_task):
     assert SHUFFLED_BY_ROWS in plan(S.counter_rate(_series(spark), 300))
 
 
+def test_rates_take_more_tasks_than_shuffle_partitions_for_many_rows(spark, few_rows_per_task):
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) == 8
+    assert f", 10), {SHUFFLED_BY_ROWS}" in plan(S.counter_rate(_series(spark), 300))
+
+
 def test_steps_of_a_stream_size_their_tasks_by_rows(spark, few_rows_per_task):
     text = plan(S.sample_at_steps(_series(spark), steps=(None, 1500 * MICROS)))
     assert SHUFFLED_BY_ROWS in text

@@ -30,17 +30,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
 
 
 def shuffle_by_key(df: DataFrame, *keys: str, counted: DataFrame | None = None) -> DataFrame:
-    """``df`` with the rows of a key in one task: a task per ``ROWS_PER_TASK`` rows, up to the session's shuffle partitions.
+    """``df`` with the rows of a key in one task: a task per ``ROWS_PER_TASK`` rows.
 
     For rows that a task then sorts or aggregates.  Left to itself, adaptive execution merges tasks by their compressed
     bytes, and rows with long repeated texts need far more memory than that.  Only what fits one task is left to it.
+    The session's shuffle partitions are no upper limit: they stay the same while the rows, and so a task's memory, grow.
     The rows are counted first, or those of ``counted`` where that costs less.
     """
     rows = (df if counted is None else counted).count()
     if rows <= ROWS_PER_TASK:
         return df.repartition(*keys)
-    most = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(min(most, math.ceil(rows / ROWS_PER_TASK)), *keys)
+    return df.repartition(math.ceil(rows / ROWS_PER_TASK), *keys)
 
 
 def project(df: DataFrame, include: Sequence[str] | None = None, exclude: Sequence[str] | None = None) -> DataFrame:
